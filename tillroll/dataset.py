@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ class Dataset:
     Tables are lazy DataFrames; nothing is read until a job runs an action.
     The analysis time is read once, with one aggregate, and is then a literal in
     every plan, so filters on it reach the Parquet scan.
+
+    Timestamps are wall-clock values without a zone; Spark measures their
+    differences through the session time zone, so the session is set to UTC,
+    where every day has 24 hours.
+
+    `lines` and `history` feed several branches of most jobs; they are
+    persisted (memory, spilling to disk) the first time a job computes them,
+    so one job reads the receipts once.  A lost executor's blocks are
+    recomputed from the plan.  Call `release()` when done.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
@@ -37,6 +47,7 @@ class Dataset:
         if missing:
             raise ValueError(f"missing tables: {missing}")
         self.spark = spark
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.tables = {t: conform(tables[t], t) for t in TABLE_NAMES}
 
     @classmethod
@@ -76,11 +87,17 @@ class Dataset:
         """Receipt lines joined to every partner (the common-data view)."""
         from tillroll.plans.facts import common_data
 
-        return common_data(self, self.as_of)
+        return common_data(self, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def history(self) -> DataFrame:
         """Purchase history with the per-purchase partials the metrics need."""
         from tillroll.plans.facts import history_detail
 
-        return history_detail(self.lines)
+        return history_detail(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop the persisted lines and history."""
+        for name in ("history", "lines"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()

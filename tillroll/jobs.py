@@ -137,7 +137,7 @@ def offer_reward(spark, folder) -> DataFrame:
     ds = _ds(spark, folder)
     p = AVERAGE_CHECK_EXAMPLE
     return off.offer_reward(
-        _groups_detail(ds), p["max_churn"], p["max_discount_share"], p["margin_share"]
+        _groups_detail(ds), ds.groups_sku, p["max_churn"], p["max_discount_share"], p["margin_share"]
     )
 
 
@@ -166,7 +166,7 @@ def offers_average_check_period(spark, folder) -> DataFrame:
     ds = _ds(spark, folder)
     p = AVERAGE_CHECK_EXAMPLE
     return off.offers_average_check_period(
-        ds.lines, _groups_detail(ds), ds.as_of, *AVERAGE_CHECK_PERIOD, p["coef"],
+        ds.lines, _groups_detail(ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, p["coef"],
         p["max_churn"], p["max_discount_share"], p["margin_share"],
     )
 
@@ -174,20 +174,23 @@ def offers_average_check_period(spark, folder) -> DataFrame:
 def offers_average_check_quantity(spark, folder) -> DataFrame:
     """Method 2 with the example parameters (n 80, coef 1.3, limits 4, 80, 50)."""
     ds = _ds(spark, folder)
-    return off.offers_average_check_quantity(ds.lines, _groups_detail(ds), **AVERAGE_CHECK_EXAMPLE)
+    return off.offers_average_check_quantity(
+        ds.lines, _groups_detail(ds), ds.groups_sku, **AVERAGE_CHECK_EXAMPLE
+    )
 
 
 def offers_average_check(spark, folder) -> DataFrame:
     """The entry point with all its defaults (method 1, whole history)."""
     ds = _ds(spark, folder)
-    return off.offers_average_check(ds.lines, _groups_detail(ds), ds.as_of)
+    return off.offers_average_check(ds.lines, _groups_detail(ds), ds.groups_sku, ds.as_of)
 
 
 def offers_visit_frequency(spark, folder) -> DataFrame:
     """Visit-frequency offers with the example parameters."""
     ds = _ds(spark, folder)
+    active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
     return off.offers_visit_frequency(
-        cust.customers(ds.lines, ds.as_of), _groups_detail(ds), **VISIT_FREQUENCY_EXAMPLE
+        active, _groups_detail(ds), ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE
     )
 
 

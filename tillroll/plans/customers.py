@@ -13,7 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import days_between, safe_ratio, whole_days_between
+from tillroll.functions import (
+    days_between,
+    latest_then_lowest,
+    lowest_id_of,
+    safe_ratio,
+    whole_days_between,
+)
 from tillroll.operators import global_row_number
 
 CUSTOMER_COLUMNS = [
@@ -44,10 +50,7 @@ def customer_stats(lines: DataFrame, as_of: datetime) -> DataFrame:
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.max(F.when(ts <= a, ts)).alias("_last_until_as_of"),
-        # Latest time first, then the lowest store id.
-        F.max(
-            F.struct(ts.alias("t"), (-F.col("transaction_store_id")).alias("neg_store"))
-        ).alias("_latest"),
+        F.max(latest_then_lowest(ts, F.col("transaction_store_id"))).alias("_latest"),
     )
     return stats.select(
         "customer_id",
@@ -58,7 +61,7 @@ def customer_stats(lines: DataFrame, as_of: datetime) -> DataFrame:
             "_frequency_rank_key"
         ),
         days_between("_last_until_as_of", a).alias("customer_inactive_period"),
-        (-F.col("_latest").getField("neg_store")).alias("customer_primary_store"),
+        lowest_id_of(F.col("_latest")).alias("customer_primary_store"),
     ).withColumn(
         "customer_churn_rate",
         safe_ratio(F.col("customer_inactive_period"), F.col("customer_frequency")),

@@ -105,7 +105,6 @@ def history_detail(lines: DataFrame) -> DataFrame:
         F.min(F.when((discount > 0) & (summ != 0), discount / summ)).alias("min_rate"),
         F.max(margin_rate).alias("max_margin_rate"),
         F.min(margin_rate).alias("min_margin_rate"),
-        F.max("group_name").alias("group_name"),
     )
 
 

@@ -44,6 +44,13 @@ GROUP_COLUMNS = [
 
 MARGIN_COLUMNS = ["result_customer_id", "result_group_id", "group_margin"]
 
+# Margin of one purchase, exact: both sides fit decimal(30,18) (values below
+# 10^12), so the difference keeps all 18 decimals.
+def purchase_margin():
+    return F.col("group_summ_paid").cast("decimal(30,18)") - F.col("cost_exact").cast(
+        "decimal(30,18)"
+    )
+
 # Up to this many rows the quantity margin keeps the newest rows with a top-k
 # (a bounded heap per task); beyond it, with an exact global row number.
 TOP_K_LIMIT = 100_000
@@ -64,7 +71,7 @@ def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
         F.count(F.lit(1)).alias("group_purchase"),
         F.sum("group_summ").alias("_summ"),
         F.sum("group_summ_paid").alias("_paid"),
-        F.sum(F.when(ts <= a, F.col("group_summ_paid") - F.col("cost_exact"))).alias(
+        F.sum(F.when(ts <= a, purchase_margin())).alias(
             "_margin_until_as_of"
         ),
         F.sum("nonneg_lines").alias("_nonneg_lines"),
@@ -72,7 +79,6 @@ def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
         F.min("min_rate").alias("_min_rate"),
         F.max("max_margin_rate").alias("_max_margin_rate"),
         F.min("min_margin_rate").alias("_min_margin_rate"),
-        F.max("group_name").alias("group_name"),
     )
     span = whole_days_between("first_group_purchase_date", "last_group_purchase_date") + 1
     return (
@@ -240,7 +246,7 @@ def group_average_discount(history: DataFrame, as_of: datetime) -> DataFrame:
 
 def _margin(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(
-        F.sum(F.col("group_summ_paid") - F.col("cost_exact")).cast("double").alias("group_margin")
+        F.sum(purchase_margin()).cast("double").alias("group_margin")
     ).select(
         F.col("customer_id").alias("result_customer_id"),
         F.col("group_id").alias("result_group_id"),

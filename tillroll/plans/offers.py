@@ -52,7 +52,7 @@ def _scaled_rate(max_rate: str, min_rate: str, share, largest: bool):
 
 
 def offer_reward(
-    groups: DataFrame, max_churn, max_discount_share, margin_share
+    groups: DataFrame, group_names: DataFrame, max_churn, max_discount_share, margin_share
 ) -> DataFrame:
     """Per customer, the groups and discount depth to offer.
 
@@ -61,11 +61,13 @@ def offer_reward(
     share < max_discount_share / 100 and some line of it has
     depth < (retail - purchase) * margin_share / retail.  Of the distinct
     (customer, group name, affinity, depth) kept, each customer keeps the
-    rows with its highest affinity.  Input: `groups_detail` rows.
+    rows with its highest affinity.  Input: `groups_detail` rows and the
+    group names (group_id, group_name), a catalogue-sized table.
     """
     depth = depth_from_rounded_rate(F.col("_min_discount_exact"))
     kept = (
-        groups.withColumn("offer_discount_depth", depth)
+        groups.join(group_names.select("group_id", "group_name"), "group_id")
+        .withColumn("offer_discount_depth", depth)
         .where(F.round(F.col("_min_discount_exact"), 2) > 0)
         .where(F.col("group_churn_rate") < F.lit(float(max_churn)))
         .where(
@@ -170,7 +172,7 @@ def _join_targets(targets: DataFrame, reward: DataFrame) -> DataFrame:
 
 
 def offers_average_check_period(
-    lines, groups, as_of, first=None, last=None, coef=1,
+    lines, groups, group_names, as_of, first=None, last=None, coef=1,
     max_churn=1, max_discount_share=100, margin_share=100,
 ) -> DataFrame:
     """Average-check offers with the target from a date range (method 1)."""
@@ -178,12 +180,12 @@ def offers_average_check_period(
     first, last = resolve_period(earliest, as_of, first, last)
     return _join_targets(
         target_check_period(lines, first, last, coef),
-        offer_reward(groups, max_churn, max_discount_share, margin_share),
+        offer_reward(groups, group_names, max_churn, max_discount_share, margin_share),
     )
 
 
 def offers_average_check_quantity(
-    lines, groups, n=None, coef=1, max_churn=1, max_discount_share=100, margin_share=100
+    lines, groups, group_names, n=None, coef=1, max_churn=1, max_discount_share=100, margin_share=100
 ) -> DataFrame:
     """Average-check offers with the target from each customer's newest lines
     (method 2).  A NULL or negative n becomes the largest line count."""
@@ -191,22 +193,22 @@ def offers_average_check_quantity(
         _, n = offer_scalars(lines)
     return _join_targets(
         target_check_quantity(lines, n, coef),
-        offer_reward(groups, max_churn, max_discount_share, margin_share),
+        offer_reward(groups, group_names, max_churn, max_discount_share, margin_share),
     )
 
 
 def offers_average_check(
-    lines, groups, as_of, method=1, first=None, last=None, n=None, coef=1,
+    lines, groups, group_names, as_of, method=1, first=None, last=None, n=None, coef=1,
     max_churn=1, max_discount_share=100, margin_share=100,
 ) -> DataFrame:
     """Average-check offers; method 1 = date range, 2 = newest lines."""
     if method == 1:
         return offers_average_check_period(
-            lines, groups, as_of, first, last, coef, max_churn, max_discount_share, margin_share
+            lines, groups, group_names, as_of, first, last, coef, max_churn, max_discount_share, margin_share
         )
     if method == 2:
         return offers_average_check_quantity(
-            lines, groups, n, coef, max_churn, max_discount_share, margin_share
+            lines, groups, group_names, n, coef, max_churn, max_discount_share, margin_share
         )
     raise ValueError(f"unknown average-check method {method!r}; use 1 or 2")
 
@@ -219,20 +221,22 @@ def period_seconds(first: datetime, last: datetime) -> int:
 
 
 def offers_visit_frequency(
-    customer_view: DataFrame, groups: DataFrame, first: datetime, last: datetime,
+    customer_view: DataFrame, groups: DataFrame, group_names: DataFrame, first: datetime, last: datetime,
     added: int, max_churn, max_discount_share, margin_share,
 ) -> DataFrame:
     """Offers to raise visit frequency over [first, last].
 
     Required visits = seconds / customer_frequency / 86400, rounded half to
-    even, plus `added`; NULL when the frequency is 0.
+    even, plus `added`; NULL when the frequency is 0.  `customer_view` needs
+    customer_id and customer_frequency for the customers of the customer
+    view (those with a purchase up to the analysis time).
     """
     seconds = float(period_seconds(first, last))
     freq = F.col("customer_frequency")
     count = F.when(
         freq != 0, F.bround(F.lit(seconds) / freq / 86400.0).cast("int") + F.lit(int(added))
     )
-    reward = offer_reward(groups, max_churn, max_discount_share, margin_share).distinct()
+    reward = offer_reward(groups, group_names, max_churn, max_discount_share, margin_share).distinct()
     return reward.join(customer_view.select("customer_id", "customer_frequency"), "customer_id").select(
         "customer_id",
         F.lit(first).cast("timestamp_ntz").alias("start_date"),

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.dataset import Dataset
+from tillroll.session import new_run_dir
 from tillroll.plans import catalogue, customers as cust, facts, groups as grp, offers as off
 from tillroll.plans import validation as val
 
@@ -250,3 +251,97 @@ def check_price_duplicates(spark, folder) -> DataFrame:
 def check_unmatched_lines(spark, folder) -> DataFrame:
     ds = _ds(spark, folder)
     return val.check_unmatched_lines(ds.receipts, ds.checks)
+
+
+# Files, tables and streams.  These jobs write under a fresh folder of the
+# shared output root (spark.tillroll.outputDir, else spark.checkpoint.dir).
+
+def export_delimited(spark, folder) -> DataFrame:
+    """Write personal_data as a tab-separated file; returns its lines."""
+    from tillroll.sources.delimited import export_delimited as write
+
+    path = f"{new_run_dir(spark, 'export_delimited')}/Personal_Data.tsv"
+    write(_ds(spark, folder).personal_data, path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def export_dataset(spark, folder) -> DataFrame:
+    """Write all eight tables as .tsv and .csv files; returns line counts."""
+    from tillroll.sources.dataset_io import export_dataset as write
+
+    return write(spark, _ds(spark, folder).tables, new_run_dir(spark, "export_dataset"))
+
+
+def refresh_views(spark, folder) -> DataFrame:
+    """Materialise the five views; returns their row counts."""
+    from tillroll.sources.views import refresh_views as refresh
+
+    return refresh(_ds(spark, folder), new_run_dir(spark, "refresh_views"))
+
+
+def offer_campaign(spark, folder) -> DataFrame:
+    """Publish the three offer kinds with their example parameters as one
+    campaign table; returns the written table."""
+    ds = _ds(spark, folder)
+    detail = _groups_detail(ds)
+    active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
+    campaign = off.offer_campaign(
+        off.offers_average_check_quantity(ds.lines, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
+        off.offers_visit_frequency(active, detail, ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE),
+        off.offers_cross_sell(detail, ds.sku, ds.stores, **CROSS_SELL_EXAMPLE),
+    )
+    path = f"{new_run_dir(spark, 'offer_campaign')}/offer_campaign"
+    campaign.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stream_line_quarantine(spark, folder) -> DataFrame:
+    """Stream the receipt lines through the line checks; returns the
+    quarantined lines once the stream has caught up."""
+    from tillroll.streaming.quarantine import start_line_quarantine
+    from tillroll.streaming.sources import table_stream
+
+    ds = _ds(spark, folder)
+    run = new_run_dir(spark, "stream_line_quarantine")
+    queries = start_line_quarantine(
+        table_stream(spark, folder, "checks", file_glob="checks.parquet"),
+        ds.receipts, ds.sku, f"{run}/accepted", f"{run}/quarantine", f"{run}/_checkpoints",
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{run}/quarantine")
+
+
+def stream_purchase_history(spark, folder) -> DataFrame:
+    """Stream the receipt lines into stored history contributions; returns
+    the history they add up to."""
+    from tillroll.streaming.history import history_from_contributions, start_history_stream
+    from tillroll.streaming.sources import table_stream
+
+    ds = _ds(spark, folder)
+    run = new_run_dir(spark, "stream_purchase_history")
+    start_history_stream(
+        ds, table_stream(spark, folder, "checks", file_glob="checks.parquet"),
+        f"{run}/contributions", f"{run}/_checkpoints/history",
+    ).awaitTermination()
+    return history_from_contributions(spark.read.parquet(f"{run}/contributions"))
+
+
+def stream_customers(spark, folder) -> DataFrame:
+    """Stream receipts and lines, match them, store the matched lines and
+    write the customers table from them; returns that table."""
+    from tillroll.sources.tables import read_table, write_version
+    from tillroll.streaming.customers import customers_from_matched, start_customer_stream
+    from tillroll.streaming.sources import table_stream
+
+    ds = _ds(spark, folder)
+    run = new_run_dir(spark, "stream_customers")
+    start_customer_stream(
+        ds,
+        table_stream(spark, folder, "receipts", file_glob="receipts.parquet"),
+        table_stream(spark, folder, "checks", file_glob="checks.parquet"),
+        f"{run}/matched", f"{run}/_checkpoints/matched",
+    ).awaitTermination()
+    matched = spark.read.parquet(f"{run}/matched")
+    write_version(customers_from_matched(matched, ds.as_of), run, "customers")
+    return read_table(spark, run, "customers")

@@ -299,3 +299,41 @@ def offers_cross_sell(
         F.col("_pick.b.name").alias("sku_name"),
         F.col("_pick.d").alias("offer_discount_depth"),
     )
+
+
+CAMPAIGN_COLUMNS = [
+    "offer_type",
+    "customer_id",
+    "group_name",
+    "sku_name",
+    "required_check_measure",
+    "required_transactions_count",
+    "start_date",
+    "end_date",
+    "offer_discount_depth",
+]
+
+
+def offer_campaign(average_check: DataFrame, visit_frequency: DataFrame, cross_sell: DataFrame) -> DataFrame:
+    """The three offer kinds as one table; columns a kind lacks are NULL."""
+    typed = {
+        "group_name": "string",
+        "sku_name": "string",
+        "required_check_measure": "double",
+        "required_transactions_count": "int",
+        "start_date": "timestamp_ntz",
+        "end_date": "timestamp_ntz",
+    }
+
+    def shape(df: DataFrame, kind: str) -> DataFrame:
+        cols = [F.lit(kind).alias("offer_type"), F.col("customer_id")]
+        for name in CAMPAIGN_COLUMNS[2:-1]:
+            cols.append(F.col(name) if name in df.columns else F.lit(None).cast(typed[name]).alias(name))
+        cols.append(F.col("offer_discount_depth").cast("int").alias("offer_discount_depth"))
+        return df.select(cols)
+
+    return (
+        shape(average_check, "average_check")
+        .unionByName(shape(visit_frequency, "visit_frequency"))
+        .unionByName(shape(cross_sell, "cross_sell"))
+    )

@@ -6,10 +6,17 @@ the bounds), sorted within each partition and numbered in sort order; each
 partition's offset is the row count of all partitions before it.  The offsets
 table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
+
+The input and the numbered rows are each used twice (range sampling and
+shuffle; counts and numbering), so both are persisted: the numbering then
+reads exactly the rows that were counted.  A lost block is recomputed from
+the plan, and the range partitioning and sort make that recomputation
+reproduce the same numbers.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +51,7 @@ def global_row_number(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
         )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rank_count"))
     every = Window.orderBy(_PID)

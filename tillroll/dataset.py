@@ -52,10 +52,18 @@ class Dataset:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Dataset":
-        """Read `<folder>/<table>.parquet` for each of the eight tables."""
+        """Read `<folder>/<table>.parquet` for each of the eight tables.
+
+        The declared schemas are given to the reader, so no file footer is
+        read to infer them.
+        """
         folder = folder.rstrip("/")
         return cls(
-            spark, {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in TABLE_NAMES}
+            spark,
+            {
+                t: spark.read.schema(SCHEMAS[t]).parquet(f"{folder}/{t}.parquet")
+                for t in TABLE_NAMES
+            },
         )
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -46,13 +46,10 @@ def preceding_weight(
     within_day = Window.partitionBy(*keys, _DAY).orderBy(
         _dir(time_col), *[_dir(c) for c in tiebreak]
     ).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        dated.join(day_offsets, [*keys, _DAY])
-        .withColumn(
-            name,
-            F.col("_day_offset") + F.coalesce(F.sum(weight).over(within_day), F.lit(0)),
-        )
-        .drop(_DAY, "_day_offset")
+    joined = dated.join(day_offsets, [*keys, _DAY])
+    before = F.col("_day_offset") + F.coalesce(F.sum(weight).over(within_day), F.lit(0))
+    return joined.select(
+        *[c for c in joined.columns if c not in (_DAY, "_day_offset")], before.alias(name)
     )
 
 
@@ -68,8 +65,9 @@ def next_later_time(df: DataFrame, keys: list[str], time_col: str, name: str) ->
     next_day = day_first.select(
         *keys, _DAY, F.lead("_day_first").over(by_day).alias("_next_day_first")
     )
-    return (
-        dated.join(next_day, [*keys, _DAY])
-        .withColumn(name, F.coalesce("_next_in_day", "_next_day_first"))
-        .drop(_DAY, "_next_in_day", "_next_day_first")
+    joined = dated.join(next_day, [*keys, _DAY])
+    drop = (_DAY, "_next_in_day", "_next_day_first")
+    return joined.select(
+        *[c for c in joined.columns if c not in drop],
+        F.coalesce("_next_in_day", "_next_day_first").alias(name),
     )

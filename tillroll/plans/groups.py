@@ -81,20 +81,18 @@ def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
         F.min("min_margin_rate").alias("_min_margin_rate"),
     )
     span = whole_days_between("first_group_purchase_date", "last_group_purchase_date") + 1
-    return (
-        stats.withColumn("_span_days", span)
-        .withColumn("group_frequency", F.col("_span_days") / F.col("group_purchase"))
-        .withColumn("_min_discount_exact", F.coalesce(F.col("_min_rate"), F.lit(0)))
-        .withColumn("group_min_discount", F.col("_min_discount_exact").cast("double"))
-        .withColumn(
-            "group_churn_rate",
-            whole_days_between("last_group_purchase_date", a) / F.col("group_frequency"),
-        )
-        .withColumn(
-            "group_discount_share", F.col("_discounted_lines") / F.col("group_purchase")
-        )
-        .withColumn("group_average_discount", safe_ratio(F.col("_paid"), F.col("_summ")))
-        .withColumn("group_margin", F.col("_margin_until_as_of").cast("double"))
+    frequency = span / F.col("group_purchase")
+    min_discount = F.coalesce(F.col("_min_rate"), F.lit(0))
+    return stats.select(
+        "*",
+        span.alias("_span_days"),
+        frequency.alias("group_frequency"),
+        min_discount.alias("_min_discount_exact"),
+        min_discount.cast("double").alias("group_min_discount"),
+        (whole_days_between("last_group_purchase_date", a) / frequency).alias("group_churn_rate"),
+        (F.col("_discounted_lines") / F.col("group_purchase")).alias("group_discount_share"),
+        safe_ratio(F.col("_paid"), F.col("_summ")).alias("group_average_discount"),
+        F.col("_margin_until_as_of").cast("double").alias("group_margin"),
     )
 
 
@@ -141,14 +139,13 @@ def with_affinity(history: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col(TS).alias("last_group_purchase_date"),
         (F.col("_before") + F.col("_at")).alias("_upto_last"),
     )
-    return (
-        pairs.join(before_first, ["customer_id", "first_group_purchase_date"])
-        .join(upto_last, ["customer_id", "last_group_purchase_date"])
-        .withColumn(
-            "group_affinity_index",
-            F.col("group_purchase") / (F.col("_upto_last") - F.col("_before_first")),
-        )
-        .drop("_before_first", "_upto_last")
+    joined = pairs.join(before_first, ["customer_id", "first_group_purchase_date"]).join(
+        upto_last, ["customer_id", "last_group_purchase_date"]
+    )
+    affinity = F.col("group_purchase") / (F.col("_upto_last") - F.col("_before_first"))
+    return joined.select(
+        *[c for c in joined.columns if c not in ("_before_first", "_upto_last")],
+        affinity.alias("group_affinity_index"),
     )
 
 
@@ -204,8 +201,8 @@ def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     kept = per.where(
         (F.col("_discounted_lines") > 0) & F.col("_margin_until_as_of").isNotNull()
     )
-    return with_affinity(history, kept).join(stability(history, per), PAIR).withColumn(
-        "group_minimum_discount", F.col("group_min_discount")
+    return with_affinity(history, kept).join(stability(history, per), PAIR).select(
+        "*", F.col("group_min_discount").alias("group_minimum_discount")
     )
 
 

@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.example_data import AS_OF, example_dataset
@@ -12,7 +11,6 @@ from tillroll.schemas import SCHEMAS
 from tillroll.streaming.customers import customers_from_matched, start_customer_stream
 from tillroll.streaming.history import history_from_contributions, start_history_stream
 from tillroll.streaming.quarantine import start_line_quarantine
-from tillroll.streaming.sources import table_stream
 
 
 def _land_in_pieces(spark, rows, table, folder, pieces):

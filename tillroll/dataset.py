@@ -72,6 +72,13 @@ class Dataset:
             return tables[name]
         raise AttributeError(name)
 
+    def with_lines(self, lines: DataFrame) -> "Dataset":
+        """A copy that takes its lines from `lines`, e.g. a stored common-data
+        table written by refresh_views, instead of joining the tables again."""
+        copy = Dataset(self.spark, self.tables)
+        copy.__dict__["lines"] = lines
+        return copy
+
     def with_tables(self, **replace: DataFrame) -> "Dataset":
         tables = dict(self.tables)
         tables.update(replace)

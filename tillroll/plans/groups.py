@@ -42,8 +42,6 @@ GROUP_COLUMNS = [
     "group_average_discount",
 ]
 
-MARGIN_COLUMNS = ["result_customer_id", "result_group_id", "group_margin"]
-
 # Margin of one purchase, exact: both sides fit decimal(30,18) (values below
 # 10^12), so the difference keeps all 18 decimals.
 def purchase_margin():

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.plans.customers import customers
 from tillroll.plans.facts import common_data, history_detail, purchase_history

@@ -63,3 +63,18 @@ def test_next_later_time_matches_brute_force(spark):
     for k, t in rows:
         later = [t2 for k2, t2 in rows if k2 == k and t2 > t]
         assert got[(k, t)] == (min(later) if later else None)
+
+
+def test_timeline_position_matches_brute_force(spark):
+    from tillroll.operators import timeline_position
+
+    rng = random.Random(3)
+    keys_times = _random_times(rng, 3, 150)
+    # Repeat some rows so several rows share a time.
+    rows = [(k, t, i) for i, (k, t) in enumerate(keys_times + keys_times[::7])]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, id bigint")
+    got = {r["id"]: (r["b"], r["u"]) for r in timeline_position(df, ["k"], "ts", "b", "u").collect()}
+    for k, t, i in rows:
+        before = sum(1 for k2, t2, _ in rows if k2 == k and t2 < t)
+        upto = sum(1 for k2, t2, _ in rows if k2 == k and t2 <= t)
+        assert got[i] == (before, upto)

@@ -53,6 +53,33 @@ def preceding_weight(
     )
 
 
+def timeline_position(df: DataFrame, keys: list[str], time_col: str, before: str, upto: str) -> DataFrame:
+    """Add `before` = rows of the same `keys` strictly earlier than this
+    row's time and `upto` = rows at or before it (ties share both values).
+
+    Every row is kept.  Counts inside a day come from RANGE windows over
+    (keys, day), which share one partitioning; earlier days add a per-day
+    offset.
+    """
+    dated = df.withColumn(_DAY, F.to_date(time_col))
+    day_totals = dated.groupBy(*keys, _DAY).agg(F.count(F.lit(1)).alias("_day_rows"))
+    before_day = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = day_totals.select(
+        *keys, _DAY, F.coalesce(F.sum("_day_rows").over(before_day), F.lit(0)).alias("_day_offset")
+    )
+    in_day = Window.partitionBy(*keys, _DAY).orderBy(time_col).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    same_time = Window.partitionBy(*keys, _DAY, time_col)
+    joined = dated.join(day_offsets, [*keys, _DAY])
+    upto_col = F.col("_day_offset") + F.count(F.lit(1)).over(in_day)
+    return joined.select(
+        *[c for c in joined.columns if c not in (_DAY, "_day_offset")],
+        (upto_col - F.count(F.lit(1)).over(same_time)).alias(before),
+        upto_col.alias(upto),
+    )
+
+
 def next_later_time(df: DataFrame, keys: list[str], time_col: str, name: str) -> DataFrame:
     """Add `name` = the next strictly later `time_col` of the same `keys`
     (NULL for the latest).  Rows must be unique on keys + [time_col].

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import safe_ratio, whole_days_between
-from tillroll.operators import global_row_number, next_later_time, preceding_weight
+from tillroll.operators import global_row_number, next_later_time, timeline_position
 
 PAIR = ["customer_id", "group_id"]
 TS = "transaction_datetime"
@@ -54,16 +54,26 @@ def purchase_margin():
 TOP_K_LIMIT = 100_000
 
 
-def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
+def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> DataFrame:
     """One row per (customer, group) in the history with every pair measure.
 
     group_frequency = (whole days first..last + 1) / purchases.  The churn
     rate uses whole days from the last purchase to `as_of` and can be
     negative; the margin counts purchases up to `as_of` only.
+
+    With `affinity`, each purchase is first placed on its customer's
+    timeline and the pair's affinity index is added: purchases / the
+    customer's history rows from the pair's first to its last purchase, read
+    off as (rows up to the last) - (rows before the first).
     """
     ts = F.col(TS)
     a = F.lit(as_of).cast("timestamp_ntz")
+    extra = []
+    if affinity:
+        history = timeline_position(history, ["customer_id"], TS, "_rows_before", "_rows_upto")
+        extra = [F.min("_rows_before").alias("_before_first"), F.max("_rows_upto").alias("_upto_last")]
     stats = history.groupBy(*PAIR).agg(
+        *extra,
         F.min(ts).alias("first_group_purchase_date"),
         F.max(ts).alias("last_group_purchase_date"),
         F.count(F.lit(1)).alias("group_purchase"),
@@ -91,12 +101,17 @@ def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
         (F.col("_discounted_lines") / F.col("group_purchase")).alias("group_discount_share"),
         safe_ratio(F.col("_paid"), F.col("_summ")).alias("group_average_discount"),
         F.col("_margin_until_as_of").cast("double").alias("group_margin"),
+        *(
+            [(F.col("group_purchase") / (F.col("_upto_last") - F.col("_before_first"))).alias("group_affinity_index")]
+            if affinity
+            else []
+        ),
     )
 
 
-def periods_detail(history: DataFrame, as_of: datetime) -> DataFrame:
+def periods_detail(history: DataFrame, as_of: datetime, affinity: bool = False) -> DataFrame:
     """Pairs with at least one line whose discount is not negative."""
-    return pair_stats(history, as_of).where(F.col("_nonneg_lines") > 0)
+    return pair_stats(history, as_of, affinity).where(F.col("_nonneg_lines") > 0)
 
 
 def group_min_discount(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -118,38 +133,8 @@ def periods(history: DataFrame, as_of: datetime) -> DataFrame:
     return periods_detail(history, as_of).select(PERIOD_COLUMNS)
 
 
-def with_affinity(history: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add group_affinity_index = purchases / the customer's history rows
-    (any group) between the pair's first and last purchase, inclusive.
-
-    The denominator is (rows up to the last purchase) - (rows before the
-    first), read off a running count along the customer's timeline.
-    """
-    per_time = history.groupBy("customer_id", TS).agg(F.count(F.lit(1)).alias("_at"))
-    per_time = preceding_weight(per_time, ["customer_id"], TS, [], "_at", "_before")
-    before_first = per_time.select(
-        "customer_id",
-        F.col(TS).alias("first_group_purchase_date"),
-        F.col("_before").alias("_before_first"),
-    )
-    upto_last = per_time.select(
-        "customer_id",
-        F.col(TS).alias("last_group_purchase_date"),
-        (F.col("_before") + F.col("_at")).alias("_upto_last"),
-    )
-    joined = pairs.join(before_first, ["customer_id", "first_group_purchase_date"]).join(
-        upto_last, ["customer_id", "last_group_purchase_date"]
-    )
-    affinity = F.col("group_purchase") / (F.col("_upto_last") - F.col("_before_first"))
-    return joined.select(
-        *[c for c in joined.columns if c not in ("_before_first", "_upto_last")],
-        affinity.alias("group_affinity_index"),
-    )
-
-
-def purchase_intervals(history: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair and distinct purchase time, whole days to the next later one."""
-    times = history.select(*PAIR, TS).distinct().join(pairs.select(*PAIR), PAIR, "left_semi")
+def _intervals(history: DataFrame) -> DataFrame:
+    times = history.select(*PAIR, TS).distinct()
     return (
         next_later_time(times, PAIR, TS, "_next")
         .where(F.col("_next").isNotNull())
@@ -157,6 +142,12 @@ def purchase_intervals(history: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def purchase_intervals(history: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair of `pairs` and distinct purchase time, whole days to the
+    next later purchase time of the pair."""
+    return _intervals(history).join(pairs.select(*PAIR), PAIR, "left_semi")
+
+
 def stability(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """group_stability_index per pair with two or more distinct times.
 
@@ -164,7 +155,8 @@ def stability(history: DataFrame, pairs: DataFrame) -> DataFrame:
     equals sum |gap*n - S| / (S * gaps), summed exactly in integers over a
     histogram of gap lengths.
     """
-    gaps = purchase_intervals(history, pairs).groupBy(*PAIR, "purchase_interval").agg(
+    # The join to `pairs` below keeps only their gaps.
+    gaps = _intervals(history).groupBy(*PAIR, "purchase_interval").agg(
         F.count(F.lit(1)).alias("_k")
     )
     sized = gaps.join(pairs.select(*PAIR, "group_purchase", "_span_days"), PAIR)
@@ -195,11 +187,11 @@ def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     purchase times (stability), a discounted line and a purchase at or before
     `as_of` (margin).
     """
-    per = periods_detail(history, as_of)
+    per = periods_detail(history, as_of, affinity=True)
     kept = per.where(
         (F.col("_discounted_lines") > 0) & F.col("_margin_until_as_of").isNotNull()
     )
-    return with_affinity(history, kept).join(stability(history, per), PAIR).select(
+    return kept.join(stability(history, per), PAIR).select(
         "*", F.col("group_min_discount").alias("group_minimum_discount")
     )
 
@@ -210,9 +202,7 @@ def groups(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def group_affinity_index(history: DataFrame, as_of: datetime) -> DataFrame:
-    return with_affinity(history, periods_detail(history, as_of)).select(
-        *PAIR, "group_affinity_index"
-    )
+    return periods_detail(history, as_of, affinity=True).select(*PAIR, "group_affinity_index")
 
 
 def group_churn_rate(history: DataFrame, as_of: datetime) -> DataFrame:

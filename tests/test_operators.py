@@ -59,10 +59,16 @@ def test_next_later_time_matches_brute_force(spark):
     rng = random.Random(5)
     rows = _random_times(rng, 3, 200)
     df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz")
-    got = {(r["k"], r["ts"]): r["nxt"] for r in next_later_time(df, ["k"], "ts", "nxt").collect()}
+    # Repeated rows share their time; only times with a later one appear.
+    result = next_later_time(df.unionByName(df.limit(20)), ["k"], "ts", "nxt").collect()
+    got = {(r["k"], r["ts"]): r["nxt"] for r in result}
+    assert len(got) == len(result)
+    expected = {}
     for k, t in rows:
         later = [t2 for k2, t2 in rows if k2 == k and t2 > t]
-        assert got[(k, t)] == (min(later) if later else None)
+        if later:
+            expected[(k, t)] = min(later)
+    assert got == expected
 
 
 def test_timeline_position_matches_brute_force(spark):

@@ -81,20 +81,24 @@ def timeline_position(df: DataFrame, keys: list[str], time_col: str, before: str
 
 
 def next_later_time(df: DataFrame, keys: list[str], time_col: str, name: str) -> DataFrame:
-    """Add `name` = the next strictly later `time_col` of the same `keys`
-    (NULL for the latest).  Rows must be unique on keys + [time_col].
+    """(keys, time_col, name): for each distinct time of `keys` that has a
+    strictly later one, `name` = the next later time.
+
+    Inside a day the next time comes from `lead` over (keys, day); for the
+    last time of a day it is the first time of the key's next day with
+    purchases, read from a per-(keys, day) summary.  The two parts are
+    unioned, so the large side is never joined back.
     """
-    dated = df.withColumn(_DAY, F.to_date(time_col))
+    times = df.select(*keys, time_col).distinct().withColumn(_DAY, F.to_date(time_col))
     in_day = Window.partitionBy(*keys, _DAY).orderBy(time_col)
-    dated = dated.withColumn("_next_in_day", F.lead(time_col).over(in_day))
-    day_first = dated.groupBy(*keys, _DAY).agg(F.min(time_col).alias("_day_first"))
-    by_day = Window.partitionBy(*keys).orderBy(_DAY)
-    next_day = day_first.select(
-        *keys, _DAY, F.lead("_day_first").over(by_day).alias("_next_day_first")
+    within = times.select(*keys, time_col, F.lead(time_col).over(in_day).alias(name)).where(
+        F.col(name).isNotNull()
     )
-    joined = dated.join(next_day, [*keys, _DAY])
-    drop = (_DAY, "_next_in_day", "_next_day_first")
-    return joined.select(
-        *[c for c in joined.columns if c not in drop],
-        F.coalesce("_next_in_day", "_next_day_first").alias(name),
+    days = times.groupBy(*keys, _DAY).agg(
+        F.min(time_col).alias("_day_first"), F.max(time_col).alias("_day_last")
     )
+    by_day = Window.partitionBy(*keys).orderBy(_DAY)
+    across = days.select(
+        *keys, F.col("_day_last").alias(time_col), F.lead("_day_first").over(by_day).alias(name)
+    ).where(F.col(name).isNotNull())
+    return within.unionByName(across)

@@ -134,11 +134,8 @@ def periods(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _intervals(history: DataFrame) -> DataFrame:
-    times = history.select(*PAIR, TS).distinct()
-    return (
-        next_later_time(times, PAIR, TS, "_next")
-        .where(F.col("_next").isNotNull())
-        .select(*PAIR, TS, whole_days_between(TS, "_next").alias("purchase_interval"))
+    return next_later_time(history, PAIR, TS, "_next").select(
+        *PAIR, TS, whole_days_between(TS, "_next").alias("purchase_interval")
     )
 
 

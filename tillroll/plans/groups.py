@@ -42,12 +42,13 @@ GROUP_COLUMNS = [
     "group_average_discount",
 ]
 
-# Margin of one purchase, exact: both sides fit decimal(30,18) (values below
-# 10^12), so the difference keeps all 18 decimals.
+
 def purchase_margin():
-    return F.col("group_summ_paid").cast("decimal(30,18)") - F.col("cost_exact").cast(
-        "decimal(30,18)"
-    )
+    """Margin of one purchase, exact: both sides fit decimal(30,18) (values
+    below 10^12), so the difference keeps all 18 decimals."""
+    paid = F.col("group_summ_paid").cast("decimal(30,18)")
+    return paid - F.col("cost_exact").cast("decimal(30,18)")
+
 
 # Up to this many rows the quantity margin keeps the newest rows with a top-k
 # (a bounded heap per task); beyond it, with an exact global row number.
@@ -71,7 +72,10 @@ def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> D
     extra = []
     if affinity:
         history = timeline_position(history, ["customer_id"], TS, "_rows_before", "_rows_upto")
-        extra = [F.min("_rows_before").alias("_before_first"), F.max("_rows_upto").alias("_upto_last")]
+        extra = [
+            F.min("_rows_before").alias("_before_first"),
+            F.max("_rows_upto").alias("_upto_last"),
+        ]
     stats = history.groupBy(*PAIR).agg(
         *extra,
         F.min(ts).alias("first_group_purchase_date"),
@@ -79,9 +83,7 @@ def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> D
         F.count(F.lit(1)).alias("group_purchase"),
         F.sum("group_summ").alias("_summ"),
         F.sum("group_summ_paid").alias("_paid"),
-        F.sum(F.when(ts <= a, purchase_margin())).alias(
-            "_margin_until_as_of"
-        ),
+        F.sum(F.when(ts <= a, purchase_margin())).alias("_margin_until_as_of"),
         F.sum("nonneg_lines").alias("_nonneg_lines"),
         F.sum("discounted_lines").alias("_discounted_lines"),
         F.min("min_rate").alias("_min_rate"),
@@ -91,6 +93,10 @@ def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> D
     span = whole_days_between("first_group_purchase_date", "last_group_purchase_date") + 1
     frequency = span / F.col("group_purchase")
     min_discount = F.coalesce(F.col("_min_rate"), F.lit(0))
+    affinity_cols = []
+    if affinity:
+        rows_in_span = F.col("_upto_last") - F.col("_before_first")
+        affinity_cols = [(F.col("group_purchase") / rows_in_span).alias("group_affinity_index")]
     return stats.select(
         "*",
         span.alias("_span_days"),
@@ -101,11 +107,7 @@ def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> D
         (F.col("_discounted_lines") / F.col("group_purchase")).alias("group_discount_share"),
         safe_ratio(F.col("_paid"), F.col("_summ")).alias("group_average_discount"),
         F.col("_margin_until_as_of").cast("double").alias("group_margin"),
-        *(
-            [(F.col("group_purchase") / (F.col("_upto_last") - F.col("_before_first"))).alias("group_affinity_index")]
-            if affinity
-            else []
-        ),
+        *affinity_cols,
     )
 
 

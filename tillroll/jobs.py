@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.dataset import Dataset
@@ -283,7 +284,8 @@ def offer_campaign(spark, folder) -> DataFrame:
     """Publish the three offer kinds with their example parameters as one
     campaign table; returns the written table."""
     ds = _ds(spark, folder)
-    detail = _groups_detail(ds)
+    # The three offer kinds read the same groups view.
+    detail = _groups_detail(ds).persist(StorageLevel.MEMORY_AND_DISK)
     active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
     campaign = off.offer_campaign(
         off.offers_average_check_quantity(ds.lines, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
@@ -292,6 +294,7 @@ def offer_campaign(spark, folder) -> DataFrame:
     )
     path = f"{new_run_dir(spark, 'offer_campaign')}/offer_campaign"
     campaign.write.parquet(path)
+    detail.unpersist()
     return spark.read.parquet(path)
 
 

@@ -111,6 +111,25 @@ class Dataset:
 
         return history_detail(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def register_views(self) -> list[str]:
+        """Register the eight tables and the five analysis views as temporary
+        views, so they can be queried with spark.sql.  Returns their names."""
+        from tillroll.plans.customers import customers
+        from tillroll.plans.facts import purchase_history
+        from tillroll.plans.groups import groups, periods
+
+        views = dict(self.tables)
+        views.update(
+            common_data=self.lines,
+            purchase_history=purchase_history(self.history),
+            periods=periods(self.history, self.as_of),
+            groups=groups(self.history, self.as_of),
+            customers=customers(self.lines, self.as_of),
+        )
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
     def release(self) -> None:
         """Drop the persisted lines and history."""
         for name in ("history", "lines"):

@@ -280,18 +280,28 @@ def refresh_views(spark, folder) -> DataFrame:
     return refresh(_ds(spark, folder), new_run_dir(spark, "refresh_views"))
 
 
+def _example_campaign(ds: Dataset, detail: DataFrame) -> DataFrame:
+    active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
+    return off.offer_campaign(
+        off.offers_average_check_quantity(ds.lines, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
+        off.offers_visit_frequency(active, detail, ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE),
+        off.offers_cross_sell(detail, ds.sku, ds.stores, **CROSS_SELL_EXAMPLE),
+    )
+
+
+def offer_campaign_summary(spark, folder) -> DataFrame:
+    """Offers and customers per offer type and depth for the example campaign."""
+    ds = _ds(spark, folder)
+    return off.offer_campaign_summary(_example_campaign(ds, _groups_detail(ds)))
+
+
 def offer_campaign(spark, folder) -> DataFrame:
     """Publish the three offer kinds with their example parameters as one
     campaign table; returns the written table."""
     ds = _ds(spark, folder)
     # The three offer kinds read the same groups view.
     detail = _groups_detail(ds).persist(StorageLevel.MEMORY_AND_DISK)
-    active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
-    campaign = off.offer_campaign(
-        off.offers_average_check_quantity(ds.lines, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
-        off.offers_visit_frequency(active, detail, ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE),
-        off.offers_cross_sell(detail, ds.sku, ds.stores, **CROSS_SELL_EXAMPLE),
-    )
+    campaign = _example_campaign(ds, detail)
     path = f"{new_run_dir(spark, 'offer_campaign')}/offer_campaign"
     campaign.write.parquet(path)
     detail.unpersist()

@@ -337,3 +337,12 @@ def offer_campaign(average_check: DataFrame, visit_frequency: DataFrame, cross_s
         .unionByName(shape(visit_frequency, "visit_frequency"))
         .unionByName(shape(cross_sell, "cross_sell"))
     )
+
+
+def offer_campaign_summary(campaign: DataFrame) -> DataFrame:
+    """Offers and distinct customers per offer type and discount depth, to
+    size a campaign before it is sent."""
+    return campaign.groupBy("offer_type", "offer_discount_depth").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count_distinct("customer_id").alias("customers"),
+    )

@@ -138,15 +138,25 @@ def _repeated(texts: DataFrame, find: Callable, bits: int, key: type) -> DataFra
             rows.append(r)
             places.append(p)
         rows, places = np.concatenate(rows), np.concatenate(places)
+        # Packed by the group of texts they belong to, so few rows travel.
+        to = (rows ^ (rows >> 33)) % (1 << bits)
+        order = np.argsort(to, kind="stable")
+        ends = np.searchsorted(to[order], np.arange((1 << bits) + 1))
+        out = [
+            (g, rows[order[i:j]].tobytes(), places[order[i:j]].tobytes()) for g, (i, j) in enumerate(zip(ends[:-1], ends[1:])) if i < j
+        ]
+        return pd.DataFrame(out, columns=["texts", "rows", "places"]).astype({"texts": "int32"})
+
+    def gather(part: pd.DataFrame) -> pd.DataFrame:
+        rows, places = np.frombuffer(b"".join(part["rows"]), np.int64), np.frombuffer(b"".join(part["places"]), np.int32)
         order = np.argsort(rows, kind="stable")
         rows, places = rows[order], places[order]
-        cuts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1]))) if len(rows) else np.zeros(0, int)
-        lists = np.split(places, cuts[1:]) if len(cuts) else []
-        return pd.DataFrame({"row": rows[cuts], "places": pd.Series(lists, dtype=object)})
+        cuts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        return pd.DataFrame({"row": rows[cuts], "places": pd.Series(np.split(places, cuts[1:]), dtype=object)})
 
     return (
-        texts.mapInArrow(hashes, _SENT).groupBy("bucket").applyInPandas(answer, "row long, places array<int>")
-        .groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+        texts.mapInArrow(hashes, _SENT).groupBy("bucket").applyInPandas(answer, "texts int, rows binary, places binary")
+        .groupBy("texts").applyInPandas(gather, "row long, places array<int>")
     )
 
 

@@ -7,17 +7,25 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 
+from tests import pair_model
 from tillroll.dataset import TABLE_NAMES
 
 
-def duckdb_rows(folder: str, sql: str, tables: dict | None = None):
+def duckdb_rows(folder: str, sql, tables: dict | None = None):
+    """Columns and rows of a query, or of a function of the connection."""
     con = duckdb.connect()
     for t in TABLE_NAMES:
         if tables and t in tables:
             con.register(t, tables[t])
         else:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    if callable(sql):
+        return sql(con)
+    if "groups_view" in sql:
+        cols, rows = pair_model.groups(con)
+        con.register("groups_view", pd.DataFrame(rows, columns=cols))
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(r) for r in cur.fetchall()]

@@ -53,7 +53,7 @@ def test_day_first_and_iso_timestamps(spark):
     assert got[1].transaction_store_id is None
 
 
-@pytest.mark.parametrize("bad", ["5\t7\t1.5\t5.13.2022 9:05:03\t3", "5\t7\t1.5\t2022-01-05 10:00:00", "x\t7\t1.5\t2022-01-05 10:00:00\t1"])
+@pytest.mark.parametrize("bad", ["5\t7\t1.5\t2022\t3", "5\t7\t1.5\t2022-01-05 10:00:00+03:00\t3", "5\t7\t1.12345678901\t2022-01-05 10:00:00\t3", "5 \t7\t1\t2022-01-05 10:00:00\t3", "5\t7\t1.5\t5.13.2022 9:05:03\t3", "5\t7\t1.5\t2022-01-05 10:00:00", "x\t7\t1.5\t2022-01-05 10:00:00\t1"])
 def test_bad_line_appends_nothing(spark, bad):
     d = fresh_dir()
     with open(f"{d}/r.tsv", "w") as f:
@@ -85,7 +85,7 @@ def test_export_and_import_dataset(spark):
     assert summary["sku"] == (4, 0, 4)
     again = {r.table_name: (r.rows_read, r.rows_rejected, r.rows_written) for r in import_dataset(spark, f"{d}/out", f"{d}/in").collect()}
     assert again == summary
-    quarantine = spark.read.parquet(f"{d}/in/_quarantine/personal_data")
+    quarantine = read_table(spark, f"{d}/in/_quarantine", "personal_data")
     rules = sorted((r.customer_id, tuple(sorted(x.rule for x in r.rules))) for r in quarantine.collect())
     assert rules == [(1, ("primary_key",)), (1, ("primary_key",)), (2, ("name_case",))]
     assert read_imported(spark, f"{d}/in")["personal_data"].count() == 1
@@ -106,6 +106,18 @@ def test_receipt_store_batches_rerun_and_resume(spark):
     assert not store.load_batch("2022-02", feb, lines_of(feb))
     assert sorted(r.transaction_id for r in store.receipts().collect()) == [1, 2, 3, 4, 5, 6, 7]
     assert store.lines().count() == 10
+    # A line that arrives after its receipt is kept.
+    late = lines.limit(1)
+    assert store.load_batch("late", feb.limit(0), late)
+    assert store.lines().count() == 11
+
+
+def test_import_ignores_what_a_stopped_attempt_left(spark):
+    ds, d = example_dataset(spark), fresh_dir()
+    export_dataset(spark, ds.tables, f"{d}/out").collect()
+    ds.checks.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{d}/in/_staging/checks/version=stopped")
+    import_dataset(spark, f"{d}/out", f"{d}/in").collect()
+    assert read_imported(spark, f"{d}/in")["checks"].count() == ds.checks.count()
 
 
 def test_versioned_tables(spark):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import pair_model as model
 from tests import random_tables
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.test_reference_sql import CASES
@@ -49,10 +50,19 @@ def _extra_cases():
         ds = Dataset.from_parquet(spark, folder)
         return off.offer_reward(grp.groups_detail(ds.history, ds.as_of), ds.groups_sku, 10, 100, -50)
 
+    def newest_purchases(spark, folder, n=7):
+        ds = Dataset.from_parquet(spark, folder)
+        return grp.group_margin_quantity(ds.history, ds.as_of, n)
+
+    def no_purchases(spark, folder):
+        return newest_purchases(spark, folder, 0)
+
     return {
         "period_offers": (period_offers, ref.offers_average_check_period_sql(str(first), str(last), 1.1, 10, 100, 100)),
         "loose_cross_sell": (loose_cross_sell, ref.offers_cross_sell_sql(3, 10, 5, 100, 100)),
         "loose_reward": (loose_reward, ref.offer_reward_sql(10, 100, 100)),
+        "newest_purchases": (newest_purchases, model.margin_rows(7)),
+        "no_purchases": (no_purchases, model.margin_rows(0)),
         "negative_margin_reward": (negative_margin_reward, ref.offer_reward_sql(10, 100, -50)),
     }
 
@@ -65,5 +75,5 @@ EXTRA = _extra_cases()
 def test_random_tables_other_parameters(spark, folders, seed, name):
     job, sql = EXTRA[name]
     cols, rows = duckdb_rows(folders[seed], sql)
-    assert rows or name == "negative_margin_reward"
+    assert rows or name in ("negative_margin_reward", "no_purchases")
     assert_same_rows(job(spark, folders[seed]), cols, rows)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +35,10 @@ class Dataset:
     differences through the session time zone, so the session is set to UTC,
     where every day has 24 hours.
 
-    `lines` and `history` feed several branches of most jobs; they are
-    persisted (memory, spilling to disk) the first time a job computes them,
-    so one job reads the receipts once.  A lost executor's blocks are
-    recomputed from the plan.  Call `release()` when done.
+    `lines` is a plan: each job reads only the columns it needs, from the files
+    as they are then.  `history` feeds several branches of most jobs; it is
+    written once to a new shared folder when a job first needs it and belongs to
+    this object alone, so a new Dataset always sees the current tables.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
@@ -102,14 +101,15 @@ class Dataset:
         """Receipt lines joined to every partner (the common-data view)."""
         from tillroll.plans.facts import common_data
 
-        return common_data(self, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        return common_data(self, self.as_of)
 
     @cached_property
     def history(self) -> DataFrame:
         """Purchase history with the per-purchase partials the metrics need."""
         from tillroll.plans.facts import history_detail
+        from tillroll.sources.staging import stored
 
-        return history_detail(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        return stored(history_detail(self.lines), "history")
 
     def register_views(self) -> list[str]:
         """Register the eight tables and the five analysis views as temporary
@@ -129,9 +129,3 @@ class Dataset:
         for name, df in views.items():
             df.createOrReplaceTempView(name)
         return list(views)
-
-    def release(self) -> None:
-        """Drop the persisted lines and history."""
-        for name in ("history", "lines"):
-            if name in self.__dict__:
-                self.__dict__.pop(name).unpersist()

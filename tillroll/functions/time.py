@@ -31,7 +31,8 @@ def whole_days_between(start, end) -> Column:
     return F.timestamp_diff("DAY", _col(start), _col(end))
 
 
-_EPOCH = datetime(1970, 1, 1)
+# Before any valid time, so that the packed key is never negative.
+_EPOCH = datetime(1, 1, 1)
 _ID_SPAN = Decimal(10**20)
 _ID_TOP = Decimal(2**63 - 1)
 

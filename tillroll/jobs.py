@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.dataset import Dataset
 from tillroll.session import new_run_dir
+from tillroll.sources.staging import stored
 from tillroll.plans import catalogue, customers as cust, facts, groups as grp, offers as off
 from tillroll.plans import validation as val
 
@@ -27,8 +27,6 @@ VISIT_FREQUENCY_EXAMPLE = dict(
 CROSS_SELL_EXAMPLE = dict(
     n_groups=1, max_churn=2, max_stability=0.7, max_sku_share=80, margin_share=100
 )
-# Newest purchases the quantity margin job looks at.
-MARGIN_QUANTITY_ROWS = 1000
 
 
 def _ds(spark: SparkSession, folder: str) -> Dataset:
@@ -42,7 +40,7 @@ def common_data(spark, folder) -> DataFrame:
 
 
 def purchase_history(spark, folder) -> DataFrame:
-    return facts.purchase_history(_ds(spark, folder).history)
+    return facts.purchase_history(facts.history_detail(_ds(spark, folder).lines))
 
 
 def common_data_dropped(spark, folder) -> DataFrame:
@@ -81,6 +79,11 @@ def customer_loyal_store(spark, folder) -> DataFrame:
     return cust.customer_loyal_store(_ds(spark, folder).lines)
 
 
+def customer_store_visits(spark, folder) -> DataFrame:
+    """Lines and receipts per customer and store over the whole history."""
+    return cust.customer_store_visits(_ds(spark, folder).lines)
+
+
 def segment_summary(spark, folder) -> DataFrame:
     ds = _ds(spark, folder)
     return cust.segment_summary(cust.customers(ds.lines, ds.as_of))
@@ -117,9 +120,9 @@ def group_margin_period(spark, folder) -> DataFrame:
 
 
 def group_margin_quantity(spark, folder) -> DataFrame:
-    """Margin over the newest MARGIN_QUANTITY_ROWS purchases."""
+    """Margin over all purchases up to the analysis time (n = NULL)."""
     ds = _ds(spark, folder)
-    return grp.group_margin_quantity(ds.history, ds.as_of, MARGIN_QUANTITY_ROWS)
+    return grp.group_margin_quantity(ds.history, ds.as_of, None)
 
 
 def group_margin(spark, folder) -> DataFrame:
@@ -131,7 +134,8 @@ def group_margin(spark, folder) -> DataFrame:
 # Offers
 
 def _groups_detail(ds):
-    return grp.groups_detail(ds.history, ds.as_of)
+    """The groups view, written once: offers read it several times."""
+    return stored(grp.groups_detail(ds.history, ds.as_of), "groups")
 
 
 def offer_reward(spark, folder) -> DataFrame:
@@ -164,12 +168,10 @@ def offer_parameter_defaults(spark, folder) -> DataFrame:
 
 
 def offers_average_check_period(spark, folder) -> DataFrame:
-    """Method 1 over the example period with the example coef and limits."""
+    """Method 1 over the example period with the default coefficient and limits."""
     ds = _ds(spark, folder)
-    p = AVERAGE_CHECK_EXAMPLE
     return off.offers_average_check_period(
-        ds.lines, _groups_detail(ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, p["coef"],
-        p["max_churn"], p["max_discount_share"], p["margin_share"],
+        ds.lines, _groups_detail(ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, 1, 1, 100, 100,
     )
 
 
@@ -299,12 +301,9 @@ def offer_campaign(spark, folder) -> DataFrame:
     """Publish the three offer kinds with their example parameters as one
     campaign table; returns the written table."""
     ds = _ds(spark, folder)
-    # The three offer kinds read the same groups view.
-    detail = _groups_detail(ds).persist(StorageLevel.MEMORY_AND_DISK)
-    campaign = _example_campaign(ds, detail)
+    campaign = _example_campaign(ds, _groups_detail(ds))
     path = f"{new_run_dir(spark, 'offer_campaign')}/offer_campaign"
     campaign.write.parquet(path)
-    detail.unpersist()
     return spark.read.parquet(path)
 
 

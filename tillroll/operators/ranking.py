@@ -7,20 +7,18 @@ partition's offset is the row count of all partitions before it.  The offsets
 table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
 
-The input and the numbered rows are each used twice (range sampling and
-shuffle; counts and numbering), so both are persisted: the numbering then
-reads exactly the rows that were counted.  A lost block is recomputed from
-the plan, and the range partitioning and sort make that recomputation
-reproduce the same numbers.
+The rows are used twice, for counts and for numbering, and another run could
+draw other range bounds.  So they are written to a shared folder with their
+places, and both uses read exactly those; a lost executor changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import default_partitions
+from tillroll.sources.staging import stored
 
 _PID = "_rank_partition"
 _POS = "_rank_position"
@@ -42,7 +40,7 @@ def global_row_number(
     If `total_name` is given, the row count of `df` is added under that name.
     """
     n = partitions or default_partitions(df.sparkSession)
-    ranged = (
+    ranged = stored(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
@@ -50,8 +48,8 @@ def global_row_number(
         .withColumn(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        ),
+        "ranking",
     )
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rank_count"))
     every = Window.orderBy(_PID)

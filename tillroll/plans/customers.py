@@ -238,3 +238,11 @@ def segment_summary(customer_view: DataFrame) -> DataFrame:
         F.avg("customer_average_check").alias("mean_average_check"),
         F.avg("customer_churn_rate").alias("mean_churn_rate"),
     )
+
+
+def customer_store_visits(lines: DataFrame) -> DataFrame:
+    """Lines and distinct receipts of each customer in each store."""
+    receipts = lines.groupBy("customer_id", "transaction_store_id", "transaction_id").agg(F.count(F.lit(1)).alias("n"))
+    return receipts.groupBy("customer_id", "transaction_store_id").agg(
+        F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("receipt_count")
+    )

@@ -50,11 +50,6 @@ def purchase_margin():
     return paid - F.col("cost_exact").cast("decimal(30,18)")
 
 
-# Up to this many rows the quantity margin keeps the newest rows with a top-k
-# (a bounded heap per task); beyond it, with an exact global row number.
-TOP_K_LIMIT = 100_000
-
-
 def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> DataFrame:
     """One row per (customer, group) in the history with every pair measure.
 
@@ -190,7 +185,7 @@ def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     kept = per.where(
         (F.col("_discounted_lines") > 0) & F.col("_margin_until_as_of").isNotNull()
     )
-    return kept.join(stability(history, per), PAIR).select(
+    return kept.join(stability(history, periods_detail(history, as_of)), PAIR).select(
         "*", F.col("group_min_discount").alias("group_minimum_discount")
     )
 
@@ -257,10 +252,7 @@ def group_margin_quantity(history: DataFrame, as_of: datetime, n: int | None = N
     rows = history.where(F.col(TS) <= a)
     order = [F.col(TS).desc(), F.col("transaction_id").desc(), F.col("group_id").asc()]
     if n is not None:
-        if n <= TOP_K_LIMIT:
-            rows = rows.orderBy(*order).limit(n)
-        else:
-            rows = global_row_number(rows, order, "_pos").where(F.col("_pos") <= n)
+        rows = global_row_number(rows, order, "_pos").where(F.col("_pos") <= n)
     return _margin(rows)
 
 

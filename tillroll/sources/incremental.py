@@ -11,7 +11,8 @@ step of a load.  A load stopped half-way leaves an attempt folder that no
 ledger row names; readers ignore it and the batch is loaded again under a
 new attempt.  A batch already in the ledger is skipped, so reruns add
 nothing.  Receipt ids already stored, and repeats within a batch, are not
-appended; lines whose receipt was stored by an earlier batch are not either.
+appended.  Lines may arrive after their receipt; only a line whose stored
+receipt is sent again in the same batch counts as repeated and is left out.
 """
 
 from __future__ import annotations
@@ -80,9 +81,8 @@ class ReceiptStore:
             .dropDuplicates(["transaction_id"])
             .join(stored_ids, "transaction_id", "left_anti")
         )
-        new_lines = lines.select(SCHEMAS["checks"].fieldNames()).join(
-            stored_ids, "transaction_id", "left_anti"
-        )
+        resent = receipts.select("transaction_id").join(stored_ids, "transaction_id", "left_semi").distinct()
+        new_lines = lines.select(SCHEMAS["checks"].fieldNames()).join(resent, "transaction_id", "left_anti")
         new_receipts.write.parquet(f"{self.root}/receipts/attempt={attempt}")
         new_lines.write.parquet(f"{self.root}/checks/attempt={attempt}")
         self.spark.createDataFrame([(batch_id, attempt)], LEDGER_SCHEMA).coalesce(1).write.mode(

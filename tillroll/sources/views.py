@@ -7,12 +7,12 @@ table also cuts the plan's lineage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tillroll.plans.customers import customers
 from tillroll.plans.facts import common_data, history_detail, purchase_history
 from tillroll.plans.groups import groups, periods
+from tillroll.sources.staging import stored
 from tillroll.sources.tables import read_table, write_version
 
 VIEWS = ("common_data", "purchase_history", "periods", "groups", "customers")
@@ -29,14 +29,11 @@ def refresh_views(ds, root: str) -> DataFrame:
     counts = []
     write_version(common_data(ds, as_of), root, "common_data")
     lines = read_table(spark, root, "common_data")
-    history = history_detail(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_version(purchase_history(history), root, "purchase_history")
-        write_version(periods(history, as_of), root, "periods")
-        write_version(groups(history, as_of), root, "groups")
-        write_version(customers(lines, as_of), root, "customers")
-    finally:
-        history.unpersist()
+    history = stored(history_detail(lines), "history")
+    write_version(purchase_history(history), root, "purchase_history")
+    write_version(periods(history, as_of), root, "periods")
+    write_version(groups(history, as_of), root, "groups")
+    write_version(customers(lines, as_of), root, "customers")
     for name in VIEWS:
         counts.append((name, read_table(spark, root, name).count()))
     return spark.createDataFrame(counts, "view_name string, rows bigint")

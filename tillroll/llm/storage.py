@@ -1,39 +1,13 @@
-"""Intermediate tables in the shared folder, and row numbers."""
+"""Row numbers and column names."""
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import new_run_dir, shared_root
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of `job` under the cluster's shared folder.
-
-    Only a single-process session without such a folder gets a temporary one;
-    a cluster without it is an error.
-    """
-    try:
-        shared_root(spark)
-    except RuntimeError:
-        master = spark.sparkContext.master
-        if not master.startswith("local") or master.startswith("local-cluster"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return new_run_dir(spark, job)
-
+from tillroll.sources.staging import run_dir, stored
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write `df` as Parquet to a new shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["fresh_name", "numbered", "run_dir", "stored", "without_rows"]
 
 
 def fresh_name(df: DataFrame, name: str) -> str:

@@ -137,12 +137,12 @@ def target_check_quantity(lines: DataFrame, n: int, coef) -> DataFrame:
 
 
 def resolve_period(
-    earliest: datetime, as_of: datetime, first: datetime | None, last: datetime | None
+    earliest: datetime | None, as_of: datetime, first: datetime | None, last: datetime | None
 ) -> tuple[datetime, datetime]:
-    """Apply the offer job's date defaults, in order."""
-    if first is None or first < earliest or (last is not None and first > last):
+    """Apply the offer job's date defaults, in order; `earliest` is None without purchases."""
+    if first is None or (earliest is not None and first < earliest) or (last is not None and first > last):
         first = earliest
-    if last is None or last > as_of or last < first:
+    if last is None or last > as_of or (first is not None and last < first):
         last = as_of
     return first, last
 

@@ -10,7 +10,7 @@ from tillroll.plans.facts import purchase_history
 from tillroll.schemas import SCHEMAS
 from tillroll.streaming.customers import customers_from_matched, start_customer_stream
 from tillroll.streaming.history import history_from_contributions, start_history_stream
-from tillroll.streaming.quarantine import start_line_quarantine
+from tillroll.streaming.quarantine import LineStore, start_line_quarantine
 
 
 def _land_in_pieces(spark, rows, table, folder, pieces):
@@ -66,11 +66,26 @@ def test_line_quarantine(spark):
         (1, 10, None, D(1), D(1), D(0)),
     ]
     _land_in_pieces(spark, lines, "checks", f"{d}/landing", 2)
-    accepted, quarantined = start_line_quarantine(
-        _stream_folder(spark, f"{d}/landing", "checks"), ds.receipts, ds.sku, f"{d}/ok", f"{d}/bad", f"{d}/ck"
-    )
-    accepted.awaitTermination()
-    quarantined.awaitTermination()
-    bad = sorted((r.transaction_id, r.sku_id, r.reason) for r in spark.read.parquet(f"{d}/bad").collect())
-    assert bad == [(1, 10, "required"), (1, 777, "unknown_sku"), (99, 10, "no_receipt")]
-    assert spark.read.parquet(f"{d}/ok").count() == 10
+    start = lambda: start_line_quarantine(
+        _stream_folder(spark, f"{d}/landing", "checks"), ds.receipts, ds.sku, f"{d}/store"
+    ).awaitTermination()
+    start()
+    store = LineStore(spark, f"{d}/store")
+    held = lambda: sorted((r.transaction_id, r.sku_id, r.reason) for r in store.quarantined().collect())
+    expected = [(1, 10, "required"), (1, 777, "unknown_sku"), (99, 10, "no_receipt")]
+    assert held() == expected
+    assert store.accepted().count() == 10
+
+    # A restarted stream takes only what arrived since.
+    spark.createDataFrame([(98, 10, D(1), D(1), D(1), D(0))], SCHEMAS["checks"]).write.parquet(f"{d}/landing/part99")
+    start()
+    assert held() == sorted([*expected, (98, 10, "no_receipt")])
+    assert store.accepted().count() == 10
+
+    # The receipt of one held line arrives late; its line is released once.
+    late = ds.receipts.union(spark.createDataFrame([(99, 1, D(1), AS_OF, 1)], SCHEMAS["receipts"]))
+    report = lambda: {r.reason: (r.held, r.released, r.remaining) for r in store.release(late, ds.sku).collect()}
+    assert report() == {"required": (1, 0, 1), "unknown_sku": (1, 0, 1), "no_receipt": (2, 1, 1)}
+    assert report() == {"required": (1, 0, 1), "unknown_sku": (1, 0, 1), "no_receipt": (1, 0, 1)}
+    assert (99, 10) in {(r.transaction_id, r.sku_id) for r in store.accepted().collect()}
+    assert store.accepted().count() == 11 and store.quarantined().count() == 3

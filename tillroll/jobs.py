@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.dataset import Dataset
 from tillroll.session import new_run_dir
 from tillroll.sources.staging import stored
+from tillroll.sources.tables import read_table, write_version
 from tillroll.plans import catalogue, customers as cust, facts, groups as grp, offers as off
 from tillroll.plans import validation as val
 
@@ -84,6 +85,17 @@ def customer_store_visits(spark, folder) -> DataFrame:
     return cust.customer_store_visits(_ds(spark, folder).lines)
 
 
+def customer_segment_moves(spark, folder, target=None) -> DataFrame:
+    """Store every month's customer segments; returns the moves between them.
+
+    The table customer_segments under `target` gets a new version.
+    """
+    ds = _ds(spark, folder)
+    root = target or new_run_dir(spark, "customer_segment_moves")
+    write_version(cust.monthly_segments(ds.lines, ds.as_of), root, "customer_segments")
+    return cust.segment_moves(read_table(spark, root, "customer_segments"))
+
+
 def segment_summary(spark, folder) -> DataFrame:
     ds = _ds(spark, folder)
     return cust.segment_summary(cust.customers(ds.lines, ds.as_of))
@@ -213,6 +225,11 @@ def sku_group_share(spark, folder) -> DataFrame:
     return catalogue.sku_group_share(ds.sku, ds.stores)
 
 
+def sku_bought_together(spark, folder) -> DataFrame:
+    """Pairs of SKUs on the same receipts, with their lift."""
+    return catalogue.sku_bought_together(_ds(spark, folder).checks)
+
+
 # Validation
 
 def check_required(spark, folder) -> DataFrame:
@@ -256,8 +273,16 @@ def check_unmatched_lines(spark, folder) -> DataFrame:
     return val.check_unmatched_lines(ds.receipts, ds.checks)
 
 
+def check_receipt_totals(spark, folder) -> DataFrame:
+    """Receipts whose total differs from the sum of their lines."""
+    ds = _ds(spark, folder)
+    return val.check_receipt_totals(ds.receipts, ds.checks)
+
+
 # Files, tables and streams.  These jobs write under a fresh folder of the
 # shared output root (spark.tillroll.outputDir, else spark.checkpoint.dir).
+# Those with a `target` write there instead if it is given: a table is then
+# replaced by its new version, and a stream goes on where it stopped.
 
 def export_delimited(spark, folder) -> DataFrame:
     """Write personal_data as a tab-separated file; returns its lines."""
@@ -275,11 +300,11 @@ def export_dataset(spark, folder) -> DataFrame:
     return write(spark, _ds(spark, folder).tables, new_run_dir(spark, "export_dataset"))
 
 
-def refresh_views(spark, folder) -> DataFrame:
+def refresh_views(spark, folder, target=None) -> DataFrame:
     """Materialise the five views; returns their row counts."""
     from tillroll.sources.views import refresh_views as refresh
 
-    return refresh(_ds(spark, folder), new_run_dir(spark, "refresh_views"))
+    return refresh(_ds(spark, folder), target or new_run_dir(spark, "refresh_views"))
 
 
 def _example_campaign(ds: Dataset, detail: DataFrame) -> DataFrame:
@@ -297,63 +322,69 @@ def offer_campaign_summary(spark, folder) -> DataFrame:
     return off.offer_campaign_summary(_example_campaign(ds, _groups_detail(ds)))
 
 
-def offer_campaign(spark, folder) -> DataFrame:
+def campaign_results(spark, folder) -> DataFrame:
+    """Results of the example campaign over the dates of its visit offers."""
+    ds = _ds(spark, folder)
+    campaign = _example_campaign(ds, _groups_detail(ds))
+    return off.campaign_results(
+        campaign, ds.lines, ds.sku, VISIT_FREQUENCY_EXAMPLE["first"], VISIT_FREQUENCY_EXAMPLE["last"]
+    )
+
+
+def offer_campaign(spark, folder, target=None) -> DataFrame:
     """Publish the three offer kinds with their example parameters as one
     campaign table; returns the written table."""
     ds = _ds(spark, folder)
     campaign = _example_campaign(ds, _groups_detail(ds))
-    path = f"{new_run_dir(spark, 'offer_campaign')}/offer_campaign"
-    campaign.write.parquet(path)
-    return spark.read.parquet(path)
+    root = target or new_run_dir(spark, "offer_campaign")
+    write_version(campaign, root, "offer_campaign")
+    return read_table(spark, root, "offer_campaign")
 
 
-def stream_line_quarantine(spark, folder) -> DataFrame:
+def stream_line_quarantine(spark, folder, target=None) -> DataFrame:
     """Stream the receipt lines through the line checks; returns the
     quarantined lines once the stream has caught up."""
-    from tillroll.streaming.quarantine import start_line_quarantine
+    from tillroll.streaming.quarantine import LineStore, start_line_quarantine
     from tillroll.streaming.sources import table_stream
 
     ds = _ds(spark, folder)
-    run = new_run_dir(spark, "stream_line_quarantine")
-    queries = start_line_quarantine(
-        table_stream(spark, folder, "checks", file_glob="checks.parquet"),
-        ds.receipts, ds.sku, f"{run}/accepted", f"{run}/quarantine", f"{run}/_checkpoints",
-    )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(f"{run}/quarantine")
+    root = target or new_run_dir(spark, "stream_line_quarantine")
+    start_line_quarantine(
+        table_stream(spark, folder, "checks", file_glob="checks.parquet"), ds.receipts, ds.sku, root
+    ).awaitTermination()
+    return LineStore(spark, root).quarantined()
 
 
-def stream_purchase_history(spark, folder) -> DataFrame:
-    """Stream the receipt lines into stored history contributions; returns
-    the history they add up to."""
+def stream_purchase_history(spark, folder, target=None) -> DataFrame:
+    """Stream the receipt lines into stored history contributions and write
+    the history they add up to as a table; returns that table."""
     from tillroll.streaming.history import history_from_contributions, start_history_stream
     from tillroll.streaming.sources import table_stream
 
     ds = _ds(spark, folder)
-    run = new_run_dir(spark, "stream_purchase_history")
+    root = target or new_run_dir(spark, "stream_purchase_history")
     start_history_stream(
         ds, table_stream(spark, folder, "checks", file_glob="checks.parquet"),
-        f"{run}/contributions", f"{run}/_checkpoints/history",
+        f"{root}/contributions", f"{root}/_checkpoints/history",
     ).awaitTermination()
-    return history_from_contributions(spark.read.parquet(f"{run}/contributions"))
+    write_version(history_from_contributions(spark.read.parquet(f"{root}/contributions")), root, "purchase_history")
+    return read_table(spark, root, "purchase_history")
 
 
-def stream_customers(spark, folder) -> DataFrame:
+def stream_customers(spark, folder, target=None) -> DataFrame:
     """Stream receipts and lines, match them, store the matched lines and
     write the customers table from them; returns that table."""
-    from tillroll.sources.tables import read_table, write_version
     from tillroll.streaming.customers import customers_from_matched, start_customer_stream
     from tillroll.streaming.sources import table_stream
 
     ds = _ds(spark, folder)
-    run = new_run_dir(spark, "stream_customers")
+    root = target or new_run_dir(spark, "stream_customers")
     start_customer_stream(
         ds,
         table_stream(spark, folder, "receipts", file_glob="receipts.parquet"),
         table_stream(spark, folder, "checks", file_glob="checks.parquet"),
-        f"{run}/matched", f"{run}/_checkpoints/matched",
+        f"{root}/matched", f"{root}/_checkpoints/matched",
     ).awaitTermination()
-    matched = spark.read.parquet(f"{run}/matched")
-    write_version(customers_from_matched(matched, ds.as_of), run, "customers")
-    return read_table(spark, run, "customers")
+    matched = spark.read.parquet(f"{root}/matched")
+    write_version(customers_from_matched(matched, ds.as_of), root, "customers")
+    return read_table(spark, root, "customers")

@@ -1,6 +1,6 @@
 """Distributed building blocks that Spark has no single operator for."""
 
-from tillroll.operators.ranking import global_row_number
+from tillroll.operators.ranking import global_row_number, row_number_within
 from tillroll.operators.timeline import next_later_time, preceding_weight, timeline_position
 
-__all__ = ["global_row_number", "preceding_weight", "next_later_time", "timeline_position"]
+__all__ = ["global_row_number", "row_number_within", "preceding_weight", "next_later_time", "timeline_position"]

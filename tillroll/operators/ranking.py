@@ -67,3 +67,18 @@ def global_row_number(
     if total_name:
         out = out.withColumnRenamed(_TOTAL, total_name)
     return out.drop(_PID, _POS, _OFF, _TOTAL)
+
+
+def row_number_within(
+    df: DataFrame, group: str, order: list[Column], name: str, total_name: str | None = None
+) -> DataFrame:
+    """Add `name` = 1-based position of each row among those of its `group`.
+
+    For few groups of any size, such as months: a group is spread over tasks
+    like all rows, and one row per group is broadcast.
+    """
+    numbered = global_row_number(df, [F.col(group).asc(), *order], name)
+    size = total_name or _TOTAL
+    groups = numbered.groupBy(group).agg(F.min(name).alias(_OFF), F.count(F.lit(1)).alias(size))
+    out = numbered.join(F.broadcast(groups), group).withColumn(name, F.col(name) - F.col(_OFF) + 1).drop(_OFF)
+    return out if total_name else out.drop(size)

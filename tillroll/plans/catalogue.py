@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.staging import stored
+
 
 def sku_max_margin(stores: DataFrame) -> DataFrame:
     """Largest retail - purchase price of each SKU over all its price rows."""
@@ -48,3 +50,31 @@ def sku_price_summary(sku: DataFrame, stores: DataFrame) -> DataFrame:
 def sku_group_share(sku: DataFrame, stores: DataFrame) -> DataFrame:
     """Each SKU's share of its group's price-list rows that name a store."""
     return sku_price_summary(sku, stores).select("sku_id", "group_id", "sku_group_share")
+
+
+def sku_bought_together(checks: DataFrame) -> DataFrame:
+    """Pairs of SKUs that share receipts, and how much more often than by chance.
+
+    A receipt's SKUs form a set, which the catalogue bounds.  Pairs are counted
+    together with each SKU paired with itself, which gives its own receipts.
+    lift = baskets * all receipts / (baskets_a * baskets_b).
+    """
+    known = checks.where(F.col("transaction_id").isNotNull())
+    baskets = known.groupBy("transaction_id").agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
+    partners = F.slice("skus", F.col("at") + 1, F.size("skus"))
+    pairs = stored(
+        baskets.select("skus", F.posexplode("skus").alias("at", "sku_a")).select("sku_a", F.explode(partners).alias("sku_b"))
+        .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets")),
+        "sku-pairs",
+    )
+    receipts = known.select("transaction_id").distinct().count()
+    own = pairs.where("sku_a = sku_b")
+    return (
+        pairs.where("sku_a < sku_b")
+        .join(own.select("sku_a", F.col("baskets").alias("baskets_a")), "sku_a")
+        .join(own.select("sku_b", F.col("baskets").alias("baskets_b")), "sku_b")
+        .select(
+            "sku_a", "sku_b", "baskets", "baskets_a", "baskets_b",
+            (F.col("baskets").cast("double") * receipts / F.col("baskets_a") / F.col("baskets_b")).alias("lift"),
+        )
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
@@ -20,7 +20,8 @@ from tillroll.functions import (
     safe_ratio,
     whole_days_between,
 )
-from tillroll.operators import global_row_number
+from tillroll.operators import global_row_number, row_number_within
+from tillroll.sources.staging import stored
 
 CUSTOMER_COLUMNS = [
     "customer_id",
@@ -52,16 +53,31 @@ def customer_stats(lines: DataFrame, as_of: datetime) -> DataFrame:
         F.max(F.when(ts <= a, ts)).alias("_last_until_as_of"),
         F.max(latest_then_lowest(ts, F.col("transaction_store_id"))).alias("_latest"),
     )
-    return stats.select(
-        "customer_id",
-        (F.col("_summ").cast("double") / F.col("_lines")).alias("customer_average_check"),
-        (days_between("_first", "_last") / F.col("_lines")).alias("customer_frequency"),
-        # Whole days over lines: the ranking key of the frequency segment.
-        (whole_days_between("_first", "_last").cast("double") / F.col("_lines")).alias(
-            "_frequency_rank_key"
-        ),
-        days_between("_last_until_as_of", a).alias("customer_inactive_period"),
-        lowest_id_of(F.col("_latest")).alias("customer_primary_store"),
+    return _with_measures(stats, F.col("_last_until_as_of"), a).select(
+        "customer_id", *_MEASURES, lowest_id_of(F.col("_latest")).alias("customer_primary_store")
+    )
+
+
+_MEASURES = [
+    "customer_average_check",
+    "customer_frequency",
+    "_frequency_rank_key",
+    "customer_inactive_period",
+    "customer_churn_rate",
+]
+
+
+def _with_measures(stats: DataFrame, last: Column, as_of: Column) -> DataFrame:
+    """Add _MEASURES to rows with _summ, _lines, _first and _last; `last` is the
+    latest purchase up to `as_of`."""
+    return stats.withColumns(
+        {
+            "customer_average_check": F.col("_summ").cast("double") / F.col("_lines"),
+            "customer_frequency": days_between("_first", "_last") / F.col("_lines"),
+            # Whole days over lines: the ranking key of the frequency segment.
+            "_frequency_rank_key": whole_days_between("_first", "_last").cast("double") / F.col("_lines"),
+            "customer_inactive_period": days_between(last, as_of),
+        }
     ).withColumn(
         "customer_churn_rate",
         safe_ratio(F.col("customer_inactive_period"), F.col("customer_frequency")),
@@ -74,24 +90,22 @@ def _share_label(rank: str, total: str, labels: tuple[str, str, str]):
     return F.when(r <= n * 10, labels[0]).when(r <= n * 35, labels[1]).otherwise(labels[2])
 
 
-def with_segments(stats: DataFrame) -> DataFrame:
+def with_segments(stats: DataFrame, within: str | None = None) -> DataFrame:
     """Add the check, frequency and churn labels and the segment code.
 
-    Ranks number all customers in `stats`: check descending, whole-day
-    frequency ascending, ties by customer_id.  rank*100 <= 10N is the top
-    label, <= 35N the middle one.
+    Ranks number all customers in `stats`, or those with the same value of
+    `within`: check descending, whole-day frequency ascending, ties by
+    customer_id.  rank*100 <= 10N is the top label, <= 35N the middle one.
     """
-    ranked = global_row_number(
-        stats,
-        [F.col("customer_average_check").desc(), F.col("customer_id").asc()],
-        "_check_rank",
-        total_name="_customers",
-    )
-    ranked = global_row_number(
-        ranked,
-        [F.col("_frequency_rank_key").asc(), F.col("customer_id").asc()],
-        "_frequency_rank",
-    )
+
+    def rank(df: DataFrame, key: Column, name: str, total: str | None = None) -> DataFrame:
+        order = [key, F.col("customer_id").asc()]
+        if within is None:
+            return global_row_number(df, order, name, total_name=total)
+        return row_number_within(df, within, order, name, total_name=total)
+
+    ranked = rank(stats, F.col("customer_average_check").desc(), "_check_rank", "_customers")
+    ranked = rank(ranked, F.col("_frequency_rank_key").asc(), "_frequency_rank")
     churn = F.col("customer_churn_rate")
     labelled = ranked.select(
         "*",
@@ -244,5 +258,58 @@ def customer_store_visits(lines: DataFrame) -> DataFrame:
     """Lines and distinct receipts of each customer in each store."""
     receipts = lines.groupBy("customer_id", "transaction_store_id", "transaction_id").agg(F.count(F.lit(1)).alias("n"))
     return receipts.groupBy("customer_id", "transaction_store_id").agg(
-        F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("receipt_count")
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("receipts")
+    )
+
+
+def monthly_segments(lines: DataFrame, as_of: datetime) -> DataFrame:
+    """Every customer's segment at the start of each month up to `as_of`.
+
+    A snapshot ranks the customers with a purchase by then and knows no later
+    one.  The lines are summed per customer and month once; running totals give
+    each snapshot, so the work does not repeat with the number of months.
+    Returns snapshot_date, customer_id and customer_segment.
+    """
+    ts = F.col("transaction_datetime")
+    month = F.trunc(ts.cast("date"), "month")
+    # The first snapshot that sees a purchase: midnight itself still counts.
+    since = F.when(ts == month.cast("timestamp_ntz"), month).otherwise(F.add_months(month, 1))
+    last = F.lit(as_of.date().replace(day=1))
+    months = stored(
+        lines.groupBy("customer_id", since.alias("_since")).agg(
+            F.sum("transaction_summ").alias("_summ"), F.count(F.lit(1)).alias("_lines"),
+            F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        ),
+        "customer-months",
+    )
+    earliest = months.agg(F.min("_first")).first()[0]
+    # A customer has at most one row per month here.
+    by_month = Window.partitionBy("customer_id").orderBy("_since")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.add_months(F.lead("_since").over(by_month), -1), last)
+    totals = months.where(F.col("_since") <= last).select(
+        "customer_id",
+        F.sum("_summ").over(so_far).alias("_summ"), F.sum("_lines").over(so_far).alias("_lines"),
+        F.min("_first").over(so_far).alias("_first"), F.max("_last").over(so_far).alias("_last"),
+        "_since", until.alias("_until"),
+    )
+    snapshots = totals.select(
+        "*", F.explode(F.sequence("_since", "_until", F.expr("INTERVAL 1 MONTH"))).alias("snapshot_date")
+    ).where(F.col("snapshot_date").cast("timestamp_ntz") > F.lit(earliest).cast("timestamp_ntz"))
+    measured = _with_measures(snapshots, F.col("_last"), F.col("snapshot_date").cast("timestamp_ntz"))
+    return with_segments(measured.select("snapshot_date", "customer_id", *_MEASURES), "snapshot_date").select(
+        "snapshot_date", "customer_id", "customer_segment"
+    )
+
+
+def segment_moves(segments: DataFrame) -> DataFrame:
+    """How many customers went from one segment to another between snapshots.
+
+    `segments` comes from `monthly_segments`, where a customer has every month
+    after its first.  previous_segment is 0 for customers that are new.
+    """
+    before = F.lag("customer_segment", 1, 0).over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    return (
+        segments.select("snapshot_date", before.alias("previous_segment"), F.col("customer_segment").alias("segment"))
+        .groupBy("snapshot_date", "previous_segment", "segment").agg(F.count(F.lit(1)).alias("customers"))
     )

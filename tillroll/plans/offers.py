@@ -346,3 +346,58 @@ def offer_campaign_summary(campaign: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("offers"),
         F.count_distinct("customer_id").alias("customers"),
     )
+
+
+def campaign_results(campaign: DataFrame, lines: DataFrame, sku: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """What each customer with an offer bought in [first, last], and whether the
+    offer reached its target.
+
+    An average-check offer is reached by the customer's mean check, a visit offer
+    by the number of receipts, a cross-selling offer by buying the SKU.  Repeated
+    offers count once; customers who stayed away keep their rows.
+    """
+    offers = campaign.groupBy(
+        "offer_type", "customer_id", F.coalesce("sku_name", "group_name").alias("offered"), "offer_discount_depth"
+    ).agg(
+        F.max("required_check_measure").alias("_check"), F.max("required_transactions_count").alias("_visits")
+    )
+    period = lines.where(
+        F.col(TS).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    )
+    # Receipts first, so that distinct ones are counted after a partial sum.
+    visits = (
+        period.groupBy("customer_id", "transaction_id")
+        .agg(F.sum("transaction_summ").alias("_summ"), F.count(F.lit(1)).alias("_lines"))
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("receipts"),
+            (F.sum("_summ").cast("double") / F.sum("_lines")).alias("average_check"),
+        )
+    )
+    # Each line counts for its group and for its SKU.
+    names = F.explode(F.array(
+        F.struct(F.lit(False).alias("_is_sku"), F.col("group_name").alias("offered")),
+        F.struct(F.lit(True).alias("_is_sku"), F.col("sku_name").alias("offered")),
+    ))
+    bought = (
+        period.join(sku.select("sku_id", "sku_name"), "sku_id")
+        .select("customer_id", "sku_summ_paid", names.alias("_name"))
+        .groupBy("customer_id", "_name._is_sku", "_name.offered")
+        .agg(F.sum("sku_summ_paid").cast("decimal(38,10)").alias("_paid"), F.count(F.lit(1)).alias("_bought"))
+    )
+    reached = (
+        F.when(F.col("offer_type") == "average_check", F.col("average_check") >= F.col("_check"))
+        .when(F.col("offer_type") == "visit_frequency", F.col("receipts") >= F.col("_visits"))
+        .otherwise(F.col("_bought") > 0)
+    )
+    return (
+        offers.withColumn("_is_sku", F.col("offer_type") == "cross_sell")
+        .join(visits, "customer_id", "left")
+        .withColumn("receipts", F.coalesce("receipts", F.lit(0)))
+        .join(bought, ["customer_id", "_is_sku", "offered"], "left")
+        .select(
+            "offer_type", "customer_id", "offered", "offer_discount_depth", "receipts", "average_check",
+            F.coalesce("_paid", F.lit(0).cast("decimal(38,10)")).alias("offered_paid"),
+            F.coalesce(reached, F.lit(False)).alias("reached"),
+        )
+    )

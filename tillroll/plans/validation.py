@@ -202,3 +202,21 @@ def check_unmatched_lines(receipts: DataFrame, checks: DataFrame) -> DataFrame:
         .alias("side"),
         F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
+
+
+def check_receipt_totals(receipts: DataFrame, checks: DataFrame) -> DataFrame:
+    """Receipts whose total differs from the sum of their lines before discount.
+
+    repeated_lines counts lines that repeat another one exactly, a frequent cause.
+    Copies of a receipt count once; receipts without lines are left out.
+    """
+    distinct = checks.groupBy(*checks.columns).agg(F.sum("sku_summ").alias("_summ"), F.count(F.lit(1)).alias("_lines"))
+    lines = distinct.groupBy("transaction_id").agg(
+        F.sum("_summ").cast("decimal(38,10)").alias("lines_summ"),
+        (F.sum("_lines") - F.count(F.lit(1))).alias("repeated_lines"),
+    )
+    totals = receipts.groupBy("transaction_id").agg(F.max("transaction_summ").alias("transaction_summ"))
+    return (
+        totals.join(lines, "transaction_id").where(F.col("transaction_summ") != F.col("lines_summ"))
+        .select("transaction_id", "transaction_summ", "lines_summ", "repeated_lines")
+    )

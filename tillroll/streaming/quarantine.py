@@ -1,11 +1,15 @@
-"""Check receipt lines as they arrive; set aside incomplete or orphan lines."""
+"""Check receipt lines as they arrive; hold back incomplete or orphan lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import REQUIRED, SCHEMAS
+from tillroll.session import run_token
+from tillroll.sources.tables import committed_versions, read_table, write_version
 
 LINE_COLUMNS = SCHEMAS["checks"].fieldNames()
 
@@ -13,8 +17,7 @@ LINE_COLUMNS = SCHEMAS["checks"].fieldNames()
 def classify_lines(lines: DataFrame, receipts: DataFrame, sku: DataFrame) -> DataFrame:
     """Add `reason`: 'required' (a NULL field), 'unknown_sku' (SKU not in
     the catalogue) or 'no_receipt' (no receipt with its id), the first that
-    applies; NULL for an accepted line.  `lines` may be a stream; the
-    catalogue and receipt ids are static and joined to it per micro-batch.
+    applies; NULL for an accepted line.  Other columns stay.
     """
     known_sku = sku.select("sku_id").distinct().withColumn("_known_sku", F.lit(True))
     receipt_ids = receipts.select("transaction_id").distinct().withColumn("_has_receipt", F.lit(True))
@@ -27,27 +30,92 @@ def classify_lines(lines: DataFrame, receipts: DataFrame, sku: DataFrame) -> Dat
         .when(F.col("_known_sku").isNull(), "unknown_sku")
         .when(F.col("_has_receipt").isNull(), "no_receipt")
     )
-    return joined.select(*LINE_COLUMNS, reason.alias("reason"))
+    return joined.select(*lines.columns, reason.alias("reason"))
+
+
+class LineStore:
+    """Accepted and quarantined receipt lines under one root folder.
+
+    Every run writes its lines once, to lines/run=<token>, split into accepted
+    and held ones.  A small state table then names the runs whose accepted lines
+    count and those whose held lines do.  Writing its next version is the last
+    step of a run and takes effect at once: a line is never in both tables or in
+    neither, and a run that was stopped has no effect.  One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _state(self) -> dict:
+        if not committed_versions(self.spark, self.root, "state"):
+            return {"batches": [], "accepted": [], "held": []}
+        return json.loads(read_table(self.spark, self.root, "state").first()["state"])
+
+    def _read(self, runs: list[str], accepted: bool) -> DataFrame:
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["checks"]) + ", reason string, held_for string"
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema + ", run string, accepted boolean").parquet(f"{self.root}/lines")
+        return rows.where(F.col("run").isin(runs) & (F.col("accepted") == accepted)).drop("run", "accepted")
+
+    def accepted(self) -> DataFrame:
+        return self._read(self._state()["accepted"], True).select(LINE_COLUMNS)
+
+    def quarantined(self) -> DataFrame:
+        """Lines held back, with the reason."""
+        return self._read(self._state()["held"], False).select(*LINE_COLUMNS, "reason")
+
+    def _write(self, classified: DataFrame) -> str:
+        run = run_token()
+        rows = classified.withColumn("accepted", F.col("reason").isNull())
+        rows.write.partitionBy("accepted").parquet(f"{self.root}/lines/run={run}")
+        return run
+
+    def _commit(self, state: dict) -> None:
+        row = self.spark.createDataFrame([(json.dumps(state),)], "state string")
+        write_version(row.coalesce(1), self.root, "state")
+
+    def add(self, batch: str, lines: DataFrame, receipts: DataFrame, sku: DataFrame) -> bool:
+        """Check and store a batch of new lines; False if it was stored before."""
+        state = self._state()
+        if batch in state["batches"]:
+            return False
+        found = classify_lines(lines.select(LINE_COLUMNS), receipts, sku)
+        run = self._write(found.withColumn("held_for", F.col("reason")))
+        self._commit({"batches": [*state["batches"], batch], "accepted": [*state["accepted"], run], "held": [*state["held"], run]})
+        return True
+
+    def release(self, receipts: DataFrame, sku: DataFrame) -> DataFrame:
+        """Check the held lines again and accept those that pass now.
+
+        Returns, per reason for which lines were first held: held before,
+        released and remaining.
+        """
+        state = self._state()
+        held = self._read(state["held"], False).drop("reason")
+        run = self._write(classify_lines(held, receipts, sku))
+        self._commit({**state, "accepted": [*state["accepted"], run], "held": [run]})
+        rows = self._read([run], True).unionByName(self._read([run], False))
+        return rows.groupBy(F.col("held_for").alias("reason")).agg(
+            F.count(F.lit(1)).alias("held"),
+            F.count_if(F.col("reason").isNull()).alias("released"),
+            F.count_if(F.col("reason").isNotNull()).alias("remaining"),
+        )
 
 
 def start_line_quarantine(
-    lines_stream: DataFrame, receipts: DataFrame, sku: DataFrame,
-    accepted_path: str, quarantine_path: str, checkpoint_root: str, trigger: dict | None = None,
+    lines_stream: DataFrame, receipts: DataFrame, sku: DataFrame, root: str, trigger: dict | None = None
 ):
-    """Start two file-sink queries: accepted lines and quarantined lines
-    (with reason).  Returns the two StreamingQuery handles."""
-    trigger = trigger or {"availableNow": True}
-    classified = classify_lines(lines_stream, receipts, sku)
-    accepted = (
-        classified.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
-        .writeStream.format("parquet").option("path", accepted_path)
-        .option("checkpointLocation", f"{checkpoint_root}/accepted")
-        .trigger(**trigger).start()
-    )
-    quarantined = (
-        classified.where(F.col("reason").isNotNull())
-        .writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .trigger(**trigger).start()
+    """Start the query that checks arriving lines into the LineStore at `root`.
+
+    Each micro-batch is checked and written once; the store ignores one that is
+    repeated after a stop.  Returns the StreamingQuery handle.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        LineStore(batch.sparkSession, root).add(str(number), batch, receipts, sku)
+
+    return (
+        lines_stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(**(trigger or {"availableNow": True})).start()
     )
-    return accepted, quarantined

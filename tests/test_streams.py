@@ -8,7 +8,7 @@ from tests.example_data import AS_OF, example_dataset
 from tillroll.plans.customers import customers
 from tillroll.plans.facts import purchase_history
 from tillroll.schemas import SCHEMAS
-from tillroll.streaming.customers import customers_from_matched, start_customer_stream
+from tillroll.streaming.customers import arrived_customers, start_customer_streams
 from tillroll.streaming.history import history_from_contributions, start_history_stream
 from tillroll.streaming.quarantine import LineStore, start_line_quarantine
 
@@ -39,20 +39,35 @@ def test_history_stream_equals_batch(spark):
     assert history_from_contributions(spark.read.parquet(f"{d}/contrib")).count() == expected.count()
 
 
-def test_customer_stream_any_order(spark):
+def test_customer_streams_any_order(spark):
     ds = example_dataset(spark)
     d = tempfile.mkdtemp(prefix="tillroll-stream-")
     receipts = [tuple(r) for r in ds.receipts.collect()]
-    # A repeated receipt arrives too, and lines arrive before their receipts.
-    _land_in_pieces(spark, receipts + receipts[:2], "receipts", f"{d}/receipts", 3)
-    _land_in_pieces(spark, [tuple(r) for r in ds.checks.collect()], "checks", f"{d}/checks", 2)
-    start_customer_stream(
-        ds, _stream_folder(spark, f"{d}/receipts", "receipts"), _stream_folder(spark, f"{d}/checks", "checks"),
-        f"{d}/matched", f"{d}/ck",
-    ).awaitTermination()
-    got = customers_from_matched(spark.read.parquet(f"{d}/matched"), AS_OF)
-    expected = customers(ds.lines, AS_OF)
-    assert_same_rows(got, expected.columns, [tuple(r) for r in expected.collect()])
+    lines = [tuple(r) for r in ds.checks.collect()]
+
+    def run():
+        for query in start_customer_streams(
+            _stream_folder(spark, f"{d}/receipts", "receipts"), _stream_folder(spark, f"{d}/checks", "checks"), f"{d}/out"
+        ):
+            query.awaitTermination()
+
+    def check(receipts, lines):
+        so_far = ds.with_tables(
+            receipts=spark.createDataFrame(receipts, SCHEMAS["receipts"]), checks=spark.createDataFrame(lines, SCHEMAS["checks"])
+        )
+        expected = customers(so_far.lines, AS_OF)
+        assert_same_rows(arrived_customers(ds, f"{d}/out"), expected.columns, [tuple(r) for r in expected.collect()])
+
+    # All lines arrive before most receipts; a repeated receipt arrives too.
+    _land_in_pieces(spark, receipts[:2] + receipts[:1], "receipts", f"{d}/receipts", 3)
+    _land_in_pieces(spark, lines, "checks", f"{d}/checks", 2)
+    run()
+    check(receipts[:2], lines)
+    # Restarted, the streams take only what arrived since.
+    spark.createDataFrame(receipts[2:], SCHEMAS["receipts"]).write.parquet(f"{d}/receipts/part99")
+    run()
+    run()
+    check(receipts, lines)
 
 
 def test_line_quarantine(spark):

@@ -372,19 +372,17 @@ def stream_purchase_history(spark, folder, target=None) -> DataFrame:
 
 
 def stream_customers(spark, folder, target=None) -> DataFrame:
-    """Stream receipts and lines, match them, store the matched lines and
-    write the customers table from them; returns that table."""
-    from tillroll.streaming.customers import customers_from_matched, start_customer_stream
+    """Stream receipts and lines into stored tables and write the customers
+    table from what has arrived; returns that table."""
+    from tillroll.streaming.customers import arrived_customers, start_customer_streams
     from tillroll.streaming.sources import table_stream
 
-    ds = _ds(spark, folder)
     root = target or new_run_dir(spark, "stream_customers")
-    start_customer_stream(
-        ds,
+    for query in start_customer_streams(
         table_stream(spark, folder, "receipts", file_glob="receipts.parquet"),
         table_stream(spark, folder, "checks", file_glob="checks.parquet"),
-        f"{root}/matched", f"{root}/_checkpoints/matched",
-    ).awaitTermination()
-    matched = spark.read.parquet(f"{root}/matched")
-    write_version(customers_from_matched(matched, ds.as_of), root, "customers")
+        root,
+    ):
+        query.awaitTermination()
+    write_version(arrived_customers(_ds(spark, folder), root), root, "customers")
     return read_table(spark, root, "customers")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import depth_from_rate, depth_from_rounded_rate
 from tillroll.operators import preceding_weight
 from tillroll.plans.catalogue import sku_price_summary
+from tillroll.sources.staging import stored
 
 TS = "transaction_datetime"
 
@@ -44,11 +45,13 @@ def _scaled_rate(max_rate: str, min_rate: str, share, largest: bool):
 
     rate * share is monotone in rate: increasing for share >= 0 and
     decreasing otherwise, so the extreme comes from one of the two carried
-    extreme rates.
+    extreme rates.  Rates are cut to +-10^9, far beyond any depth, so that the
+    product keeps all their decimals.
     """
     share = _dec(share)
     use_max = (share >= 0) == largest
-    return F.col(max_rate if use_max else min_rate) * F.lit(share)
+    rate = F.col(max_rate if use_max else min_rate)
+    return F.greatest(F.lit(-(10**9)), F.least(F.lit(10**9), rate)).cast("decimal(25,15)") * F.lit(share)
 
 
 def offer_reward(
@@ -253,11 +256,23 @@ def offers_cross_sell(
 ) -> DataFrame:
     """At most one SKU per customer from its lowest-numbered groups.
 
-    Groups rank by group_id per customer before filtering.  The SKU choice
-    depends on the customer only through (group, depth), so the best SKU is
-    found once per distinct (group, depth) and joined back, instead of
-    expanding every customer over every SKU and price row.
+    Groups rank by group_id per customer before filtering.  The catalogue gives
+    each group one list of its SKUs, best first, with the depth from which each
+    may be offered; a customer takes the first that its depth allows.  The lists
+    are stored, so Spark knows their size when it chooses the join.
     """
+    share = _dec(margin_share) / 100
+    least_depth = _scaled_rate("_max_margin_rate", "_min_margin_rate", share, largest=False)
+    ranked = stored(
+        sku_price_summary(sku, stores)
+        .where(F.col("sku_group_share") * 100 <= float(max_sku_share))
+        .where(F.col("_min_margin_rate").isNotNull())
+        .groupBy("group_id")
+        .agg(F.array_sort(F.collect_list(F.struct(
+            (-F.col("sku_max_margin")).alias("loss"), "sku_id", "sku_name", least_depth.alias("least_depth")
+        ))).alias("_skus")),
+        "group-skus",
+    )
     rank = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("group_id"))
     pairs = (
         groups.withColumn("_rank", rank)
@@ -267,37 +282,14 @@ def offers_cross_sell(
         .withColumn("offer_discount_depth", depth_from_rate(F.col("_min_discount_exact")))
         .select("customer_id", "group_id", "_rank", "offer_discount_depth")
     )
-    skus = sku_price_summary(sku, stores).where(
-        F.col("sku_group_share") * 100 <= float(max_sku_share)
-    )
-    share = _dec(margin_share) / 100
-    candidates = pairs.select("group_id", "offer_discount_depth").distinct().join(skus, "group_id")
-    candidates = candidates.where(
-        _scaled_rate("_max_margin_rate", "_min_margin_rate", share, largest=False)
-        <= F.col("offer_discount_depth")
-    )
-    best_sku = candidates.groupBy("group_id", "offer_discount_depth").agg(
-        F.max(
-            F.struct(
-                F.col("sku_max_margin").alias("m"),
-                (-F.col("sku_id")).alias("neg_sku"),
-                F.col("sku_name").alias("name"),
-            )
-        ).alias("_best")
-    )
-    chosen = pairs.join(best_sku, ["group_id", "offer_discount_depth"]).groupBy("customer_id").agg(
-        F.min(
-            F.struct(
-                F.col("_rank").alias("r"),
-                F.col("_best").alias("b"),
-                F.col("offer_discount_depth").alias("d"),
-            )
-        ).alias("_pick")
-    )
-    return chosen.select(
-        "customer_id",
-        F.col("_pick.b.name").alias("sku_name"),
-        F.col("_pick.d").alias("offer_discount_depth"),
+    allowed = F.filter("_skus", lambda x: x.least_depth <= F.col("offer_discount_depth"))
+    return (
+        pairs.join(ranked, "group_id")
+        .withColumn("_sku", F.get(allowed, F.lit(0)))
+        .where(F.col("_sku").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("_rank", F.col("_sku.sku_name").alias("name"), F.col("offer_discount_depth").alias("depth"))).alias("_pick"))
+        .select("customer_id", F.col("_pick.name").alias("sku_name"), F.col("_pick.depth").alias("offer_discount_depth"))
     )
 
 

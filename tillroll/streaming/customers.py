@@ -1,55 +1,41 @@
 """Customer segments kept current while receipts and lines both arrive.
 
-Receipts (deduplicated on their id) and lines are joined stream to stream on
-transaction_id, so a line counts once both it and its receipt have arrived,
-in either order and however late.  Without a watermark the join keeps both
-sides in its state store; for long-running use configure the RocksDB state
-store provider.  The matched lines, joined to the static cards, customers,
-catalogue and prices, are stored by a file sink; the customers table is
-recomputed from them (rankings need every customer) and written as a new
-version.
+Receipts and lines are stored as they arrive, each by its own append-only file
+sink, which commits every batch once.  Neither stream keeps state, so a line can
+wait for its receipt, or a receipt for its lines, however long.  The customers
+table is computed from all that has arrived (its rankings need every customer)
+and written as a new version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.dataset import Dataset
 from tillroll.plans.customers import customers
-from tillroll.plans.facts import LINE_COLUMNS
-
-MATCHED_COLUMNS = ["customer_id", "transaction_id", "transaction_datetime", "transaction_store_id", "transaction_summ"]
-
-
-def matched_lines(ds, receipts_stream: DataFrame, lines_stream: DataFrame) -> DataFrame:
-    """Common-data rows for lines whose receipt has arrived (a stream)."""
-    customers_known = ds.personal_data.select("customer_id").distinct()
-    card_owner = ds.cards.select("customer_card_id", "customer_id").join(customers_known, "customer_id")
-    receipts = receipts_stream.dropDuplicates(["transaction_id"])
-    sku = ds.sku.select("sku_id", "group_id")
-    groups = ds.groups_sku.select("group_id", "group_name")
-    prices = ds.stores.select("transaction_store_id", "sku_id", "sku_purchase_price", "sku_retail_price")
-    joined = (
-        receipts.join(lines_stream, "transaction_id")
-        .join(card_owner, "customer_card_id")
-        .join(sku, "sku_id")
-        .join(groups, "group_id")
-        .join(prices, ["sku_id", "transaction_store_id"])
-        .withColumn("analysis_formation", F.lit(ds.as_of).cast("timestamp_ntz"))
-    )
-    return joined.select(LINE_COLUMNS)
-
-
-def start_customer_stream(ds, receipts_stream, lines_stream, matched_path, checkpoint, trigger=None):
-    """Start the query storing matched lines; returns its handle."""
-    trigger = trigger or {"availableNow": True}
-    rows = matched_lines(ds, receipts_stream, lines_stream).select(MATCHED_COLUMNS)
-    return (
-        rows.writeStream.format("parquet").option("path", matched_path)
-        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
-
-
-def customers_from_matched(matched: DataFrame, as_of) -> DataFrame:
-    """The customer view over the stored matched lines."""
-    return customers(matched, as_of)
+from tillroll.schemas import SCHEMAS
+
+ARRIVING = ("receipts", "checks")
+
+
+def start_customer_streams(
+    receipts_stream: DataFrame, lines_stream: DataFrame, root: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Start the two queries that store receipts and lines under `root`; returns their handles."""
+    return [
+        stream.writeStream.format("parquet").option("path", f"{root}/{table}")
+        .option("checkpointLocation", f"{root}/_checkpoints/{table}")
+        .trigger(**(trigger or {"availableNow": True})).start()
+        for table, stream in zip(ARRIVING, (receipts_stream, lines_stream))
+    ]
+
+
+def arrived_customers(ds: Dataset, root: str) -> DataFrame:
+    """The customer view over the receipts and lines stored under `root`.
+
+    A line counts once both it and its receipt have arrived; copies of a receipt
+    count as one.  The other tables are those of `ds`.
+    """
+    stored = {t: ds.spark.read.schema(SCHEMAS[t]).parquet(f"{root}/{t}") for t in ARRIVING}
+    return customers(ds.with_tables(**stored).lines, ds.as_of)

@@ -32,47 +32,50 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     of its pair with the next one; the root names the pair to join.  A join
     changes three leaves, so a piece of n bytes takes O(n log n) steps.
     """
-    whole = ranks.get(piece)
+    get = ranks.get
+    whole = get(piece)
     if whole is not None:
         return [whole]
     n = len(piece)
-    size = 1 << (n - 1).bit_length()
+    size = n - 1  # the last byte starts no pair
     none = 1 << 62
     ends = list(range(1, n + 1))  # end of the live token that starts here
     before = list(range(-1, n - 1))  # start of the live token to the left
 
-    def key(start: int) -> int:
-        middle = ends[start]
-        if middle == n:
-            return none
-        rank = ranks.get(piece[start : ends[middle]])
-        return none if rank is None else rank * size + start
-
-    tree = [none] * (2 * size)
-    for i in range(n):
-        tree[size + i] = key(i)
+    # Leaves hold rank * size + start, so that the leftmost of equal ranks is least.
+    tree = [none] * size
+    tree += [none if (rank := get(piece[i : i + 2])) is None else rank * size + i for i in range(size)]
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
+        a, b = tree[2 * i], tree[2 * i + 1]
+        tree[i] = a if a < b else b
 
-    def put(start: int, value: int) -> None:
+    def put(start: int, end: int) -> None:
+        """Set the leaf at `start` for a pair that ends at `end`; 0 if there is none."""
+        rank = get(piece[start:end]) if end else None
+        value = none if rank is None else rank * size + start
         i = size + start
         while tree[i] != value:
             tree[i] = value
             if i == 1:
                 return
-            value = min(value, tree[i ^ 1])
+            other = tree[i ^ 1]
+            if other < value:
+                value = other
             i >>= 1
 
     while tree[1] != none:
-        start = tree[1] & (size - 1)
+        start = tree[1] % size
         gone = ends[start]
         ends[start] = end = ends[gone]
+        if gone < size:
+            put(gone, 0)
         if end < n:
             before[end] = start
-        put(gone, none)
-        put(start, key(start))
+            put(start, ends[end])
+        else:
+            put(start, 0)
         if start:
-            put(before[start], key(before[start]))
+            put(before[start], end)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : ends[at]]])

@@ -126,6 +126,38 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+SPLITS = "spark.sql.files.minPartitionNum"
+
+
+@pytest.fixture
+def split_anew(spark):
+    """A function after which scans are split differently, as when executors join or are lost."""
+    spark.conf.set(SPLITS, "64")
+    yield lambda: spark.conf.set(SPLITS, "1")
+    spark.conf.unset(SPLITS)
+
+
+@pytest.mark.parametrize("job", [
+    exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates, mixing.mixed, lambda docs: repeats.without_repeats(docs, keep=["doc_id"])])
+def test_results_hold_when_scans_are_split_anew(spark, docs, tmp_path, split_anew, job):
+    docs.repartition(8, "text").write.parquet(f"{tmp_path}/docs")
+    found = job(spark.read.parquet(f"{tmp_path}/docs"))
+    rows = lambda: Counter(map(str, found.select("*").collect()))
+    before = rows()
+    split_anew()
+    assert rows() == before
+
+
+def test_archives_hold_when_scans_are_split_anew(spark, tmp_path, split_anew, monkeypatch):
+    # Made-up pages: every third has the same payload.
+    rows = [(i, f"http://a.org/{i}", "<p>same</p>" * 200 if i % 3 == 0 else f"<p>{i}</p>" * 200) for i in range(60)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8, "page_id").write.parquet(f"{tmp_path}/pages")
+    keep = warc.stored
+    monkeypatch.setattr(warc, "stored", lambda df, job: (keep(df, job), split_anew())[0])
+    found = warc.archive_pages(spark.read.parquet(f"{tmp_path}/pages"), f"{tmp_path}/w").collect()
+    assert {r.page_id: r.refers_to for r in found if r.record_type == "revisit"} == {i: 57 for i in range(0, 57, 3)}
+
+
 def test_repeated_passages(spark, docs):
     words = [(t or "").encode().split() for _, t, _ in ROWS]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))

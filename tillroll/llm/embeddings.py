@@ -182,9 +182,9 @@ def near_duplicates(
     Returns vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable) and kept (whether that is the row itself).
     """
-    rows = stored(
-        numbered(vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{embedding}`").cast("array<double>").alias("embedding")), "row"),
-        "embeddings",
+    rows = numbered(
+        vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{embedding}`").cast("array<double>").alias("embedding")),
+        "row", "embeddings",
     )
     lengths = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import numbered, run_dir, stored, without_rows
+from tillroll.llm.storage import fresh_name, numbered, row_numbers, run_dir, stored, without_rows
 from tillroll.session import default_partitions
 
 
@@ -55,7 +55,9 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
 
 
-def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, index: DigestIndex | None = None, text: str = "text", doc_id: str = "doc_id", row: str | None = None
+) -> DataFrame:
     """For every row of `docs`, which equal text stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
@@ -64,15 +66,17 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None, text: st
     repeat a doc_id.  To that end the upper half of the ids is loaded first and
     the rest is deduplicated against it.
 
-    Returns row (its number), doc_id, keep_id, group_size (equal texts in
+    Returns row (its number, that in the column `row` if given), doc_id, keep_id, group_size (equal texts in
     `docs`), kept and digest.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     index = index or DigestIndex(spark, run_dir(spark, "digest-index"), default_partitions(spark))
     load = uuid.uuid4().hex
     rows = stored(
-        numbered(docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")), "row")
-        .select("row", "doc_id", F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")),
+        docs.select(
+            row_numbers(row).alias("row"), F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
+            F.unhex(F.sha2(lower_ascii(F.col(f"`{text}`")), 256)).alias("digest"),
+        ),
         "digests",
     )
     low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -96,4 +100,6 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None, text: st
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """`docs` with one row of each group of equal texts, columns unchanged."""
-    return without_rows(docs, exact_duplicates(docs, text=text, doc_id=doc_id).where("NOT kept"))
+    row = fresh_name(docs, "_row")
+    rows = numbered(docs, row, "digests")
+    return without_rows(rows, row, exact_duplicates(rows, text=text, doc_id=doc_id, row=row).where("NOT kept"))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import fresh_name, numbered, stored
+from tillroll.llm.storage import fresh_name, numbered, row_numbers, stored
 from tillroll.operators import global_row_number
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,7 +103,7 @@ def _round_block(units: Column, last: bool) -> Column:
 
 def mix(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
-    weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 42,
+    weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 42, row: str | None = None,
 ) -> DataFrame:
     """How many copies of each document a mix of the sources takes.
 
@@ -114,13 +114,13 @@ def mix(
     left.  So the words taken miss a source's target by less than the size of
     one document, as a rule a small one.  Equal inputs and seeds give equal mixes.
 
-    Returns row, doc_id, size, source_size, target, copies and taken
-    (copies x size).  Documents without words, null texts included, are taken 0
-    times.  A null source is a source; an empty table gives no rows.
+    Returns row (its number, that in the column `row` if given), doc_id, size,
+    source_size, target, copies and taken (copies x size).  Documents without
+    words, null texts included, are taken 0 times.  A null source is a source; an empty table gives no rows.
     """
     rows = stored(
-        numbered(docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{source}`").cast("string").alias("source"),
-                             F.col(f"`{text}`").alias("text")), "row")
+        docs.select(row_numbers(row).alias("row"), F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
+                    F.col(f"`{source}`").cast("string").alias("source"), F.col(f"`{text}`").alias("text"))
         .select("row", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "mix",
     )
@@ -169,6 +169,7 @@ def mix(
 def mixed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source", **how) -> DataFrame:
     """The mix itself: each row of `docs` as often as it is taken, columns unchanged."""
     row, times = fresh_name(docs, "_row"), fresh_name(docs, "_copies")
-    copies = mix(docs, text, doc_id, source, **how).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(times))
-    out = numbered(docs, row).join(copies, row)
+    rows = numbered(docs, row, "mix")
+    copies = mix(rows, text, doc_id, source, row=row, **how).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(times))
+    out = rows.join(copies, row)
     return out.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -204,7 +204,7 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
     have no words.
     """
     keep = keep or []
-    rows = numbered(docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)], F.col(f"`{text}`").alias("text")), "row")
+    rows = numbered(docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)], F.col(f"`{text}`").alias("text")), "row", "repeats")
     windows = repeated_windows(rows.select("row", "text"), window)
     fields = [f"k{i}" for i in range(len(keep))]
     source = rows.join(windows, "row", "left").select(*fields, F.coalesce("text", F.lit("")).alias("text"), "places")

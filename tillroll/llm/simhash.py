@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.storage import numbered, stored, without_rows
+from tillroll.llm.storage import fresh_name, numbered, row_numbers, stored, without_rows
 from tillroll.llm.texts import map_texts
 
 SHINGLE_WORDS = 3
@@ -113,7 +113,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, row: str | None = None
 ) -> DataFrame:
     """For every row of `docs`, the group of near-duplicates it belongs to.
 
@@ -122,11 +122,12 @@ def near_duplicates(
     copies cost nothing.  Null, empty and blank texts share fingerprint 0 and
     link like any others.
 
-    Returns row, doc_id, fingerprint (signed), component_id (smallest doc_id of
-    the group; null if all are null) and component_row (the row that carries it,
-    one of them where rows repeat a doc_id).
+    Returns row (its number, that in the column `row` if given), doc_id,
+    fingerprint (signed), component_id (smallest doc_id of the group; null if all
+    are null) and component_row (the row that carries it, one of them where rows
+    repeat a doc_id).
     """
-    source = numbered(docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")), "row")
+    source = docs.select(row_numbers(row).alias("row"), F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     rows = stored(fingerprints(source, "text", ["row", "doc_id"], words), "fingerprints")
     prints = stored(
         rows.groupBy("fingerprint").agg(
@@ -145,4 +146,6 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """`docs` with one row of each group of near-duplicates, columns unchanged."""
-    return without_rows(docs, near_duplicates(docs, text, doc_id).where("row <> component_row"))
+    row = fresh_name(docs, "_row")
+    rows = numbered(docs, row, "fingerprints")
+    return without_rows(rows, row, near_duplicates(rows, text, doc_id, row=row).where("row <> component_row"))

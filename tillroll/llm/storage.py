@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.staging import run_dir, stored
 
-__all__ = ["fresh_name", "numbered", "run_dir", "stored", "without_rows"]
+__all__ = ["fresh_name", "numbered", "row_numbers", "run_dir", "stored", "without_rows"]
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
@@ -18,18 +18,24 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """`df` with a number for each row, so that repeated rows can be told apart.
+def row_numbers(column: str | None = None) -> Column:
+    """The numbers in `column`, or without one new numbers for rows about to be stored.
 
-    The number comes from the row's place in its scan partition.  Two reads of
-    the same files give the same numbers, so `df` must come from stored files
-    or a local relation, not from a shuffle.
+    A new number comes from the row's place in its scan partition.  Another scan
+    of the same files may be split differently, as when an executor joins or is
+    lost, so new numbers mean nothing outside the table they are stored in.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    return F.monotonically_increasing_id() if column is None else F.col(f"`{column}`")
 
 
-def without_rows(df: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `df` whose number is not in the column `row` of `dropped`."""
-    name = fresh_name(df, "_row")
-    gone = dropped.select(F.col("row").alias(name))
-    return numbered(df, name).join(gone, name, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
+def numbered(df: DataFrame, name: str, job: str) -> DataFrame:
+    """`df`, stored with a number for each row, so that repeated rows can be told apart.
+
+    All reads of the result agree on the numbers, so it can be joined by them.
+    """
+    return stored(df.withColumn(name, row_numbers()), job)
+
+
+def without_rows(df: DataFrame, name: str, dropped: DataFrame) -> DataFrame:
+    """The rows of `df` whose number in column `name` is not in the column `row` of `dropped`, without the numbers."""
+    return df.join(dropped.select(F.col("row").alias(name)), name, "left_anti").drop(name)

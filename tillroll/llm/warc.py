@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import numbered, stored
+from tillroll.llm.storage import stored
 from tillroll.session import default_partitions
 
 # Payloads at least this long are stored once; equal ones refer to it.
@@ -30,14 +30,15 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     page_id is a response; the others are revisits that refer to it and hold no
     payload.  A null payload is empty.  All records carry the time of the call.
     """
-    rows = numbered(
-        pages.select(F.col(f"`{page_id}`").cast("long").alias("page_id"), F.coalesce(F.col(f"`{url}`"), F.lit("")).alias("url"),
-                     F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html")), "row")
-    heads = stored(rows.select("row", "page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes")), "warc")
+    rows = pages.select(
+        F.col(f"`{page_id}`").cast("long").alias("page_id"), F.coalesce(F.col(f"`{url}`"), F.lit("")).alias("url"),
+        F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
+    heads = stored(rows.select("page_id", "digest", F.octet_length("html").alias("bytes")), "warc")
     same = stored(
         heads.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest", "bytes")
         .agg(F.count(F.lit(1)).alias("copies"), F.max("page_id").alias("first")).where("copies > 1").drop("copies"), "warc")
-    revisits = stored(heads.join(same, ["digest", "bytes"]).where("page_id < first").select("row", "first"), "warc")
+    # Page and digest settle what a record is, so rows that repeat both need only one entry.
+    revisits = stored(heads.join(same, ["digest", "bytes"]).where("page_id < first").select("page_id", "digest", "first").distinct(), "warc")
     total = heads.agg(F.sum("bytes")).first()[0] or 0
 
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _END
@@ -48,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), urn(F.col("page_id")),
         F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.sha1("html"),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "), urn(F.col("first"))
         )).otherwise(""),
@@ -58,7 +59,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     )
     files = max(1, total // ARCHIVE_BYTES + 1)
     # The line separator of the text writer is the end mark of a record.
-    (rows.join(revisits, "row", "left").repartition(files, "row").select(record.alias("value"))
+    (rows.join(revisits, ["page_id", "digest"], "left").repartition(files, "page_id", "url", "digest").select(record.alias("value"))
      .write.option("lineSep", _END).option("compression", "gzip").text(path))
 
 

@@ -238,6 +238,19 @@ def test_personal_data(spark):
     assert pii.find(docs.limit(0), pii.fit(docs.limit(0)), keep=["doc_id"]).count() == 0
 
 
+def test_international_numbers_are_offered_as_phones(spark):
+    # Made-up phone numbers, the last with 15 digits after the prefix.
+    numbers = ["0033 6 12 34 56 78", "0044 20 7946 0958", "001 212 555 0100", "+(49) 1512 3456 789", "00 49 15123 45678 901"]
+    docs = documents(spark, [(i, f"please call {n} today", "a") for i, n in enumerate(numbers)])
+    for n in numbers:
+        text = f"please call {n} today"
+        assert [(text[a:b], kind) for a, b, kind, _ in pii.candidates(text, pii.fixed_spans(text))] == [(n, "phone")]
+    found = pii.find(docs, pii.fit(docs), keep=["doc_id"]).collect()
+    assert all([s.kind for s in r.spans] == ["phone"] for r in found) and len(found) == len(numbers)
+    # Without a prefix a long number is a card or nothing.
+    assert [k for *_, k, _ in pii.candidates("4222222222222 4222222222223", [])] == ["card"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(2)
     # Made-up words; a toxic text holds forms of one made-up insult.

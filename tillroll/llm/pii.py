@@ -45,6 +45,14 @@ ISSUERS = ("4", "34", "37", "51", "52", "53", "54", "55", "6011", "65")
 COUNTRIES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "39", "41", "43", "44", "45", "46", "47", "48", "49", "52", "55", "61", "81", "86", "91")
 
 
+def subscriber_digits(span: str) -> tuple[str, bool]:
+    """The digits of a number without the international prefix + or 00, and whether it had one."""
+    digits = _NOT_DIGITS.sub("", span)
+    if span.startswith("+"):
+        return digits, True
+    return digits.removeprefix("00"), digits.startswith("00")
+
+
 def luhn(digits: str) -> bool:
     """Whether the check digit at the end is right."""
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -88,10 +96,11 @@ def candidates(text: str, fixed: list[tuple[int, int, str]]) -> Iterator[tuple[i
             if free(m):
                 yield m.start(), m.end(), "email", False
     for m in _LOOSE_NUMBER.finditer(text):
-        digits = _NOT_DIGITS.sub("", m[0])
+        digits, international = subscriber_digits(m[0])
+        phone = len(digits) <= (15 if international else 12)
         # A long number with a wrong check digit is no card.
-        if free(m) and (len(digits) <= 12 or luhn(digits)):
-            yield m.start(), m.end(), "card" if len(digits) > 12 else "phone", False
+        if free(m) and (phone or luhn(_NOT_DIGITS.sub("", m[0]))):
+            yield m.start(), m.end(), "phone" if phone else "card", False
 
 
 def votes(text: str, start: int, end: int, kind: str) -> tuple[int, ...]:
@@ -115,7 +124,7 @@ def votes(text: str, start: int, end: int, kind: str) -> tuple[int, ...]:
         size, known = 1 if luhn(digits) else -1, 1 if digits.startswith(ISSUERS) else -1
     else:
         form = 1 if re.match(r"\+|00|\(", span) else 0 if re.search(r"[ .-]", span) else -1
-        size, known = 1 if 9 <= len(digits) <= 15 else -1, 1 if span[0] in "+0" and digits.lstrip("0").startswith(COUNTRIES) else 0
+        size, known = 1 if 9 <= len(subscriber_digits(span)[0]) <= 15 else -1, 1 if span[0] in "+0" and digits.lstrip("0").startswith(COUNTRIES) else 0
     return form, size, known, context
 
 

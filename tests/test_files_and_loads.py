@@ -112,6 +112,20 @@ def test_receipt_store_batches_rerun_and_resume(spark):
     assert store.lines().count() == 11
 
 
+def test_late_lines_of_a_resent_receipt_are_kept(spark):
+    ds = example_dataset(spark)
+    store = ReceiptStore(spark, fresh_dir())
+    rows = sorted(ds.checks.collect())
+    table = lambda xs: spark.createDataFrame(xs, SCHEMAS["checks"])
+    assert store.load_batch("first", ds.receipts, table(rows[1:]))
+    # All receipts again, with a line that was missing and a second copy of a stored one.
+    assert store.load_batch("again", ds.receipts, table([*rows, rows[-1]]))
+    assert sorted(store.lines().collect()) == sorted([*rows, rows[-1]])
+    assert store.receipts().count() == ds.receipts.count()
+    assert store.load_batch("once more", ds.receipts, table(rows))
+    assert store.lines().count() == len(rows) + 1
+
+
 def test_import_ignores_what_a_stopped_attempt_left(spark):
     ds, d = example_dataset(spark), fresh_dir()
     export_dataset(spark, ds.tables, f"{d}/out").collect()

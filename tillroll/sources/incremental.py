@@ -11,8 +11,9 @@ step of a load.  A load stopped half-way leaves an attempt folder that no
 ledger row names; readers ignore it and the batch is loaded again under a
 new attempt.  A batch already in the ledger is skipped, so reruns add
 nothing.  Receipt ids already stored, and repeats within a batch, are not
-appended.  Lines may arrive after their receipt; only a line whose stored
-receipt is sent again in the same batch counts as repeated and is left out.
+appended.  Lines may arrive after their receipt.  If a batch sends a stored
+receipt again, its lines count as repeated as often as they are stored already;
+only those beyond that are appended.
 """
 
 from __future__ import annotations
@@ -75,14 +76,18 @@ class ReceiptStore:
         if batch_id in entries:
             return False
         attempt = run_token()
-        stored_ids = self._committed("receipts", list(entries.values())).select("transaction_id")
+        attempts = list(entries.values())
+        stored_ids = self._committed("receipts", attempts).select("transaction_id")
         new_receipts = (
             receipts.select(SCHEMAS["receipts"].fieldNames())
             .dropDuplicates(["transaction_id"])
             .join(stored_ids, "transaction_id", "left_anti")
         )
         resent = receipts.select("transaction_id").join(stored_ids, "transaction_id", "left_semi").distinct()
-        new_lines = lines.select(SCHEMAS["checks"].fieldNames()).join(resent, "transaction_id", "left_anti")
+        sent = lines.select(SCHEMAS["checks"].fieldNames())
+        stored_lines = self._committed("checks", attempts).join(resent, "transaction_id", "left_semi")
+        late = sent.join(resent, "transaction_id", "left_semi").exceptAll(stored_lines)
+        new_lines = sent.join(resent, "transaction_id", "left_anti").unionByName(late)
         new_receipts.write.parquet(f"{self.root}/receipts/attempt={attempt}")
         new_lines.write.parquet(f"{self.root}/checks/attempt={attempt}")
         self.spark.createDataFrame([(batch_id, attempt)], LEDGER_SCHEMA).coalesce(1).write.mode(

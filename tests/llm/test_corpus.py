@@ -272,6 +272,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, table.limit(0)).count() == len(rows) + 2
 
 
+def test_toxicity_learns_from_all_windows(spark, monkeypatch):
+    # Made-up words and one made-up insult, 300 times in one long text.
+    rows = [(i, f"w{'abcdefghij'[i % 10] * 3} zorgul", "a") for i in range(3200)] + [(3200, "wa zorgul " * 300, "a")]
+    rows += [(i, "wa wb wc", "a") for i in range(3201, 3700)]
+    labels = spark.createDataFrame([(i, int(i <= 3200)) for i, *_ in rows], "doc_id long, toxic int")
+    seen, fit_chain = [], toxicity._fit_chain
+    monkeypatch.setattr(toxicity, "_fit_chain", lambda evidence, tags, weight: (seen.append((tags, weight)), fit_chain(evidence, tags, weight))[1])
+    toxicity.fit(documents(spark, rows), labels)
+    (tags, weight), = seen
+    zorgul = (tags > 0).sum()
+    assert zorgul >= 3200 + 300 and weight.sum() == 1 + 3699 + 600 // toxicity.WINDOW + 1
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     out = corpus_pipeline.run(spark, sf001)

@@ -28,11 +28,9 @@ MIN_CONTEXTS = 6
 MIN_LOG_ODDS = 3.0
 # Word beginnings that count as features, so that inflected forms are known too.
 PREFIXES = (4, 5, 6, 7)
-# Toxic words of one training document that are used, and tokens per window.
-EVIDENCE = 256
+# Tokens per window of the training documents, and windows handled at once.
 WINDOW = 64
-# Windows with evidence the chain is fitted on, at most.
-WINDOWS = 3000
+BLOCK = 2048
 CACHED_WORDS = 500_000
 
 _words = re.compile(r"[^\W\d_]+").findall
@@ -105,13 +103,35 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
+def _expected(theta: np.ndarray, evidence: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Expected counts of what each parameter of the chain multiplies."""
+    each, length = weight[:, None], evidence.shape[1]
+    moves = np.exp(np.array([[0.0, theta[2]], [theta[3], theta[4]]]))
+    own = np.stack([np.ones_like(evidence), np.exp(np.clip(theta[0] + theta[1] * evidence, -30, 30))], axis=2)
+    forward, backward = np.empty_like(own), np.empty_like(own)
+    forward[:, 0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
+    for t in range(1, length):
+        x = forward[:, t - 1] @ moves * own[:, t]
+        forward[:, t] = x / x.sum(1, keepdims=True)
+    backward[:, -1] = 1
+    for t in range(length - 2, -1, -1):
+        x = (own[:, t + 1] * backward[:, t + 1]) @ moves.T
+        backward[:, t] = x / x.sum(1, keepdims=True)
+    both = forward * backward
+    toxic = both[:, :, 1] / both.sum(2)
+    pairs = forward[:, :-1, :, None] * moves * (own * backward)[:, 1:, None, :]
+    pairs /= pairs.sum((2, 3), keepdims=True)
+    counts = (weight[:, None, None] * pairs.sum(1)).sum(0)
+    return np.array([(each * toxic).sum(), (each * toxic * evidence).sum(), counts[0, 1], counts[1, 0], counts[1, 1]])
+
+
 def _fit_chain(evidence: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps: int = 100) -> tuple[float, float, np.ndarray]:
     """Potentials that maximise the likelihood of the tags, with an L2 penalty.
 
     `evidence` and `tags` have a row per window, which counts `weight` times.  Gradients are observed less
-    expected counts, the latter from forward-backward over all windows at once.
+    expected counts, the latter from forward-backward over a block of windows at once.
     """
-    n, length = weight.sum(), evidence.shape[1]
+    n = weight.sum()
     each = weight[:, None]
     theta = np.array([-2.0, 0.5, 0.0, 0.0, 0.0])  # base, slope, moves 0-1, 1-0, 1-1
     seen = np.array([
@@ -120,23 +140,7 @@ def _fit_chain(evidence: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps
     ])
     mean, square = np.zeros(5), np.zeros(5)
     for turn in range(1, steps + 1):
-        moves = np.exp(np.array([[0.0, theta[2]], [theta[3], theta[4]]]))
-        own = np.stack([np.ones_like(evidence), np.exp(np.clip(theta[0] + theta[1] * evidence, -30, 30))], axis=2)
-        forward, backward = np.empty_like(own), np.empty_like(own)
-        forward[:, 0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
-        for t in range(1, length):
-            x = forward[:, t - 1] @ moves * own[:, t]
-            forward[:, t] = x / x.sum(1, keepdims=True)
-        backward[:, -1] = 1
-        for t in range(length - 2, -1, -1):
-            x = (own[:, t + 1] * backward[:, t + 1]) @ moves.T
-            backward[:, t] = x / x.sum(1, keepdims=True)
-        both = forward * backward
-        toxic = both[:, :, 1] / both.sum(2)
-        pairs = forward[:, :-1, :, None] * moves * (own * backward)[:, 1:, None, :]
-        pairs /= pairs.sum((2, 3), keepdims=True)
-        counts = (weight[:, None, None] * pairs.sum(1)).sum(0)
-        expected = np.array([(each * toxic).sum(), (each * toxic * evidence).sum(), counts[0, 1], counts[1, 0], counts[1, 1]])
+        expected = sum(_expected(theta, evidence[i : i + BLOCK], weight[i : i + BLOCK]) for i in range(0, len(weight), BLOCK))
         slope = (seen - expected) / n - 0.01 * theta
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta += 0.1 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
@@ -216,7 +220,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
 
     def build():
         find = _finder(model)
-        return lambda texts: [(n, at[:EVIDENCE], s[:EVIDENCE]) for n, at, s in map(find, texts)]
+        return lambda texts: list(map(find, texts))
 
     rows = map_texts(train, "text", ["toxic"], result, build).collect()
     # All windows without evidence are alike and count as one with their number.
@@ -227,12 +231,11 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
             by[t // WINDOW].append((t % WINDOW, s))
         plain += r.length // WINDOW + 1 - len(by)
         for found in by.values():
-            if len(windows) <= WINDOWS:
-                x = np.zeros(WINDOW)
-                for t, s in found:
-                    x[t] = s
-                windows.append(x)
-                tags.append((x > 0) * float(r.toxic))
+            x = np.zeros(WINDOW)
+            for t, s in found:
+                x[t] = s
+            windows.append(x)
+            tags.append((x > 0) * float(r.toxic))
     weight = np.ones(len(windows))
     weight[0] = plain
     model.base, model.slope, model.moves = _fit_chain(np.array(windows), np.array(tags), weight)

@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, embeddings, exact_dedup, mixing, pii, repeats, simhash, token_counts, toxicity, warc
+from tillroll.llm import (
+    alignment, bpe, byte_level, embeddings, exact_dedup, mixing, packing, pii, repeats, simhash, token_counts, toxicity, warc, whitening,
+)
 from tillroll.llm.storage import run_dir
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -100,3 +104,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(fixed, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    tokens = byte_level.byte_level_tokens(token_counts.read_tokenizer(spark, tokenizer(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)))
+    return packing.pack(read(spark, folder, "documents"), tokens, keep=["doc_id"], digests=True)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per embedding and leading principal component, with the whitened coordinate."""
+    white = whitening.whiten(read(spark, folder, "embeddings"), keep=["vec_id"])
+    return white.select("*", F.posexplode("whitened").alias("place", "coordinate")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("coordinate").alias("whitened"), F.get("explained", "place").alias("explained"), "identity_error",
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    files = os.environ["TOKENIZER_DIR"]
+    tokens = byte_level.byte_level_tokens(token_counts.read_tokenizer(spark, tokenizer(files, BYTE_TOKENIZER)))
+    pieces = alignment.read_pieces(spark, tokenizer(files, PIECE_MODEL))
+    return alignment.align(read(spark, folder, "documents"), tokens, pieces, keep=["doc_id"], digests=True)

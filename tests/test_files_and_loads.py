@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.example_data import example_dataset
 from tillroll.schemas import SCHEMAS
-from tillroll.sources.dataset_io import export_dataset, import_dataset, read_imported
+from tillroll.sources.dataset_io import export_dataset, import_dataset, read_imported, read_quarantined
 from tillroll.sources.delimited import append_delimited, export_delimited, read_delimited
 from tillroll.sources.incremental import ReceiptStore
 from tillroll.sources.tables import read_table, write_version
@@ -36,6 +36,20 @@ def test_round_trip_is_exact(spark, sep):
     assert sorted(read_delimited(spark, "personal_data", path, sep).collect()) == sorted(df.collect())
 
 
+@pytest.mark.parametrize("sep", ["\t", "|", "\x01"])
+def test_fields_of_any_length_round_trip(spark, sep):
+    # Made-up values: long plain text, and thousands of each escape side by side.
+    rows = [
+        (1, "a" * 1_000_000, "\\" * 10_001, "\x01\x02" * 5_000, "1234" * 2_000),
+        (2, "\t\n\\|" * 10_000, "\\t\\n" * 10_000, sep * 10_000, "\\" + sep),
+        (3, "\\\x01", "\\" + "\\" + sep + "x", "\\N\\N", None),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["personal_data"])
+    path = fresh_dir() + "/people.txt"
+    export_delimited(df, path, sep)
+    assert sorted(map(tuple, read_delimited(spark, "personal_data", path, sep).collect())) == rows
+
+
 def test_export_format(spark):
     rows = [(5, 7, D("610.81"), datetime(2022, 1, 5, 9, 5, 3, 120000), None), (6, 7, D(0), datetime(2022, 1, 5), 2)]
     path = fresh_dir() + "/r.tsv"
@@ -85,12 +99,21 @@ def test_export_and_import_dataset(spark):
     assert summary["sku"] == (4, 0, 4)
     again = {r.table_name: (r.rows_read, r.rows_rejected, r.rows_written) for r in import_dataset(spark, f"{d}/out", f"{d}/in").collect()}
     assert again == summary
-    quarantine = read_table(spark, f"{d}/in/_quarantine", "personal_data")
+    quarantine = read_quarantined(spark, f"{d}/in")["personal_data"]
     rules = sorted((r.customer_id, tuple(sorted(x.rule for x in r.rules))) for r in quarantine.collect())
     assert rules == [(1, ("primary_key",)), (1, ("primary_key",)), (2, ("name_case",))]
     assert read_imported(spark, f"{d}/in")["personal_data"].count() == 1
 
 
+def test_an_overlong_name_is_quarantined(spark):
+    people = [(1, "A" + "n" * 10_000, "Ivanova", "anna@example.com", "+70000000001"), (2, "Vera", "Sidorova", "vera@example.com", "+70000000003")]
+    d = fresh_dir()
+    export_dataset(spark, example_dataset(spark, personal_data=people).tables, f"{d}/out").collect()
+    import_dataset(spark, f"{d}/out", f"{d}/in").collect()
+    held = read_quarantined(spark, f"{d}/in")["personal_data"].collect()
+    assert [(r.customer_id, [x.rule for x in r.rules]) for r in held] == [(1, ["too_long"])]
+
+
 def test_receipt_store_batches_rerun_and_resume(spark):
     ds = example_dataset(spark)
     store = ReceiptStore(spark, fresh_dir())

@@ -3,9 +3,10 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import global_row_number, next_later_time, preceding_weight
+from tillroll.operators import global_row_number, next_later_time, preceding_weight, rows_at, selection, up_to
 
 
 def _random_times(rng, n_keys, n_rows):
@@ -29,6 +30,25 @@ def test_global_row_number_matches_sorted_order(spark):
     assert {row[0]: (i + 1, len(data)) for i, row in enumerate(expected)} == got
 
 
+@pytest.mark.parametrize("few,buckets", [(10_000, 4096), (3, 4), (0, 2)])
+def test_rows_at_places_match_sorted_order(spark, monkeypatch, few, buckets):
+    monkeypatch.setattr(selection, "FEW_ROWS", few)
+    monkeypatch.setattr(selection, "BUCKETS", buckets)
+    rng = random.Random(3)
+    # Many ties, an outlier, ids at both ends of their range and repeated rows.
+    data = [(rng.choice([0.1, 0.2, 0.3, 1e300, -5.0]), rng.choice([2**62, -(2**62), i, i // 2])) for i in range(60)]
+    df = spark.createDataFrame(data + data[:3], "v double, id bigint")
+    order = [-F.col("v"), F.col("id")]
+    expected = sorted((-v, i) for v, i in data + data[:3])
+    places = [0, 1, 7, 7, 30, 63, 99]
+    found = rows_at(df, order, places)
+    assert found == [None, *[expected[min(p, 63) - 1] for p in places[1:]]]
+    for row in found[1:]:
+        assert df.where(up_to(order, row)).count() == sum(e <= row for e in expected)
+    assert df.where(up_to(order, None)).count() == 0
+    assert rows_at(df.limit(0), order, [1]) == [None]
+
+
 def test_preceding_weight_matches_brute_force(spark):
     rng = random.Random(11)
     rows = [(k, t, rng.randrange(1, 4)) for k, t in _random_times(rng, 4, 300)]

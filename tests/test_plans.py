@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tillroll import jobs
+from tillroll.sources import staging
 
 HEADLINE = ["common_data", "customers", "groups", "offers_average_check_quantity", "offers_visit_frequency", "offers_cross_sell"]
 
@@ -33,9 +34,28 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert group_margin_period(ds.history, ds.as_of, 30).count() >= 0
 
 
-def test_rankings_do_not_window_all_customers_in_one_task(spark, sf001):
-    plan = _plan(jobs.customers(spark, sf001))
-    # The only unpartitioned window is over the per-partition counts.
-    assert "rangepartitioning" in plan.lower()
-    for m in re.finditer(r"Window \[[^\n]*\], \[\], \[", plan):
-        assert "_rank_count" in m.group(0)
+def test_segments_neither_sort_nor_window_the_customers(spark, sf001):
+    for job in (jobs.customers, jobs.customer_average_check_segment, jobs.customer_frequency_segment):
+        plan = _plan(job(spark, sf001))
+        assert not re.search(r"Sort|Window|Exchange", plan)
+
+
+@pytest.mark.parametrize("name", ["offers_average_check_period", "offers_average_check_quantity", "offers_visit_frequency", "offer_campaign_summary"])
+def test_offers_join_receipts_to_lines_once(spark, sf001, monkeypatch, name):
+    scans = []
+    write = staging.stored
+
+    def counted(df, job):
+        scans.append(_plan(df).count("checks.parquet"))
+        return write(df, job)
+
+    for module in ("plans.offers", "plans.customers", "jobs", "sources.staging"):
+        monkeypatch.setattr(f"tillroll.{module}.stored", counted)
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert sum(scans) + plan.count("checks.parquet") == 1
+
+
+def test_groups_aggregate_the_history_once(spark, sf001):
+    plan = _plan(jobs.groups(spark, sf001))
+    # The history is read for its rows and for the rows per customer and day.
+    assert plan.count("FileScan parquet") == 2

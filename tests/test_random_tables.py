@@ -36,7 +36,7 @@ def _extra_cases():
     def period_offers(spark, folder):
         ds = Dataset.from_parquet(spark, folder)
         detail = grp.groups_detail(ds.history, ds.as_of)
-        return off.offers_average_check_period(ds.lines, detail, ds.groups_sku, ds.as_of, first, last, 1.1, 10, 100, 100)
+        return off.offers_average_check_period(ds.history, detail, ds.groups_sku, ds.as_of, first, last, 1.1, 10, 100, 100)
 
     def loose_cross_sell(spark, folder):
         ds = Dataset.from_parquet(spark, folder)

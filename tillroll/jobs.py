@@ -162,28 +162,28 @@ def offer_reward(spark, folder) -> DataFrame:
 def target_check_period(spark, folder) -> DataFrame:
     """Targets over the example period, resolved like the offer job, coef 1.3."""
     ds = _ds(spark, folder)
-    earliest, _ = off.offer_scalars(ds.lines)
+    earliest, _ = off.offer_scalars(ds.history)
     first, last = off.resolve_period(earliest, ds.as_of, *AVERAGE_CHECK_PERIOD)
-    return off.target_check_period(ds.lines, first, last, AVERAGE_CHECK_EXAMPLE["coef"])
+    return off.target_check_period(ds.history, first, last, AVERAGE_CHECK_EXAMPLE["coef"])
 
 
 def target_check_quantity(spark, folder) -> DataFrame:
     """Targets over each customer's newest 79 lines, coef 1.3."""
     ds = _ds(spark, folder)
-    return off.target_check_quantity(ds.lines, AVERAGE_CHECK_EXAMPLE["n"], AVERAGE_CHECK_EXAMPLE["coef"])
+    return off.target_check_quantity(ds.history, AVERAGE_CHECK_EXAMPLE["n"], AVERAGE_CHECK_EXAMPLE["coef"])
 
 
 def offer_parameter_defaults(spark, folder) -> DataFrame:
     """Defaults resolved for the example period with a NULL line count."""
     ds = _ds(spark, folder)
-    return off.offer_parameter_defaults(ds.lines, ds.as_of, *AVERAGE_CHECK_PERIOD, None)
+    return off.offer_parameter_defaults(ds.history, ds.as_of, *AVERAGE_CHECK_PERIOD, None)
 
 
 def offers_average_check_period(spark, folder) -> DataFrame:
     """Method 1 over the example period with the default coefficient and limits."""
     ds = _ds(spark, folder)
     return off.offers_average_check_period(
-        ds.lines, _groups_detail(ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, 1, 1, 100, 100,
+        ds.history, _groups_detail(ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, 1, 1, 100, 100,
     )
 
 
@@ -191,20 +191,20 @@ def offers_average_check_quantity(spark, folder) -> DataFrame:
     """Method 2 with the example parameters (n 80, coef 1.3, limits 4, 80, 50)."""
     ds = _ds(spark, folder)
     return off.offers_average_check_quantity(
-        ds.lines, _groups_detail(ds), ds.groups_sku, **AVERAGE_CHECK_EXAMPLE
+        ds.history, _groups_detail(ds), ds.groups_sku, **AVERAGE_CHECK_EXAMPLE
     )
 
 
 def offers_average_check(spark, folder) -> DataFrame:
     """The entry point with all its defaults (method 1, whole history)."""
     ds = _ds(spark, folder)
-    return off.offers_average_check(ds.lines, _groups_detail(ds), ds.groups_sku, ds.as_of)
+    return off.offers_average_check(ds.history, _groups_detail(ds), ds.groups_sku, ds.as_of)
 
 
 def offers_visit_frequency(spark, folder) -> DataFrame:
     """Visit-frequency offers with the example parameters."""
     ds = _ds(spark, folder)
-    active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
+    active = cust.customer_stats(ds.history, ds.as_of).where("customer_inactive_period IS NOT NULL")
     return off.offers_visit_frequency(
         active, _groups_detail(ds), ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE
     )
@@ -308,9 +308,9 @@ def refresh_views(spark, folder, target=None) -> DataFrame:
 
 
 def _example_campaign(ds: Dataset, detail: DataFrame) -> DataFrame:
-    active = cust.customer_stats(ds.lines, ds.as_of).where("customer_inactive_period IS NOT NULL")
+    active = cust.customer_stats(ds.history, ds.as_of).where("customer_inactive_period IS NOT NULL")
     return off.offer_campaign(
-        off.offers_average_check_quantity(ds.lines, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
+        off.offers_average_check_quantity(ds.history, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
         off.offers_visit_frequency(active, detail, ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE),
         off.offers_cross_sell(detail, ds.sku, ds.stores, **CROSS_SELL_EXAMPLE),
     )

@@ -53,10 +53,13 @@ def preceding_weight(
     )
 
 
-def timeline_position(df: DataFrame, keys: list[str], time_col: str, before: str, upto: str) -> DataFrame:
+def timeline_position(df: DataFrame, keys: list[str], time_col: str, before: str, upto: str, day: str | None = None) -> DataFrame:
     """Add `before` = rows of the same `keys` strictly earlier than this
     row's time and `upto` = rows at or before it (ties share both values).
 
+    With `day`, the row's calendar day is added under that name; the result is
+    partitioned by `keys` and it, which an aggregate by both can use.
+
     Every row is kept.  Counts inside a day come from RANGE windows over
     (keys, day), which share one partitioning; earlier days add a per-day
     offset.
@@ -77,6 +80,7 @@ def timeline_position(df: DataFrame, keys: list[str], time_col: str, before: str
         *[c for c in joined.columns if c not in (_DAY, "_day_offset")],
         (upto_col - F.count(F.lit(1)).over(same_time)).alias(before),
         upto_col.alias(upto),
+        *([F.col(_DAY).alias(day)] if day else []),
     )
 
 

@@ -2,8 +2,8 @@
 
 All per-customer measures come from one aggregate over the lines, which Spark
 combines map-side, so a customer with a large share of the lines costs no
-more than any other.  The two rankings use the range-partitioned global row
-number instead of an unpartitioned window.
+more than any other.  Segments need no ranking: the customers at their limits
+are searched for, and all others are compared with them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from tillroll.functions import (
     safe_ratio,
     whole_days_between,
 )
-from tillroll.operators import global_row_number, row_number_within
+from tillroll.operators import row_number_within, rows_at, up_to
+from tillroll.plans.facts import summed_checks
 from tillroll.sources.staging import stored
 
 CUSTOMER_COLUMNS = [
@@ -41,13 +42,15 @@ def customer_stats(lines: DataFrame, as_of: datetime) -> DataFrame:
     """One aggregate row per customer in `lines` with every raw measure.
 
     Averages and counts run over receipt lines: a receipt with k lines counts
-    k times.  Only the inactivity looks at lines up to `as_of`.
+    k times.  Only the inactivity looks at lines up to `as_of`.  Rows of
+    `history_detail` serve as well as the lines they sum up.
     """
     ts = F.col("transaction_datetime")
     a = F.lit(as_of).cast("timestamp_ntz")
+    summed = "lines" in lines.columns
     stats = lines.groupBy("customer_id").agg(
-        F.sum("transaction_summ").alias("_summ"),
-        F.count(F.lit(1)).alias("_lines"),
+        F.sum(summed_checks() if summed else "transaction_summ").alias("_summ"),
+        F.sum("lines" if summed else F.lit(1)).alias("_lines"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.max(F.when(ts <= a, ts)).alias("_last_until_as_of"),
@@ -84,7 +87,27 @@ def _with_measures(stats: DataFrame, last: Column, as_of: Column) -> DataFrame:
     )
 
 
-def _share_label(rank: str, total: str, labels: tuple[str, str, str]):
+CHECK_LABELS = ("High", "Medium", "Low")
+FREQUENCY_LABELS = ("Often", "Occasionally", "Rarely")
+
+
+def _check_order() -> list[Column]:
+    """Highest average check first; customers without one come last."""
+    return [-F.coalesce("customer_average_check", F.lit(-1e300)), F.col("customer_id")]
+
+
+def _frequency_order() -> list[Column]:
+    return [F.coalesce("_frequency_rank_key", F.lit(-1e300)), F.col("customer_id")]
+
+
+def _label(stats: DataFrame, order: list[Column], labels: tuple[str, str, str]) -> Column:
+    """The first label for the first 10% of all customers in `order`, the second up to 35%."""
+    n = stats.count()
+    top, middle = (up_to(order, row) for row in rows_at(stats, order, [n * 10 // 100, n * 35 // 100]))
+    return F.when(top, labels[0]).when(middle, labels[1]).otherwise(labels[2])
+
+
+def _rank_label(rank: str, total: str, labels: tuple[str, str, str]) -> Column:
     r = F.col(rank) * 100
     n = F.col(total)
     return F.when(r <= n * 10, labels[0]).when(r <= n * 35, labels[1]).otherwise(labels[2])
@@ -97,24 +120,19 @@ def with_segments(stats: DataFrame, within: str | None = None) -> DataFrame:
     `within`: check descending, whole-day frequency ascending, ties by
     customer_id.  rank*100 <= 10N is the top label, <= 35N the middle one.
     """
-
-    def rank(df: DataFrame, key: Column, name: str, total: str | None = None) -> DataFrame:
-        order = [key, F.col("customer_id").asc()]
-        if within is None:
-            return global_row_number(df, order, name, total_name=total)
-        return row_number_within(df, within, order, name, total_name=total)
-
-    ranked = rank(stats, F.col("customer_average_check").desc(), "_check_rank", "_customers")
-    ranked = rank(ranked, F.col("_frequency_rank_key").asc(), "_frequency_rank")
+    if within is None:
+        stats = stored(stats, "customer-stats")
+        check, frequency = _label(stats, _check_order(), CHECK_LABELS), _label(stats, _frequency_order(), FREQUENCY_LABELS)
+    else:
+        stats = row_number_within(stats, within, _check_order(), "_check_rank", total_name="_customers")
+        stats = row_number_within(stats, within, _frequency_order(), "_frequency_rank")
+        check = _rank_label("_check_rank", "_customers", CHECK_LABELS)
+        frequency = _rank_label("_frequency_rank", "_customers", FREQUENCY_LABELS)
     churn = F.col("customer_churn_rate")
-    labelled = ranked.select(
+    labelled = stats.select(
         "*",
-        _share_label("_check_rank", "_customers", ("High", "Medium", "Low")).alias(
-            "customer_average_check_segment"
-        ),
-        _share_label("_frequency_rank", "_customers", ("Often", "Occasionally", "Rarely")).alias(
-            "customer_frequency_segment"
-        ),
+        check.alias("customer_average_check_segment"),
+        frequency.alias("customer_frequency_segment"),
         F.when(churn.between(0, 2), "Low")
         .when(churn.between(2, 5), "Medium")
         .otherwise("High")
@@ -148,9 +166,8 @@ def customer_average_check(lines: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def customer_average_check_segment(lines: DataFrame, as_of: datetime) -> DataFrame:
-    return with_segments(customer_stats(lines, as_of)).select(
-        "customer_id", "customer_average_check", "customer_average_check_segment"
-    )
+    stats = stored(customer_stats(lines, as_of).select("customer_id", "customer_average_check"), "customer-checks")
+    return stats.withColumn("customer_average_check_segment", _label(stats, _check_order(), CHECK_LABELS))
 
 
 def customer_frequency(lines: DataFrame, as_of: datetime) -> DataFrame:
@@ -158,9 +175,8 @@ def customer_frequency(lines: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def customer_frequency_segment(lines: DataFrame, as_of: datetime) -> DataFrame:
-    return with_segments(customer_stats(lines, as_of)).select(
-        "customer_id", "customer_frequency", "customer_frequency_segment"
-    )
+    stats = stored(customer_stats(lines, as_of).select("customer_id", "customer_frequency", "_frequency_rank_key"), "customer-frequencies")
+    return stats.select("customer_id", "customer_frequency", _label(stats, _frequency_order(), FREQUENCY_LABELS).alias("customer_frequency_segment"))
 
 
 def customer_inactive_period(lines: DataFrame, as_of: datetime) -> DataFrame:

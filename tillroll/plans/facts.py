@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = [
@@ -81,9 +81,11 @@ def history_detail(lines: DataFrame) -> DataFrame:
     """Purchase history with the partial aggregates later metrics need.
 
     One row per (customer, receipt, time, group).  Besides cost and amounts it
-    carries the line-level pieces of the discount and margin measures, so the
-    customer x group metrics need one more aggregate and no rejoin of lines:
+    carries the line-level pieces of the discount and margin measures, and what
+    customers' averages need, so no later step joins receipts to lines again:
 
+    - lines, transaction_summ, transaction_store_id: the number of lines, and the
+      receipt's total and store;
     - cost_exact: exact decimal sum of amount x purchase price;
     - nonneg_lines / discounted_lines: lines with discount >= 0 / > 0;
     - min_rate: smallest discount / summ among discounted lines (summ != 0);
@@ -97,6 +99,9 @@ def history_detail(lines: DataFrame) -> DataFrame:
         retail != 0, (retail - F.col("sku_purchase_price")) / retail
     )
     return lines.groupBy(*HISTORY_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max("transaction_summ").alias("transaction_summ"),
+        F.max("transaction_store_id").alias("transaction_store_id"),
         F.sum(F.col("sku_amount") * F.col("sku_purchase_price")).alias("cost_exact"),
         F.sum("sku_summ").cast("decimal(38,10)").alias("group_summ"),
         F.sum("sku_summ_paid").cast("decimal(38,10)").alias("group_summ_paid"),
@@ -118,6 +123,11 @@ def purchase_history(history: DataFrame) -> DataFrame:
     )
 
 
+def summed_checks() -> Column:
+    """The receipt total, once for each line of a history row, exact."""
+    return F.col("transaction_summ") * F.col("lines").cast("decimal(12,0)")
+
+
 DROP_REASONS = ["no_receipt", "no_card", "no_customer", "no_sku", "no_group", "no_price"]
 
 

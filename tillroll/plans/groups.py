@@ -1,21 +1,21 @@
 """Purchase periods and customer x product-group metrics.
 
-Everything derives from the purchase history in three passes: one aggregate
-per (customer, group), day-split running counts along each customer's
-timeline for the affinity, and day-split next-purchase lookups for the
-stability.  No range join, self-join or per-customer window over all of a
-customer's rows is needed.
+Everything derives from the purchase history.  A pair's purchases are summed up
+per calendar day and then per pair; running counts along each customer's
+timeline, also split by day, give the affinity, and the gaps between a pair's
+days the stability.  No range join, self-join or per-customer window over all of
+a customer's rows is needed.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import safe_ratio, whole_days_between
-from tillroll.operators import global_row_number, next_later_time, timeline_position
+from tillroll.operators import next_later_time, rows_at, timeline_position, up_to
 
 PAIR = ["customer_id", "group_id"]
 TS = "transaction_datetime"
@@ -50,65 +50,102 @@ def purchase_margin():
     return paid - F.col("cost_exact").cast("decimal(30,18)")
 
 
-def pair_stats(history: DataFrame, as_of: datetime, affinity: bool = False) -> DataFrame:
-    """One row per (customer, group) in the history with every pair measure.
-
-    group_frequency = (whole days first..last + 1) / purchases.  The churn
-    rate uses whole days from the last purchase to `as_of` and can be
-    negative; the margin counts purchases up to `as_of` only.
-
-    With `affinity`, each purchase is first placed on its customer's
-    timeline and the pair's affinity index is added: purchases / the
-    customer's history rows from the pair's first to its last purchase, read
-    off as (rows up to the last) - (rows before the first).
-    """
+def _totals(as_of: datetime) -> list[tuple]:
+    """Name, aggregate and input of each total over a pair's purchases."""
     ts = F.col(TS)
-    a = F.lit(as_of).cast("timestamp_ntz")
-    extra = []
-    if affinity:
-        history = timeline_position(history, ["customer_id"], TS, "_rows_before", "_rows_upto")
-        extra = [
-            F.min("_rows_before").alias("_before_first"),
-            F.max("_rows_upto").alias("_upto_last"),
-        ]
-    stats = history.groupBy(*PAIR).agg(
-        *extra,
-        F.min(ts).alias("first_group_purchase_date"),
-        F.max(ts).alias("last_group_purchase_date"),
-        F.count(F.lit(1)).alias("group_purchase"),
-        F.sum("group_summ").alias("_summ"),
-        F.sum("group_summ_paid").alias("_paid"),
-        F.sum(F.when(ts <= a, purchase_margin())).alias("_margin_until_as_of"),
-        F.sum("nonneg_lines").alias("_nonneg_lines"),
-        F.sum("discounted_lines").alias("_discounted_lines"),
-        F.min("min_rate").alias("_min_rate"),
-        F.max("max_margin_rate").alias("_max_margin_rate"),
-        F.min("min_margin_rate").alias("_min_margin_rate"),
-    )
-    span = whole_days_between("first_group_purchase_date", "last_group_purchase_date") + 1
-    frequency = span / F.col("group_purchase")
+    return [
+        ("first_group_purchase_date", F.min, ts),
+        ("last_group_purchase_date", F.max, ts),
+        ("group_purchase", F.sum, F.lit(1)),
+        ("_summ", F.sum, F.col("group_summ")),
+        ("_paid", F.sum, F.col("group_summ_paid")),
+        ("_margin_until_as_of", F.sum, F.when(ts <= F.lit(as_of).cast("timestamp_ntz"), purchase_margin())),
+        ("_nonneg_lines", F.sum, F.col("nonneg_lines")),
+        ("_discounted_lines", F.sum, F.col("discounted_lines")),
+        ("_min_rate", F.min, F.col("min_rate")),
+        ("_max_margin_rate", F.max, F.col("max_margin_rate")),
+        ("_min_margin_rate", F.min, F.col("min_margin_rate")),
+    ]
+
+
+def _span_days():
+    return whole_days_between("first_group_purchase_date", "last_group_purchase_date") + 1
+
+
+def _with_measures(stats: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the measures that a pair's totals give."""
+    frequency = _span_days() / F.col("group_purchase")
     min_discount = F.coalesce(F.col("_min_rate"), F.lit(0))
-    affinity_cols = []
-    if affinity:
-        rows_in_span = F.col("_upto_last") - F.col("_before_first")
-        affinity_cols = [(F.col("group_purchase") / rows_in_span).alias("group_affinity_index")]
     return stats.select(
         "*",
-        span.alias("_span_days"),
+        _span_days().alias("_span_days"),
         frequency.alias("group_frequency"),
         min_discount.alias("_min_discount_exact"),
         min_discount.cast("double").alias("group_min_discount"),
-        (whole_days_between("last_group_purchase_date", a) / frequency).alias("group_churn_rate"),
+        (whole_days_between("last_group_purchase_date", F.lit(as_of).cast("timestamp_ntz")) / frequency).alias("group_churn_rate"),
         (F.col("_discounted_lines") / F.col("group_purchase")).alias("group_discount_share"),
         safe_ratio(F.col("_paid"), F.col("_summ")).alias("group_average_discount"),
         F.col("_margin_until_as_of").cast("double").alias("group_margin"),
-        *affinity_cols,
     )
 
 
-def periods_detail(history: DataFrame, as_of: datetime, affinity: bool = False) -> DataFrame:
+def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per (customer, group) in the history with the pair's measures.
+
+    group_frequency = (whole days first..last + 1) / purchases.  The churn
+    rate uses whole days from the last purchase to `as_of` and can be
+    negative; the margin counts purchases up to `as_of` only.
+    """
+    return _with_measures(history.groupBy(*PAIR).agg(*[total(c).alias(name) for name, total, c in _totals(as_of)]), as_of)
+
+
+def pair_timelines(history: DataFrame, as_of: datetime) -> DataFrame:
+    """`pair_stats` with the two measures that need the order of purchases.
+
+    group_affinity_index = purchases / the customer's history rows from the
+    pair's first to its last purchase, read off as (rows up to the last) - (rows
+    before the first).
+
+    group_stability_index = mean of |gap - f| / f over the whole days between
+    neighbouring purchase times, with f = S / n (S = span days + 1, n =
+    purchases); NULL without a gap.  It equals sum |gap * n - S| / (S * gaps),
+    summed in integers.  Gaps inside a day are 0 days, so only their number
+    matters, and the gaps between days follow from one row per pair and day.
+    """
+    placed = timeline_position(history, ["customer_id"], TS, "_rows_before", "_rows_upto", day="_day")
+    totals = [*_totals(as_of), ("_before_first", F.min, F.col("_rows_before")), ("_upto_last", F.max, F.col("_rows_upto"))]
+    again = [total(name).alias(name) for name, total, _ in totals]
+    days = (
+        placed.groupBy(*PAIR, "_day", TS).agg(*[total(c).alias(name) for name, total, c in totals])
+        .groupBy(*PAIR, "_day").agg(F.count(F.lit(1)).alias("_times"), *again)
+    )
+    # A pair has at most one row per calendar day here.
+    pair = Window.partitionBy(*PAIR)
+    first, last = F.min("first_group_purchase_date").over(pair), F.max("last_group_purchase_date").over(pair)
+    gap = whole_days_between("last_group_purchase_date", F.lead("first_group_purchase_date").over(pair.orderBy("_day")))
+    gaps = days.select("*", (whole_days_between(first, last) + 1).alias("_span"), F.sum("group_purchase").over(pair).alias("_n"), gap.alias("_gap"))
+    between = F.coalesce(F.abs(F.col("_gap") * F.col("_n") - F.col("_span")), F.lit(0))
+    stats = gaps.groupBy(*PAIR).agg(
+        *again,
+        F.sum(between + (F.col("_times") - 1) * F.col("_span")).alias("_deviation"),
+        (F.sum("_times") - 1).alias("_gaps"),
+    )
+    rows_in_span = F.col("_upto_last") - F.col("_before_first")
+    return _with_measures(stats, as_of).select(
+        "*",
+        (F.col("group_purchase") / rows_in_span).alias("group_affinity_index"),
+        safe_ratio(F.col("_deviation"), F.col("_span_days").cast("double") * F.col("_gaps")).alias("group_stability_index"),
+    )
+
+
+def _in_periods():
+    """Whether a pair has a line whose discount is not negative."""
+    return F.col("_nonneg_lines") > 0
+
+
+def periods_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     """Pairs with at least one line whose discount is not negative."""
-    return pair_stats(history, as_of, affinity).where(F.col("_nonneg_lines") > 0)
+    return pair_stats(history, as_of).where(_in_periods())
 
 
 def group_min_discount(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -130,48 +167,12 @@ def periods(history: DataFrame, as_of: datetime) -> DataFrame:
     return periods_detail(history, as_of).select(PERIOD_COLUMNS)
 
 
-def _intervals(history: DataFrame) -> DataFrame:
-    return next_later_time(history, PAIR, TS, "_next").select(
-        *PAIR, TS, whole_days_between(TS, "_next").alias("purchase_interval")
-    )
-
-
 def purchase_intervals(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair of `pairs` and distinct purchase time, whole days to the
     next later purchase time of the pair."""
-    return _intervals(history).join(pairs.select(*PAIR), PAIR, "left_semi")
-
-
-def stability(history: DataFrame, pairs: DataFrame) -> DataFrame:
-    """group_stability_index per pair with two or more distinct times.
-
-    Mean of |gap - f| / f with f = S / n (S = span days + 1, n = purchases)
-    equals sum |gap*n - S| / (S * gaps), summed exactly in integers over a
-    histogram of gap lengths.
-    """
-    # The join to `pairs` below keeps only their gaps.
-    gaps = _intervals(history).groupBy(*PAIR, "purchase_interval").agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    sized = gaps.join(pairs.select(*PAIR, "group_purchase", "_span_days"), PAIR)
-    deviation = F.abs(
-        F.col("purchase_interval") * F.col("group_purchase") - F.col("_span_days")
-    )
-    return (
-        sized.groupBy(*PAIR)
-        .agg(
-            F.sum(F.col("_k") * deviation).alias("_deviation"),
-            F.sum("_k").alias("_gaps"),
-            F.max("_span_days").alias("_span"),
-        )
-        .select(
-            *PAIR,
-            (
-                F.col("_deviation").cast("double")
-                / (F.col("_span").cast("double") * F.col("_gaps"))
-            ).alias("group_stability_index"),
-        )
-    )
+    return next_later_time(history, PAIR, TS, "_next").select(
+        *PAIR, TS, whole_days_between(TS, "_next").alias("purchase_interval")
+    ).join(pairs.select(*PAIR), PAIR, "left_semi")
 
 
 def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -181,13 +182,12 @@ def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     purchase times (stability), a discounted line and a purchase at or before
     `as_of` (margin).
     """
-    per = periods_detail(history, as_of, affinity=True)
-    kept = per.where(
-        (F.col("_discounted_lines") > 0) & F.col("_margin_until_as_of").isNotNull()
-    )
-    return kept.join(stability(history, periods_detail(history, as_of)), PAIR).select(
-        "*", F.col("group_min_discount").alias("group_minimum_discount")
-    )
+    return pair_timelines(history, as_of).where(
+        _in_periods()
+        & F.col("group_stability_index").isNotNull()
+        & (F.col("_discounted_lines") > 0)
+        & F.col("_margin_until_as_of").isNotNull()
+    ).withColumn("group_minimum_discount", F.col("group_min_discount"))
 
 
 def groups(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -196,7 +196,7 @@ def groups(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def group_affinity_index(history: DataFrame, as_of: datetime) -> DataFrame:
-    return periods_detail(history, as_of, affinity=True).select(*PAIR, "group_affinity_index")
+    return pair_timelines(history, as_of).where(_in_periods()).select(*PAIR, "group_affinity_index")
 
 
 def group_churn_rate(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -208,7 +208,8 @@ def group_purchase_intervals(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def group_stability_index(history: DataFrame, as_of: datetime) -> DataFrame:
-    return stability(history, periods_detail(history, as_of))
+    found = pair_timelines(history, as_of).where(_in_periods() & F.col("group_stability_index").isNotNull())
+    return found.select(*PAIR, "group_stability_index")
 
 
 def group_discount_share(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -250,9 +251,10 @@ def group_margin_quantity(history: DataFrame, as_of: datetime, n: int | None = N
         raise ValueError("n must be >= 0 or None")
     a = F.lit(as_of).cast("timestamp_ntz")
     rows = history.where(F.col(TS) <= a)
-    order = [F.col(TS).desc(), F.col("transaction_id").desc(), F.col("group_id").asc()]
     if n is not None:
-        rows = global_row_number(rows, order, "_pos").where(F.col("_pos") <= n)
+        # The n-th newest purchase is searched for; nothing is sorted.
+        order = [F.timestamp_diff("MICROSECOND", F.col(TS), a), -F.col("transaction_id"), F.col("group_id")]
+        rows = rows.where(up_to(order, rows_at(rows, order, [n])[0]))
     return _margin(rows)
 
 

@@ -1,8 +1,9 @@
 """Personal offers: raise the average check, raise visit frequency, cross-sell.
 
-The reward choice reads the groups view once; the margin test uses the
-extreme margin rates each (customer, group) already carries, so no rejoin of
-receipt lines is needed.  Targets are per-customer aggregates.
+Targets, visit frequencies and the groups view all come from the same purchase
+history (`facts.history_detail`), which a job stores once; the margin test uses
+the extreme margin rates each (customer, group) carries.  So receipts are joined
+to their lines once per job.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import depth_from_rate, depth_from_rounded_rate
 from tillroll.operators import preceding_weight
 from tillroll.plans.catalogue import sku_price_summary
+from tillroll.plans.facts import summed_checks
 from tillroll.sources.staging import stored
 
 TS = "transaction_datetime"
@@ -92,21 +94,19 @@ def offer_reward(
     )
 
 
-def target_check_period(lines: DataFrame, first: datetime, last: datetime, coef) -> DataFrame:
-    """coef x the line-weighted mean check over lines in [first, last]."""
-    in_range = lines.where(
+def target_check_period(history: DataFrame, first: datetime, last: datetime, coef) -> DataFrame:
+    """coef x the line-weighted mean check over purchases in [first, last]."""
+    in_range = history.where(
         F.col(TS).between(
             F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
         )
     )
     return in_range.groupBy("customer_id").agg(
-        (F.avg(F.col("transaction_summ").cast("double")) * float(coef)).alias(
-            "required_check_measure"
-        )
+        (F.sum(summed_checks()).cast("double") / F.sum("lines") * float(coef)).alias("required_check_measure")
     )
 
 
-def target_check_quantity(lines: DataFrame, n: int, coef) -> DataFrame:
+def target_check_quantity(history: DataFrame, n: int, coef) -> DataFrame:
     """coef x the mean check over each customer's newest n - 1 lines.
 
     Lines are ordered by time desc, then receipt desc.  Lines of one receipt
@@ -114,12 +114,12 @@ def target_check_quantity(lines: DataFrame, n: int, coef) -> DataFrame:
     the room is read off a running line count along the customer's timeline.
     """
     if n is None or n <= 1:
-        return lines.sparkSession.createDataFrame(
+        return history.sparkSession.createDataFrame(
             [], "customer_id bigint, required_check_measure double"
         )
     keep = int(n) - 1
-    receipts = lines.groupBy("customer_id", TS, "transaction_id").agg(
-        F.count(F.lit(1)).alias("_k"), F.max("transaction_summ").alias("_summ")
+    receipts = history.groupBy("customer_id", TS, "transaction_id").agg(
+        F.sum("lines").alias("_k"), F.max("transaction_summ").alias("_summ")
     )
     placed = preceding_weight(
         receipts, ["customer_id"], TS, ["transaction_id"], "_k", "_before", descending=True
@@ -150,21 +150,21 @@ def resolve_period(
     return first, last
 
 
-def offer_scalars(lines: DataFrame) -> tuple[datetime, int]:
+def offer_scalars(history: DataFrame) -> tuple[datetime, int]:
     """(earliest purchase time, largest line count of any customer), one job."""
-    per_customer = lines.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min(TS).alias("_first")
+    per_customer = history.groupBy("customer_id").agg(
+        F.sum("lines").alias("_lines"), F.min(TS).alias("_first")
     )
     row = per_customer.agg(F.min("_first").alias("e"), F.max("_lines").alias("m")).first()
     return row["e"], row["m"]
 
 
-def offer_parameter_defaults(lines: DataFrame, as_of: datetime, first=None, last=None, n=None) -> DataFrame:
+def offer_parameter_defaults(history: DataFrame, as_of: datetime, first=None, last=None, n=None) -> DataFrame:
     """The resolved date range and line count, as one row."""
-    earliest, most = offer_scalars(lines)
+    earliest, most = offer_scalars(history)
     first_date, last_date = resolve_period(earliest, as_of, first, last)
     count = most if n is None or n < 0 else n
-    return lines.sparkSession.createDataFrame(
+    return history.sparkSession.createDataFrame(
         [(first_date, last_date, count)],
         "first_date timestamp_ntz, last_date timestamp_ntz, transactions bigint",
     )
@@ -175,43 +175,43 @@ def _join_targets(targets: DataFrame, reward: DataFrame) -> DataFrame:
 
 
 def offers_average_check_period(
-    lines, groups, group_names, as_of, first=None, last=None, coef=1,
+    history, groups, group_names, as_of, first=None, last=None, coef=1,
     max_churn=1, max_discount_share=100, margin_share=100,
 ) -> DataFrame:
     """Average-check offers with the target from a date range (method 1)."""
-    earliest, _ = offer_scalars(lines)
+    earliest, _ = offer_scalars(history)
     first, last = resolve_period(earliest, as_of, first, last)
     return _join_targets(
-        target_check_period(lines, first, last, coef),
+        target_check_period(history, first, last, coef),
         offer_reward(groups, group_names, max_churn, max_discount_share, margin_share),
     )
 
 
 def offers_average_check_quantity(
-    lines, groups, group_names, n=None, coef=1, max_churn=1, max_discount_share=100, margin_share=100
+    history, groups, group_names, n=None, coef=1, max_churn=1, max_discount_share=100, margin_share=100
 ) -> DataFrame:
     """Average-check offers with the target from each customer's newest lines
     (method 2).  A NULL or negative n becomes the largest line count."""
     if n is None or n < 0:
-        _, n = offer_scalars(lines)
+        _, n = offer_scalars(history)
     return _join_targets(
-        target_check_quantity(lines, n, coef),
+        target_check_quantity(history, n, coef),
         offer_reward(groups, group_names, max_churn, max_discount_share, margin_share),
     )
 
 
 def offers_average_check(
-    lines, groups, group_names, as_of, method=1, first=None, last=None, n=None, coef=1,
+    history, groups, group_names, as_of, method=1, first=None, last=None, n=None, coef=1,
     max_churn=1, max_discount_share=100, margin_share=100,
 ) -> DataFrame:
     """Average-check offers; method 1 = date range, 2 = newest lines."""
     if method == 1:
         return offers_average_check_period(
-            lines, groups, group_names, as_of, first, last, coef, max_churn, max_discount_share, margin_share
+            history, groups, group_names, as_of, first, last, coef, max_churn, max_discount_share, margin_share
         )
     if method == 2:
         return offers_average_check_quantity(
-            lines, groups, group_names, n, coef, max_churn, max_discount_share, margin_share
+            history, groups, group_names, n, coef, max_churn, max_discount_share, margin_share
         )
     raise ValueError(f"unknown average-check method {method!r}; use 1 or 2")
 
@@ -256,21 +256,24 @@ def offers_cross_sell(
 ) -> DataFrame:
     """At most one SKU per customer from its lowest-numbered groups.
 
-    Groups rank by group_id per customer before filtering.  The catalogue gives
-    each group one list of its SKUs, best first, with the depth from which each
-    may be offered; a customer takes the first that its depth allows.  The lists
-    are stored, so Spark knows their size when it chooses the join.
+    Groups rank by group_id per customer before filtering.  Depths are multiples
+    of 5, so of the SKUs that may be offered from the same depth on only the best
+    counts.  Each group gets a list of these, best first, which has one entry per
+    depth however many SKUs there are; a customer takes the first that its depth
+    allows.  The lists are stored, so Spark knows their size when it chooses the
+    join.
     """
     share = _dec(margin_share) / 100
     least_depth = _scaled_rate("_max_margin_rate", "_min_margin_rate", share, largest=False)
+    step = F.ceil(F.greatest(least_depth, F.lit(0)) * F.lit(Decimal("0.2"))).cast("bigint") * 5
     ranked = stored(
         sku_price_summary(sku, stores)
         .where(F.col("sku_group_share") * 100 <= float(max_sku_share))
         .where(F.col("_min_margin_rate").isNotNull())
+        .groupBy("group_id", step.alias("least_depth"))
+        .agg(F.min(F.struct((-F.col("sku_max_margin")).alias("loss"), "sku_id", "sku_name")).alias("best"))
         .groupBy("group_id")
-        .agg(F.array_sort(F.collect_list(F.struct(
-            (-F.col("sku_max_margin")).alias("loss"), "sku_id", "sku_name", least_depth.alias("least_depth")
-        ))).alias("_skus")),
+        .agg(F.array_sort(F.collect_list(F.struct("best.*", "least_depth"))).alias("_skus")),
         "group-skus",
     )
     rank = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("group_id"))

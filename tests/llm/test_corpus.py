@@ -170,6 +170,14 @@ def test_repeated_passages(spark, docs):
     assert repeats.without_repeats(docs.limit(0), keep=["doc_id"]).count() == 0
 
 
+def test_long_words_built_alike_are_not_repeats(spark):
+    # Made-up words of two letters in an order whose sums of powers of two agree.
+    order = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    rest = " ".join(f"w{i}" for i in range(34))
+    docs = documents(spark, [(1, f"{order} {rest}", "a"), (2, f"{order.translate({97: 98, 98: 97})} {rest}", "a")])
+    assert [r.n_removed for r in repeats.without_repeats(docs, keep=["doc_id"]).collect()] == [0, 0]
+
+
 def test_byte_pairs_equal_the_library(spark, docs):
     import tiktoken
 
@@ -191,19 +199,40 @@ def test_token_counts_equal_the_library(spark, docs):
         assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids) and r.n_bytes == len((r.text or "").encode())
 
 
-def test_embeddings(spark):
+def test_embeddings_of_two_lengths(spark):
     rng = np.random.default_rng(3)
-    base = rng.standard_normal((150, 16))
-    x = np.concatenate((base, base[:60] + 0.1 * rng.standard_normal((60, 16)), base[:5], 2 * base[5:8])).astype("float32")
-    bad = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, [1.0, 2.0]]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000 + i, v) for i, v in enumerate(bad)]
-    found = {r.vec_id: r for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
-    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
-    true = (unit @ unit.T >= 0.95).sum(1) - 1
-    links = np.array([found[i].n_links for i in range(len(x))])
-    assert (links <= true).all() and links.sum() >= 0.9 * true.sum()
-    assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(bad)))
+
+    def made_up(n, d):
+        base = rng.standard_normal((n, d))
+        near = base[: n // 3] + 0.1 * rng.standard_normal((n // 3, d))
+        return np.concatenate((base, near, base[:5], 2 * base[5:8])).astype("float32").astype(float)
+
+    sets = [made_up(150, 16), made_up(40, 12), made_up(3, 1)]
+    rows, start = [], 0
+    for x in sets:
+        rows += [(start + i, v.tolist()) for i, v in enumerate(x)]
+        start += len(x)
+    rows += [(10_000 - i, [0.5] * 3) for i in range(20)]  # one more length, all equal
+    bad = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15]
+    rows += [(20_000 + i, v) for i, v in enumerate(bad)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in embeddings.near_duplicates(df).collect()}
     assert len(found) == len(rows)
+    start = hits = true = 0
+    for x in sets:
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        linked = unit @ unit.T >= 0.95
+        links = np.array([found[start + i].n_links for i in range(len(x))])
+        assert (links <= linked.sum(1) - 1).all()
+        hits, true = hits + links.sum(), true + linked.sum() - len(x)
+        reach = np.linalg.matrix_power(linked.astype(float), len(x)) > 0
+        if links.sum() == linked.sum() - len(x):
+            assert [found[start + i].component_id for i in range(len(x))] == (start + reach.argmax(1)).tolist()
+        start += len(x)
+    assert hits >= 0.95 * true
+    assert all(found[10_000 - i].n_links == 19 and found[10_000 - i].component_id == 9_981 for i in range(20))
+    assert all(found[20_000 + i].n_links == 0 and found[20_000 + i].kept for i in range(len(bad)))
+    assert embeddings.near_duplicates(df.limit(0)).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -285,6 +314,22 @@ def test_toxicity_learns_from_all_windows(spark, monkeypatch):
     assert zorgul >= 3200 + 300 and weight.sum() == 1 + 3699 + 600 // toxicity.WINDOW + 1
 
 
+def test_offsets_count_characters_of_the_original_text():
+    text = "İstanbul zorgul İİ zorgul"
+    words = toxicity._words(text.lower())
+    assert [text[a:b] for a, b in toxicity._places(text, {i for i, w in enumerate(words) if w == "zorgul"})] == ["zorgul", "zorgul"]
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    extra = ["score", "spans", "_text", "ids", "n_tokens", "decoded", "row", "taken", "fingerprint"]
+    docs.select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in extra]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sf001}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == [*docs.columns, *extra, "n_tokens_", "ids_", "decoded_"]
+    assert out.where(" OR ".join(f"{c} <> concat('{c}', doc_id)" for c in extra)).count() == 0 < out.count()
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     out = corpus_pipeline.run(spark, sf001)

@@ -87,7 +87,6 @@ def test_digests_empty_tables_and_clashing_names(spark, tokens):
     assert row.ids_crc32 == zlib.crc32(ids)
     assert packing.pack(df.limit(0), tokens, keep=["doc_id"]).count() == 0
     assert packing.pack(df, tokens).count() == 1
-    with pytest.raises(ValueError, match="start"):
-        packing.pack(df.withColumn("start", F.lit(1)), tokens, keep=["start"])
+    assert "start_" in packing.pack(df.withColumn("start", F.lit(1)), tokens, keep=["start"]).first()
     with pytest.raises(ValueError):
         packing.pack(df, tokens, length=1000)

@@ -38,11 +38,11 @@ def test_whitened_coordinates(spark):
     rows += [(300, rows[0][1]), (301, rows[0][1])]  # repeated vectors
     odd = [(400, None), (401, [None] + [0.1] * 9), (402, [float("nan")] * 10), (403, [float("inf")] * 10), (404, [])]
     df = spark.createDataFrame([(i, v, "n", 1) for i, v in rows + odd], SCHEMA).repartition(4)
-    found = {r.vec_id: r for r in whitening.whiten(df, keep=["vec_id", "_vector"]).collect()}
+    found = {r.vec_id: r for r in whitening.whiten(df, keep=["vec_id", "_vector", "n"]).collect()}
     n = len(rows)
     deviation, explained, centred, covariance = check(rows, n, 10, 8)
     assert set(found) == set(deviation)
-    assert all(found[i].deviation == deviation[i] and found[i].n == n for i in found)
+    assert all(found[i].deviation == deviation[i] and found[i].n_ == n for i in found)
     white = np.array([found[i].whitened for i, _ in rows])
     assert np.abs(white.T @ white / n - np.eye(8)).max() < 1e-9
     assert np.allclose(found[0].explained, explained, rtol=1e-9)

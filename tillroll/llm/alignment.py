@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.llm.byte_level import ByteLevelTokens
-from tillroll.llm.storage import fresh_name, stored
+from tillroll.llm.storage import fresh_fields, fresh_name, stored
 from tillroll.llm.texts import SLICE_ROWS
 
 # Linked id pairs a task gathers, counted once per document, before it writes a block.
@@ -195,7 +195,8 @@ def align(
     `a1,a2|b1;a3|b2,b3`; with `digests` the SHA-256 of that as groups_sha256,
     empty without tokens), and, counting in how many documents two ids are linked:
     n_best (links whose count is the highest of their a id) and count_sum (the sum
-    over all links).
+    over all links).  Where `keep` has one of these names, the new column gets an
+    underscore after it.
 
     Each task gathers the distinct pairs of a block of documents.  Only those are
     counted across the corpus, and the counts go back to the blocks, so no pair is
@@ -203,10 +204,7 @@ def align(
     """
     keep = keep or []
     kept = df.select(*[F.col(f"`{c}`") for c in keep])
-    result = [*MEASURES, T.StructField("groups_sha256" if digests else "groups", T.StringType())]
-    clash = {c.lower() for c in keep} & {f.name for f in [*result, *CORPUS_MEASURES]}
-    if clash:
-        raise ValueError(f"rename the columns {sorted(clash)}, which the result has itself")
+    result = fresh_fields(kept, [*MEASURES, T.StructField("groups_sha256" if digests else "groups", T.StringType())])
     block, links, times, pairs, holders = (fresh_name(kept, x) for x in ("_block", "_links", "_times", "_pairs", "_holders"))
     source = df.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(fresh_name(kept, "_text")))
     inner = [
@@ -259,7 +257,7 @@ def align(
     same_a = Window.partitionBy(F.expr(f"pair div {span}"))
     counts = listed.groupBy("pair").agg(F.sum("docs").alias("count")).withColumn("best", F.col("count") == F.max("count").over(same_a))
     weights = listed.join(counts, "pair").select("block", "at", "count", "best")
-    out = T.StructType([*kept.schema.fields, *result, *CORPUS_MEASURES])
+    out = T.StructType([*kept.schema.fields, *result, *fresh_fields(kept, CORPUS_MEASURES)])
     names = to_arrow_schema(out).names
 
     def weigh(docs: pa.Table, weights: pa.Table) -> pa.Table:

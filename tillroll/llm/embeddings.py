@@ -5,6 +5,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,27 +40,38 @@ class MultiIndex:
         square = lambda a, c: ((a**2).sum(1)[:, None] - 2 * a @ c.T + (c**2).sum(1)).clip(0)
         return square(x[:, :half], self.left), square(x[:, half:], self.right)
 
-    def traverse(self, x: np.ndarray, visits: int) -> np.ndarray:
-        """The nearest `visits` cells of each vector, nearest first.
+    def nearest_cells(self, a: np.ndarray, b: np.ndarray) -> Iterator[int]:
+        """All cells, nearest first, for the distances of one vector's halves.
 
         Multi-sequence traversal: with both lists of centres sorted by distance,
         a heap holds the front of cells whose nearer neighbours were visited.
         """
-        k = len(self.right)
-        visits = min(visits, len(self.left) * k)
-        out = np.empty((len(x), visits), np.int64)
-        for n, (a, b) in enumerate(zip(*self.distances(x))):
-            i_of, j_of = np.argsort(a, kind="stable"), np.argsort(b, kind="stable")
-            a, b, i_of, j_of = a[i_of].tolist(), b[j_of].tolist(), i_of.tolist(), j_of.tolist()
-            front, seen = [(a[0] + b[0], 0, 0)], {(0, 0)}
-            for v in range(visits):
-                _, i, j = heapq.heappop(front)
-                out[n, v] = i_of[i] * k + j_of[j]
-                for cell in ((i + 1, j), (i, j + 1)):
-                    if cell[0] < len(a) and cell[1] < len(b) and cell not in seen:
-                        seen.add(cell)
-                        heapq.heappush(front, (a[cell[0]] + b[cell[1]], *cell))
-        return out
+        k = len(b)
+        i_of, j_of = np.argsort(a, kind="stable"), np.argsort(b, kind="stable")
+        a, b, i_of, j_of = a[i_of].tolist(), b[j_of].tolist(), i_of.tolist(), j_of.tolist()
+        front, seen = [(a[0] + b[0], 0, 0)], {(0, 0)}
+        while front:
+            _, i, j = heapq.heappop(front)
+            yield i_of[i] * k + j_of[j]
+            for cell in ((i + 1, j), (i, j + 1)):
+                if cell[0] < len(a) and cell[1] < k and cell not in seen:
+                    seen.add(cell)
+                    heapq.heappush(front, (a[cell[0]] + b[cell[1]], *cell))
+
+    def traverse(self, x: np.ndarray) -> np.ndarray:
+        """The nearest `visits` cells of each vector, nearest first."""
+        visits = min(self.visits, len(self.left) * len(self.right))
+        return np.array([list(islice(self.nearest_cells(a, b), visits)) for a, b in zip(*self.distances(x))], np.int32).reshape(len(x), visits)
+
+    def visits_between(self, x: np.ndarray, y: np.ndarray) -> list[int]:
+        """How many cells the one of each pair that is sooner visits to reach the other's own cell."""
+        own = lambda a, b: int(a.argmin()) * len(self.right) + int(b.argmin())
+        found = []
+        for of_x, of_y in zip(zip(*self.distances(x)), zip(*self.distances(y))):
+            walks = zip(self.nearest_cells(*of_x), self.nearest_cells(*of_y))
+            goals = own(*of_y), own(*of_x)
+            found.append(next(n for n, cells in enumerate(walks, 1) if cells[0] == goals[0] or cells[1] == goals[1]))
+        return found
 
 
 def _codebook(x: np.ndarray, k: int, rng: np.random.Generator, turns: int = 12) -> np.ndarray:
@@ -76,43 +89,49 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def fit(sample: np.ndarray, vectors: int, cosine: float = COSINE, recall: float = TARGET_RECALL) -> MultiIndex:
-    """Codebooks for `vectors` distinct vectors, and how many cells to visit.
-
-    The number of visits is the least at which, for made-up partners exactly at
-    the threshold, one of the two visits the other's cell with chance `recall`;
-    partners that are closer are found more often.
-    """
+def fit(sample: np.ndarray, vectors: int) -> MultiIndex:
+    """Codebooks for `vectors` distinct vectors."""
     rng, x = np.random.default_rng(42), _unit(sample)
     half, k = x.shape[1] // 2, int(np.clip(np.sqrt(vectors / CELL_VECTORS), 1, 1024))
-    index = MultiIndex(_codebook(x[:, :half], k, rng), _codebook(x[:, half:], k, rng))
-    a = x[rng.choice(len(x), min(len(x), TUNING_VECTORS), replace=False)]
-    noise = rng.standard_normal(a.shape)
-    noise -= (noise * a).sum(1, keepdims=True) * a
-    if x.shape[1] > 1:
-        b = cosine * a + np.sqrt(1 - cosine**2) * _unit(noise)
-        cells = len(index.left) * len(index.right)
-        of_a, of_b = index.traverse(a, cells), index.traverse(b, cells)
-        needed = np.minimum((of_a == of_b[:, :1]).argmax(1), (of_b == of_a[:, :1]).argmax(1)) + 1
-        index.visits = int(np.ceil(np.quantile(needed, recall)))
-    return index
-
-
-def _place(vectors: DataFrame, index: MultiIndex) -> DataFrame:
-    """id, weight, unit vector, own cell and visited cells of every vector."""
+    return MultiIndex(_codebook(x[:, :half], k, rng), _codebook(x[:, half:], k, rng))
+
+
+def visits_for(vectors: DataFrame, index: MultiIndex, cosine: float, recall: float) -> int:
+    """How many cells to visit so that `recall` of all partners are found.
+
+    For each of `vectors`, at most TUNING_VECTORS, a task makes up a partner exactly
+    at the threshold and walks until one of the two reaches the other's cell.  Only
+    the lengths of the walks return.  Partners that are closer are found more often.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = _unit(np.array(batch.column(1).to_pylist(), np.float64))
+                noise = np.array([np.random.default_rng(i).standard_normal(x.shape[1]) for i in batch.column(0).to_pylist()])
+                noise -= (noise * x).sum(1, keepdims=True) * x
+                y = cosine * x + np.sqrt(1 - cosine**2) * _unit(noise)
+                yield pa.RecordBatch.from_arrays([pa.array(index.visits_between(x, y), pa.int64())], names=["visits"])
+
+    needed = vectors.select("id", "embedding").mapInArrow(walk, "visits long").agg(F.percentile("visits", F.lit(recall))).first()[0]
+    return int(np.ceil(needed))
+
+
+def _place(vectors: DataFrame, index: MultiIndex, kind: str) -> DataFrame:
+    """id, weight, vector as numbers of `kind`, own cell and visited cells of every vector."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _unit(np.array(batch.column(2).to_pylist(), np.float64))
-                cells = index.traverse(x, index.visits)
+                cells = index.traverse(x)
+                given = pa.array([np.array(v, kind).tobytes() for v in batch.column(2).to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([v.tobytes() for v in x], pa.binary()), pa.array(cells[:, 0]),
-                     pa.array(list(cells), pa.list_(pa.int64()))],
+                    [batch.column(0), batch.column(1), given, pa.array(cells[:, 0]), pa.array(list(cells), pa.list_(pa.int32()))],
                     names=["id", "weight", "vector", "cell", "visits"],
                 )
 
-    return vectors.select("id", "weight", "embedding").mapInArrow(place, "id long, weight long, vector binary, cell long, visits array<long>")
+    return vectors.select("id", "weight", "embedding").mapInArrow(place, "id long, weight long, vector binary, cell int, visits array<int>")
 
 
 def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +149,7 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = new
 
 
-def _links(placed: DataFrame, cosine: float) -> DataFrame:
+def _links(placed: DataFrame, cosine: float, kind: str) -> DataFrame:
     """Per comparison and vector: the linked weight, and an edge that keeps them connected.
 
     A vector that visits a cell meets the cell's members.  Both sides of a cell
@@ -151,7 +170,7 @@ def _links(placed: DataFrame, cosine: float) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         own = group["member"].to_numpy(bool)
-        x = np.frombuffer(b"".join(group["vector"]), np.float64).reshape(len(group), -1)
+        x = _unit(np.frombuffer(b"".join(group["vector"]), kind).reshape(len(group), -1).astype(np.float64))
         i, j = np.nonzero(x[~own] @ x[own].T >= cosine)
         a, b = np.flatnonzero(~own)[i], np.flatnonzero(own)[j]
         ids, cells, visits, weight = group["id"].to_numpy(), group["cell"].to_numpy(), group["visits"].to_numpy(), group["weight"].to_numpy()
@@ -169,6 +188,17 @@ def _links(placed: DataFrame, cosine: float) -> DataFrame:
     return both.groupBy("at", "p", "m").applyInPandas(compare, "id long, links long, edge long")
 
 
+def _search(distinct: DataFrame, kind: str, cosine: float, recall: float) -> DataFrame:
+    """Links between distinct vectors of one length."""
+    chosen = distinct.orderBy(F.xxhash64("embedding"), "id")
+    sample = chosen.limit(TRAINING_VECTORS).select("embedding").toArrow()
+    index = fit(np.array(sample.column(0).to_pylist(), np.float64), distinct.count())
+    # Vectors of one component have no partner exactly at the threshold.
+    if index.left.shape[1]:
+        index.visits = visits_for(chosen.limit(TUNING_VECTORS), index, cosine, recall)
+    return stored(_links(stored(_place(distinct, index, kind), "embeddings"), cosine, kind), "embeddings")
+
+
 def near_duplicates(
     vectors: DataFrame, embedding: str = "embedding", vec_id: str = "vec_id", cosine: float = COSINE, recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -176,30 +206,29 @@ def near_duplicates(
 
     No pair below the threshold is linked; of those above, `recall` or more are
     found.  Equal vectors collapse before the search and are always linked.
-    Vectors that are null, empty, zero, of another length than most, or hold null
-    or non-finite components link with nothing.
+    Vectors of different lengths have no cosine; each length gets an index of its
+    own.  Vectors that are null, empty, zero, or hold null or non-finite components
+    link with nothing.
 
     Returns vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable) and kept (whether that is the row itself).
     """
+    source = F.col(f"`{embedding}`")
+    kind = "<f4" if vectors.select(source).schema[0].dataType.simpleString() == "array<float>" else "<f8"
     rows = numbered(
-        vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{embedding}`").cast("array<double>").alias("embedding")),
-        "row", "embeddings",
+        vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), source.cast("array<double>").alias("embedding")), "row", "embeddings"
     )
-    lengths = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    good = (F.size("embedding") == (lengths.n if lengths else 0)) & finite & F.exists("embedding", lambda v: v != 0)
-    good = F.coalesce(good, F.lit(False))
+    good = F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
     distinct = stored(
         rows.where(good).groupBy("embedding").agg(F.min("row").alias("id"), F.count(F.lit(1)).alias("weight"), F.min("vec_id").alias("least")), "embeddings"
     )
-    n = distinct.count()
     alone = rows.where(~good).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    found = alone
-    if n:
-        chosen = distinct.orderBy(F.xxhash64("embedding"), "id").limit(TRAINING_VECTORS).select("embedding").toArrow()
-        index = fit(np.array(chosen.column(0).to_pylist(), np.float64), n, cosine, recall)
-        links = stored(_links(stored(_place(distinct, index), "embeddings"), cosine), "embeddings")
+    # One turn per vector length, of which a table holds as many as models made it.
+    lengths = [r.n for r in distinct.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()]
+    found = [_search(distinct.where(F.size("embedding") == n), kind, cosine, recall) for n in lengths]
+    if found:
+        links = reduce(DataFrame.union, found)
         groups = connected_components(links.select("id", "edge"))
         counted = (
             distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -209,5 +238,5 @@ def near_duplicates(
         members = stored(
             counted.join(least, "component").select("embedding", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id"), "embeddings"
         )
-        found = alone.union(rows.where(good).join(members, "embedding").select("vec_id", "n_links", "component_id"))
-    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+        alone = alone.union(rows.where(good).join(members, "embedding").select("vec_id", "n_links", "component_id"))
+    return alone.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score(docs, model, keep=["doc_id"])
     return scores.select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
-        F.size("spans").cast("long").alias("toxic_words"),
+        F.size("spans").cast("long").alias("toxic_words"), "spans",
     )
 
 

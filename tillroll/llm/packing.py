@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.llm.byte_level import ByteLevelTokens
-from tillroll.llm.storage import fresh_name
+from tillroll.llm.storage import fresh_fields, fresh_name
 
 LENGTH = 1024
 SEPARATOR = 0
@@ -120,7 +120,8 @@ def pack(
     `keep`, start (ids of the document before it), length, ids (little-endian
     unsigned 32-bit integers; with `digests` their CRC-32 as ids_crc32 instead),
     doc_tokens (ids of the whole document), sequence_id and offset (place in the
-    sequence).  Names of `keep` that clash with these are an error.
+    sequence).  Where `keep` has one of these names, the new column gets an underscore
+    after it.
 
     Each task packs the rows of its partition; nothing is shuffled.
     """
@@ -128,12 +129,9 @@ def pack(
         raise ValueError(f"length must be a power of two, {STEP} at least")
     keep = keep or []
     made = [DIGEST if f.name == "ids" and digests else f for f in PIECE]
-    clash = {c.lower() for c in keep} & {f.name for f in made}
-    if clash:
-        raise ValueError(f"rename the columns {sorted(clash)}, which the result has itself")
     kept = df.select(*[F.col(f"`{c}`") for c in keep])
     source = df.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(fresh_name(kept, "_text")))
-    schema = T.StructType([*kept.schema.fields, *made])
+    schema = T.StructType([*kept.schema.fields, *fresh_fields(kept, made)])
     arrow = to_arrow_schema(schema)
     closes, opens = _sentence_tokens(tokens)
 

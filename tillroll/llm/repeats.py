@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.storage import numbered, stored
 from tillroll.llm.texts import map_texts
@@ -63,6 +64,14 @@ class Passages:
         h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
 
+    def digests(self, k: int, at: np.ndarray) -> np.ndarray:
+        """XXH3 of the bytes of the runs of k words that start at the words `at`.
+
+        Sums of powers can agree for long words built alike; this reads every byte.
+        """
+        joined = memoryview(b" ".join(self.words))
+        return np.array([xxh3_64_intdigest(joined[a:b]) for a, b in zip(self.starts[at].tolist(), self.ends[at + k - 1].tolist())], np.uint64)
+
 
 _SENT = T.StructType(
     [T.StructField("bucket", T.IntegerType())] + [T.StructField(x, T.BinaryType()) for x in ("keys", "asks", "rows", "places")]
@@ -70,6 +79,12 @@ _SENT = T.StructType(
 _SENT_ARROW = pa.schema([("bucket", pa.int32())] + [(x, pa.binary()) for x in ("keys", "asks", "rows", "places")])
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted `values`, and where each begins, with the length at the end."""
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
+    return values[starts], np.append(starts, len(values))
+
+
 def _send(all_: np.ndarray, asked: np.ndarray, rows: np.ndarray, places: np.ndarray, bits: int, key: type, turn: int) -> pa.RecordBatch:
     """What a task tells each bucket about the hashes `all_` it has seen.
 
@@ -87,15 +102,12 @@ def _send(all_: np.ndarray, asked: np.ndarray, rows: np.ndarray, places: np.ndar
     out = [(turn % (1 << bits), b"", b"", rows[known].tobytes(), places[known].tobytes())] if known.any() else []
     order = np.argsort(index[~known], kind="stable")
     index, rows, places = index[~known][order], rows[~known][order], places[~known][order]
-    edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    edges = np.append(edges, len(keys))
+    # Only buckets that get a hash; their number grows with the corpus.
+    buckets, edges = _runs(keys >> np.uint64(64 - bits))
     cuts = np.searchsorted(index, edges)
-    for b in range(1 << bits):
-        if edges[b] < edges[b + 1]:
-            part = keys[edges[b] : edges[b + 1]]
-            part = (part >> np.uint64(32 - bits)).astype(np.uint32) if key is np.uint32 else part
-            of = slice(cuts[b], cuts[b + 1])
-            out.append((b, part.tobytes(), (index[of] - edges[b]).astype(np.uint32).tobytes(), rows[of].tobytes(), places[of].tobytes()))
+    for b, i, j, c, d in zip(buckets.tolist(), edges, edges[1:], cuts, cuts[1:]):
+        part = (keys[i:j] >> np.uint64(32 - bits)).astype(np.uint32) if key is np.uint32 else keys[i:j]
+        out.append((b, part.tobytes(), (index[c:d] - i).astype(np.uint32).tobytes(), rows[c:d].tobytes(), places[c:d].tobytes()))
     return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*out), _SENT_ARROW)], schema=_SENT_ARROW)
 
 
@@ -141,10 +153,8 @@ def _repeated(texts: DataFrame, find: Callable, bits: int, key: type) -> DataFra
         # Packed by the group of texts they belong to, so few rows travel.
         to = (rows ^ (rows >> 33)) % (1 << bits)
         order = np.argsort(to, kind="stable")
-        ends = np.searchsorted(to[order], np.arange((1 << bits) + 1))
-        out = [
-            (g, rows[order[i:j]].tobytes(), places[order[i:j]].tobytes()) for g, (i, j) in enumerate(zip(ends[:-1], ends[1:])) if i < j
-        ]
+        groups, ends = _runs(to[order])
+        out = [(g, rows[order[i:j]].tobytes(), places[order[i:j]].tobytes()) for g, i, j in zip(groups.tolist(), ends, ends[1:])]
         return pd.DataFrame(out, columns=["texts", "rows", "places"]).astype({"texts": "int32"})
 
     def gather(part: pd.DataFrame) -> pd.DataFrame:
@@ -169,8 +179,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     Blocks of about half a window that don't overlap serve as anchors, so every
     window holds one.  All runs of a block's length, at every word, probe
     the anchors.  Only windows around an anchor that occurs elsewhere are then
-    compared whole; together they cover the maximal repeats.  Windows are
-    compared by 64-bit hashes: at 10^13 windows one in a million could match wrongly.
+    compared whole, by a 64-bit hash of all their bytes; together they cover the
+    maximal repeats.  A false hit of an anchor costs a comparison, no word.
     """
     block = (window + 1) // 2
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -184,7 +194,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     def around(text: Passages, blocks: np.ndarray) -> tuple:
         at = np.unique(blocks[:, None] * block - np.arange(window - block + 1))
         at = at[(at >= 0) & (at <= len(text.words) - window)]
-        return text.hashes(window, at), np.arange(len(at)), at
+        return text.digests(window, at), np.arange(len(at)), at
 
     found = stored(_repeated(texts, anchors, bits, np.uint32), "repeats")
     candidates = texts.join(found, "row").select("row", "text", "places")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.sources.staging import run_dir, stored
 
-__all__ = ["fresh_name", "numbered", "row_numbers", "run_dir", "stored", "without_rows"]
+__all__ = ["fresh_fields", "fresh_name", "numbered", "row_numbers", "run_dir", "stored", "without_rows"]
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
@@ -18,6 +19,11 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def fresh_fields(df: DataFrame, fields: list[T.StructField]) -> list[T.StructField]:
+    """`fields`, each under a name that no column of `df` has."""
+    return [T.StructField(fresh_name(df, f.name), f.dataType) for f in fields]
+
+
 def row_numbers(column: str | None = None) -> Column:
     """The numbers in `column`, or without one new numbers for rows about to be stored.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillroll.llm.storage import fresh_fields, fresh_name
+
 # Rows handled at once inside a task; bounds the Python objects that are alive.
 SLICE_ROWS = 256
 
@@ -20,10 +22,12 @@ def map_texts(
     """Columns `keep` of `df` and the fields of `result` computed from `text`.
 
     `build` runs once per task and returns a function from a list of texts to
-    one tuple per text.  A null text is passed as the empty string.
+    one tuple per text.  A null text is passed as the empty string.  A result whose
+    name a column of `keep` has already gets an underscore after its name.
     """
-    source = df.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
-    schema = T.StructType([*source.schema.fields[:-1], *result.fields])
+    kept = df.select(*[F.col(f"`{c}`") for c in keep])
+    source = df.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(f"`{text}`"), F.lit("")).alias(fresh_name(kept, "_text")))
+    schema = T.StructType([*kept.schema.fields, *fresh_fields(kept, result.fields)])
     arrow = to_arrow_schema(schema)
     fields = [arrow.field(i) for i in range(len(keep), len(schema))]
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.storage import fresh_name
 from tillroll.llm.texts import map_texts
 
 # Labelled documents the model is fitted on, at most.
@@ -264,12 +263,22 @@ def _finder(model: Model):
     return find
 
 
+def _places(text: str, words: set[int]) -> list[tuple[int, int]]:
+    """Where the words of these numbers, counted in the lower-cased text, lie in `text`."""
+    lower = text.lower()
+    found = [m.span() for i, m in enumerate(re.finditer(r"[^\W\d_]+", lower)) if i in words]
+    if len(lower) != len(text):  # some letters become two
+        at = [i for i, c in enumerate(text) for _ in c.lower()]
+        found = [(at[a], at[b - 1] + 1) for a, b in found]
+    return found
+
+
 def score(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Columns `keep`, score (0 to 1) and the offending spans of every text.
 
     The score rises with the expected number of toxic words.  Spans are
-    (start, end) in characters of the lower-cased text, end exclusive, of words
-    that are toxic with a chance of at least one half.  Null and empty texts get
+    (start, end) in characters of the text, end exclusive, of words that are toxic
+    with a chance of at least one half.  Null and empty texts get
     the score of a text without evidence and no spans.
     """
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
@@ -284,7 +293,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | N
                 return model.score(0.0, length), []
             chances = model.marginals(at, evidence, length)
             toxic = {t for t, p in zip(at, chances) if p >= 0.5}
-            places = [m.span() for i, m in enumerate(re.finditer(r"[^\W\d_]+", text.lower())) if i in toxic] if toxic else []
+            places = _places(text, toxic) if toxic else []
             return model.score(sum(chances), length), [{"start": a, "end": b} for a, b in places]
 
         return lambda texts: list(map(one, texts))
@@ -300,6 +309,7 @@ def held_out(doc_id: Column) -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:
     """`docs` without the documents that score `threshold` or more, columns unchanged."""
     model = fit(docs, labels.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False))), text, doc_id)
-    copy = fresh_name(docs, "_text")
-    scored = score(docs.withColumn(copy, F.col(f"`{text}`")), model, copy, docs.columns)
-    return scored.where(F.col("score") < threshold).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Plain numbers as names, so that no column of `docs` is taken for a score.
+    numbers = [str(i) for i in range(len(docs.columns))]
+    scored = score(docs.toDF(*numbers), model, numbers[docs.columns.index(text)], numbers)
+    return scored.where(F.col("score") < threshold).select(*numbers).toDF(*docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.llm.storage import fresh_name, stored
+from tillroll.llm.storage import fresh_fields, fresh_name, stored
 
 COMPONENTS = 8
 # A component becomes floor(SCALE * c) + OFFSET; larger ones than LIMIT count as LIMIT.
@@ -138,7 +138,8 @@ def whiten(df: DataFrame, embedding: str = "embedding", keep: list[str] | None =
     `grid`; null beyond 38 digits), whitened (one coordinate per component, largest variance first),
     explained (each component's share of the variance) and identity_error (the
     largest difference of the coordinates' covariance from the identity).  There
-    are fewer components where the vectors vary in fewer directions.
+    are fewer components where the vectors vary in fewer directions.  Where `keep`
+    has one of these names, the new column gets an underscore after it.
     """
     keep = keep or []
     kept = df.select(*[F.col(f"`{c}`") for c in keep])
@@ -146,10 +147,12 @@ def whiten(df: DataFrame, embedding: str = "embedding", keep: list[str] | None =
     vectors = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{embedding}`").cast("array<double>").alias(name))
     usable = F.forall(name, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     vectors = vectors.where((F.size(name) > 0) & usable)
-    schema = T.StructType([*kept.schema.fields, *RESULT])
+    *made, error = fresh_fields(kept, [*RESULT, T.StructField("identity_error", T.DoubleType())])
+    schema = T.StructType([*kept.schema.fields, *made])
+    white_name = made[2].name
     names = to_arrow_schema(schema).names
     spark = df.sparkSession
-    out = spark.createDataFrame([], schema).withColumn("identity_error", F.lit(None).cast("double"))
+    out = spark.createDataFrame([], schema).withColumn(error.name, F.lit(None).cast("double"))
     # One turn per vector length, of which a table holds as many as models made it.
     for (length,) in vectors.select(F.size(name)).distinct().collect():
         same = vectors.where(F.size(name) == length)
@@ -165,14 +168,14 @@ def whiten(df: DataFrame, embedding: str = "embedding", keep: list[str] | None =
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=names)
 
         white = stored(same.mapInArrow(apply, schema), "whitened")
-        out = out.unionByName(white.withColumn("identity_error", F.lit(_identity_error(white, len(model.variances)))))
+        out = out.unionByName(white.withColumn(error.name, F.lit(_identity_error(white, white_name, len(model.variances)))))
     return out
 
 
-def _identity_error(white: DataFrame, components: int) -> float:
+def _identity_error(white: DataFrame, name: str, components: int) -> float:
     """How far the covariance of the written coordinates is from the identity."""
     pairs = [(i, j) for i in range(components) for j in range(i + 1)]
     if not pairs:
         return 0.0
-    found = white.select(*[F.covar_pop(F.get("whitened", F.lit(i)), F.get("whitened", F.lit(j))) for i, j in pairs]).first()
+    found = white.select(*[F.covar_pop(F.get(name, F.lit(i)), F.get(name, F.lit(j))) for i, j in pairs]).first()
     return max(abs(value - (i == j)) for value, (i, j) in zip(found, pairs))

@@ -1,5 +1,6 @@
 """Segment history, campaign results, SKU pairs and receipt totals against plain counts."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal as D
@@ -10,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.example_data import AS_OF, example_dataset
 from tillroll import Dataset, jobs
-from tillroll.plans import offers
+from tillroll.plans import cards, offers, reference_sql
 from tillroll.plans.catalogue import sku_bought_together
 from tillroll.plans.customers import customers, monthly_segments, segment_moves
 from tillroll.schemas import SCHEMAS
@@ -120,3 +121,19 @@ def test_campaign_results(spark):
     expected["average_check", 1, "Tea", 5] = (1, check, tea, True)
     expected["cross_sell", 1, "Black tea", 5] = (1, check, sum(black, D(0)), bool(black))
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_retention_and_shared_cards(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if folder != "odd":  # its analysis time is missing
+        assert_same_rows(jobs.customer_retention(spark, path), *duckdb_rows(path, reference_sql.CUSTOMER_RETENTION))
+    assert_same_rows(jobs.shared_cards(spark, path), *duckdb_rows(path, cards.SHARED_CARDS))
+
+
+def test_cards_shared_across_hours_and_between_other_receipts(spark):
+    at = lambda *t: datetime(2022, 1, 1, *t)
+    rows = [(1, 7, 1, at(9, 55)), (2, 7, 1, at(10, 0)), (3, 7, 2, at(10, 5)), (3, 7, 2, at(10, 5)), (4, 7, None, at(10, 5)), (5, 7, 2, at(10, 10, 1))]
+    rows += [(6, 8, 1, at(9, 0)), (7, 8, 2, at(9, 10, 1)), (8, 9, 1, at(23, 55)), (9, 9, 3, datetime(2022, 1, 2, 0, 5))]
+    df = spark.createDataFrame([(t, c, D(1), d, s) for t, c, s, d in rows], SCHEMAS["receipts"])
+    assert sorted(map(tuple, cards.shared_cards(df).collect())) == [(7, 5, 3, 2, at(9, 55)), (9, 2, 2, 2, at(23, 55))]

@@ -104,3 +104,18 @@ def test_line_quarantine(spark):
     assert report() == {"required": (1, 0, 1), "unknown_sku": (1, 0, 1), "no_receipt": (1, 0, 1)}
     assert (99, 10) in {(r.transaction_id, r.sku_id) for r in store.accepted().collect()}
     assert store.accepted().count() == 11 and store.quarantined().count() == 3
+
+
+def test_a_batch_writes_as_little_after_many_as_at_first(spark, tmp_path):
+    ds, store = example_dataset(spark), LineStore(spark, str(tmp_path))
+    line = ds.checks.limit(1)
+    for batch in range(12):
+        assert store.add(str(batch), line, ds.receipts, ds.sku)
+    assert not store.add("3", line, ds.receipts, ds.sku)
+    sizes = {sum(f.stat().st_size for f in folder.glob("*.parquet")) for folder in (tmp_path / "ledger").iterdir()}
+    assert max(sizes) - min(sizes) < 20 and store.accepted().count() == 12
+    # Lines of a run that stopped before its ledger row don't count.
+    (next((tmp_path / "ledger").glob("batch=5")) / "_SUCCESS").unlink()
+    assert not store.add("5", line, ds.receipts, ds.sku)
+    ds.checks.selectExpr("*", "'x' AS reason", "'x' AS held_for").write.parquet(f"{tmp_path}/lines/run=stopped/accepted=false")
+    assert store.quarantined().count() == 0

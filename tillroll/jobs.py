@@ -15,7 +15,7 @@ from tillroll.dataset import Dataset
 from tillroll.session import new_run_dir
 from tillroll.sources.staging import stored
 from tillroll.sources.tables import read_table, write_version
-from tillroll.plans import catalogue, customers as cust, facts, groups as grp, offers as off
+from tillroll.plans import cards, catalogue, customers as cust, facts, groups as grp, offers as off
 from tillroll.plans import validation as val
 
 # Example parameters of the three offer kinds.
@@ -85,6 +85,16 @@ def customer_store_visits(spark, folder) -> DataFrame:
     return cust.customer_store_visits(_ds(spark, folder).lines)
 
 
+def customer_retention(spark, folder) -> DataFrame:
+    """Share of each month's new customers that still buys in later months."""
+    return cust.customer_retention(_ds(spark, folder).lines)
+
+
+def shared_cards(spark, folder) -> DataFrame:
+    """Cards used in two stores within ten minutes."""
+    return cards.shared_cards(_ds(spark, folder).receipts)
+
+
 def customer_segment_moves(spark, folder, target=None) -> DataFrame:
     """Store every month's customer segments; returns the moves between them.
 

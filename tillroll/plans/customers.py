@@ -329,3 +329,24 @@ def segment_moves(segments: DataFrame) -> DataFrame:
         segments.select("snapshot_date", before.alias("previous_segment"), F.col("customer_segment").alias("segment"))
         .groupBy("snapshot_date", "previous_segment", "segment").agg(F.count(F.lit(1)).alias("customers"))
     )
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, the share that buys in each later one.
+
+    One row per cohort and calendar month up to the latest in `lines`, also for
+    months in which nobody of the cohort bought.
+    """
+    month = F.trunc(F.col("transaction_datetime").cast("date"), "month")
+    # A customer has at most one row per month here.
+    bought = lines.select("customer_id", month.alias("month")).distinct().select(
+        F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month"), "month"
+    )
+    active = stored(bought.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active")), "cohorts")
+    latest = active.agg(F.max("month")).first()[0]
+    every = F.explode(F.sequence("cohort_month", F.lit(latest).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    cohorts = active.where("month = cohort_month").select("cohort_month", F.col("active").alias("customers"), every)
+    return cohorts.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "customers",
+        F.coalesce("active", F.lit(0)).alias("active"), (F.coalesce("active", F.lit(0)) / F.col("customers")).alias("retention"),
+    )

@@ -56,9 +56,12 @@ def receipt_owners(ds) -> DataFrame:
     return receipts.join(card_owner, "customer_card_id").dropDuplicates(["transaction_id"])
 
 
-def common_data(ds, as_of: datetime) -> DataFrame:
+def common_data(ds, as_of: datetime, owners: DataFrame | None = None) -> DataFrame:
     """One row per receipt line with every partner present.
 
+    `owners` may hold `receipt_owners(ds)`, stored, for callers that join many
+    batches of lines to the same receipts.
+
     Repeated lines and repeated price rows each give their own rows; a line
     missing a receipt, card, customer, SKU, group or price drops out.
     """
@@ -70,7 +73,7 @@ def common_data(ds, as_of: datetime) -> DataFrame:
     lines = (
         ds.checks.join(sku, "sku_id")
         .join(groups, "group_id")
-        .join(receipt_owners(ds), "transaction_id")
+        .join(receipt_owners(ds) if owners is None else owners, "transaction_id")
         .join(prices, ["sku_id", "transaction_store_id"])
         .withColumn("analysis_formation", F.lit(as_of).cast("timestamp_ntz"))
     )

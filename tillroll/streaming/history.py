@@ -14,12 +14,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.facts import HISTORY_KEYS, common_data, purchase_history
+from tillroll.plans.facts import HISTORY_KEYS, common_data, purchase_history, receipt_owners
+from tillroll.sources.staging import stored
 
 
 def line_contributions(ds, lines_stream: DataFrame, as_of: datetime) -> DataFrame:
-    """Lines of the stream joined to the static tables, as common-data rows."""
-    return common_data(ds.with_tables(checks=lines_stream), as_of)
+    """Lines of the stream joined to the static tables, as common-data rows.
+
+    Receipts are joined to their customers once, before the stream starts.
+    """
+    return common_data(ds.with_tables(checks=lines_stream), as_of, stored(receipt_owners(ds), "receipt-owners"))
 
 
 def contribution_rows(lines: DataFrame) -> DataFrame:

@@ -255,6 +255,17 @@ def test_loser_tree_merges_runs(k):
     assert list(warc.merge_runs(runs, lambda x: x)) == sorted(x for r in runs for x in r)
 
 
+def test_histories_merge_captures_of_all_archives(spark):
+    rng = random.Random(6)
+    rows = [
+        (f"k{rng.randrange(4)}", f"2024-01-0{rng.randrange(1, 4)}", rng.choice([None, 1, 2]), f"a{i % 5}", i, "response", None, "d", 1) for i in range(400)
+    ]
+    index = spark.createDataFrame(rows, warc._INDEX).repartition(6)
+    found = [tuple(r) for r in warc.capture_histories(index, 3).collect()]
+    assert found == sorted(rows, key=warc._capture)
+    assert warc.capture_histories(index.limit(0)).count() == 0
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "a@b.com_c@d.org call +49 (030) 1234567 or 10.0.0.255, 10.0.0.256; 4111 1111 1111 1111 and 4111111111111112"

@@ -108,7 +108,8 @@ def mix(
     """How many copies of each document a mix of the sources takes.
 
     A document's size is its number of words.  Every document of a source has
-    the same expected copies, target / source size.  The whole part is certain;
+    the same expected copies, target / source size, but for the last BLOCK or fewer
+    of a source: there nearness to the target goes first.  The whole part is certain;
     the rest is rounded by dependent rounding, block by block, and what each
     block leaves open meets in new blocks, until one document per source is
     left.  So the words taken miss a source's target by less than the size of

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from tillroll.session import default_partitions
 REVISIT_BYTES = 1000
 # Payload bytes per archive file, before compression.
 ARCHIVE_BYTES = 16 << 20
+# Index entries that a task merges, about.
+RANGE_ENTRIES = 250_000
 _END = "\r\n\r\n"
 
 
@@ -163,29 +166,36 @@ def merge_runs(runs: list[Iterable], key: Callable) -> Iterator:
         settle(run)
 
 
+def _entries(parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a run, made into Python values a few at a time."""
+    for part in parts:
+        for start in range(0, part.num_rows, 100):
+            yield from zip(*(c.to_pylist() for c in part.slice(start, 100).columns))
+
+
 def capture_histories(index: DataFrame, partitions: int | None = None) -> DataFrame:
     """Index entries in the order of URL key, time and page, across all archives.
 
     Ranges of that order are dealt to tasks, so a much-captured URL is split by
-    time.  Each task gets a sorted run from every archive and merges them.
+    time.  Each task gets a sorted run from every archive, holds them packed as
+    they came, and merges them as streams.  Without `partitions` the ranges are
+    sized by the number of entries, so a task's share doesn't grow with the index.
     """
     order = ["url_key", "captured", "page_id", "archive", "offset"]
-    n = partitions or default_partitions(index.sparkSession)
+    n = partitions or max(default_partitions(index.sparkSession), index.count() // RANGE_ENTRIES + 1)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[tuple]] = {}
+        runs: dict[str, list[pa.RecordBatch]] = {}
         schema = None
         for batch in batches:
             schema = batch.schema
-            for entry in zip(*(c.to_pylist() for c in batch.columns)):
-                runs.setdefault(entry[3], []).append(entry)
-        part = []
-        for entry in merge_runs(list(runs.values()), _capture):
-            part.append(entry)
-            if len(part) == 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*part), schema)], schema=schema)
-                part = []
-        if part:
+            start = 0
+            for name, same in groupby(batch.column(3).to_pylist()):  # rows come archive by archive
+                size = len(list(same))
+                runs.setdefault(name, []).append(batch.slice(start, size))
+                start += size
+        merged = merge_runs([_entries(parts) for parts in runs.values()], _capture)
+        while part := list(islice(merged, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*part), schema)], schema=schema)
 
     return index.repartitionByRange(n, *order).sortWithinPartitions("archive", *order).mapInArrow(merge, _INDEX)
@@ -203,4 +213,4 @@ def archive_pages(pages: DataFrame, path: str, **columns: str) -> DataFrame:
         index.where("record_type = 'response'").join(index.where("refers_to IS NOT NULL").select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
         .groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("length")), "warc")
     whole = index.join(responses, ["refers_to", "payload_digest"], "left").withColumn("payload_bytes", F.coalesce("payload_bytes", "length"))
-    return capture_histories(whole.select(*index.columns))
+    return capture_histories(stored(whole.select(*index.columns), "warc"))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -291,6 +292,39 @@ def test_international_numbers_are_offered_as_phones(spark):
     assert [k for *_, k, _ in pii.candidates("4222222222222 4222222222223", [])] == ["card"]
 
 
+def plain_spans(text):
+    """The fixed patterns, each searched for as it is written."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    ]
+    found = [(m.start(), m.end(), kind) for kind, pattern, fits in kinds for m in re.finditer(pattern, text) if fits(m)]
+    return sorted(found, key=lambda s: (s[0], pii.KINDS.index(s[2])))
+
+
+def test_fixed_patterns_equal_a_plain_search():
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choice("0123456789012345 .-+@()ab\n") for _ in range(rng.randrange(60)))
+        assert pii.fixed_spans(text) == plain_spans(text), text
+
+
+def test_loosely_written_numbers_are_found(spark):
+    rng = random.Random(9)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    # Made-up telephone numbers, and numbers of the same length that are none.
+    phones = [f"please call 0049 {digits(3)} {digits(7)} today" for _ in range(150)] + [f"my tel 00{rng.choice(['33', '44'])} {digits(9)}." for _ in range(150)]
+    others = [f"see order {digits(10)} again" for _ in range(150)] + [f"release build {digits(4)}.{digits(4)}.{digits(2)} came" for _ in range(150)]
+    docs = documents(spark, [(i, t, "a") for i, t in enumerate(phones + others)])
+    found = {r.doc_id for r in pii.find(docs, pii.fit(docs), keep=["doc_id"]).collect() if any(s.kind == "phone" for s in r.spans)}
+    right = sum(i < len(phones) for i in found)
+    assert right >= 0.95 * len(phones) and right >= 0.95 * len(found)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(2)
     # Made-up words; a toxic text holds forms of one made-up insult.

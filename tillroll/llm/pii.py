@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -128,34 +130,59 @@ def votes(text: str, start: int, end: int, kind: str) -> tuple[int, ...]:
     return form, size, known, context
 
 
-def fit(docs: DataFrame, text: str = "text") -> dict[tuple[str, tuple[int, ...]], float]:
-    """The chance that a span is personal data, by kind and votes.
+# Values of each span feature: number of digits, separators, and the word before, by hash.
+FEATURES = (21, 7, 33)
 
-    Votes are counted over all documents; there are at most 4 x 81 combinations.
-    For each kind, expectation-maximisation estimates how reliable each labeler
-    is and how likely each combination is personal.  A logistic classifier of
-    the votes, fitted to those estimates, smooths them.
+
+def features(text: str, start: int, end: int) -> tuple[int, ...]:
+    """What the classifier sees of a span and its context besides the votes."""
+    span = text[start:end]
+    signs = set(re.findall(r"[ ().-]", span))
+    before = re.findall(r"[^\W\d_]+", text[max(0, start - 24) : start].lower())
+    return (
+        min(len(_NOT_DIGITS.sub("", span)), 20),
+        6 if len(signs) > 1 else 1 + " -.()".index(*signs) if signs else 0,
+        crc32(before[-1].encode("utf-8", "replace")) % 32 if before else 32,
+    )
+
+
+def _design(x: np.ndarray) -> np.ndarray:
+    """Votes as they are, and a column for each value of each feature."""
+    shown = [x[:, 4 + i : 5 + i] == np.arange(size) for i, size in enumerate(FEATURES)]
+    return np.hstack([np.ones((len(x), 1)), x[:, :4], *shown]).astype(float)
+
+
+def fit(docs: DataFrame, text: str = "text") -> dict[str, np.ndarray]:
+    """Weights of a span classifier for each kind that occurs.
+
+    Votes and features are counted over all documents; however many there are, the
+    combinations are bounded.  For each kind, expectation-maximisation estimates
+    from the votes alone how reliable each labeler is and how likely each
+    combination is personal.  A logistic classifier of votes, span and context
+    then learns from these estimates.
     """
+    names = ["kind", *"abcdefg"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
             for value in batch.column(0):
                 t = value.as_py() or ""
-                seen.update((kind, *votes(t, a, b, kind)) for a, b, kind, _ in candidates(t, fixed_spans(t)))
+                seen.update((kind, *votes(t, a, b, kind), *features(t, a, b)) for a, b, kind, _ in candidates(t, fixed_spans(t)))
         if seen:
             columns = [*zip(*seen), list(seen.values())]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in columns], names=["kind", "a", "b", "c", "d", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in columns], names=[*names, "n"])
 
-    counted = docs.select(F.col(f"`{text}`")).mapInArrow(count, "kind string, a long, b long, c long, d long, n long")
-    rows = counted.groupBy("kind", "a", "b", "c", "d").agg(F.sum("n").alias("n")).orderBy("kind", "a", "b", "c", "d").collect()
-    chances = {}
+    counted = docs.select(F.col(f"`{text}`")).mapInArrow(count, "kind string, " + ", ".join(f"{c} long" for c in names[1:]) + ", n long")
+    rows = counted.groupBy(*names).agg(F.sum("n").alias("n")).orderBy(*names).collect()
+    weights = {}
     for kind in KINDS:
-        own = [r for r in rows if r.kind == kind]
-        if own:
-            x, n = np.array([[r.a, r.b, r.c, r.d] for r in own]), np.array([r.n for r in own], float)
-            chances |= {(kind, tuple(v)): float(p) for v, p in zip(x.tolist(), _classify(x, _estimate(x, n), n))}
-    return chances
+        own = np.array([r[1:] for r in rows if r.kind == kind], float)
+        if len(own):
+            patterns, of = np.unique(own[:, :4], axis=0, return_inverse=True)
+            soft = _estimate(patterns, np.bincount(of.ravel(), own[:, -1]))[of.ravel()]
+            weights[kind] = _classify(_design(own[:, :-1]), soft, own[:, -1])
+    return weights
 
 
 def _estimate(x: np.ndarray, n: np.ndarray, turns: int = 50) -> np.ndarray:
@@ -173,20 +200,19 @@ def _estimate(x: np.ndarray, n: np.ndarray, turns: int = 50) -> np.ndarray:
 
 
 def _classify(x: np.ndarray, soft: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Predictions of a logistic regression on votes, fitted to soft labels by Newton's method."""
-    x = np.column_stack([np.ones(len(x)), x])
+    """Weights of a logistic regression on soft labels, by Newton's method."""
     w, penalty = np.zeros(x.shape[1]), 0.5 * np.eye(x.shape[1])
     share = n / n.sum() * min(n.sum(), 1000)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (share * (soft - p)) - penalty @ w)
-    return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return w
 
 
 _SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("fixed", T.BooleanType())])
 
 
-def find(docs: DataFrame, chances: dict, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def find(docs: DataFrame, weights: dict[str, np.ndarray], text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Columns `keep` and spans: (start, end, kind, fixed) by start, then kind.
 
     Offsets count characters, end exclusive.  Spans of the fixed patterns always
@@ -195,10 +221,16 @@ def find(docs: DataFrame, chances: dict, text: str = "text", keep: list[str] | N
     """
 
     def build():
+        @lru_cache(100_000)
+        def chance(kind: str, seen: tuple[int, ...]) -> float:
+            if kind not in weights:
+                return 0.0
+            return float(1 / (1 + np.exp(-np.clip(_design(np.array([seen])) @ weights[kind], -30, 30)))[0])
+
         def one(t: str) -> tuple:
             found = [
                 (a, b, kind, fixed) for a, b, kind, fixed in candidates(t, fixed_spans(t))
-                if fixed or chances.get((kind, votes(t, a, b, kind)), 0.0) >= THRESHOLD
+                if fixed or chance(kind, votes(t, a, b, kind) + features(t, a, b)) >= THRESHOLD
             ]
             found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
             return ([dict(zip(("start", "end", "kind", "fixed"), s)) for s in found],)

@@ -15,7 +15,7 @@ from tillroll.dataset import Dataset
 from tillroll.session import new_run_dir
 from tillroll.sources.staging import stored
 from tillroll.sources.tables import read_table, write_version
-from tillroll.plans import cards, catalogue, customers as cust, facts, groups as grp, offers as off
+from tillroll.plans import cards, catalogue, contacts, customers as cust, facts, forecast, groups as grp, offers as off, sales
 from tillroll.plans import validation as val
 
 # Example parameters of the three offer kinds.
@@ -95,6 +95,17 @@ def shared_cards(spark, folder) -> DataFrame:
     return cards.shared_cards(_ds(spark, folder).receipts)
 
 
+def customer_return_forecast(spark, folder) -> DataFrame:
+    """Chance that each customer buys again within 30 days of the analysis time."""
+    ds = _ds(spark, folder)
+    return forecast.customer_return_forecast(ds.lines, ds.as_of)
+
+
+def customer_households(spark, folder) -> DataFrame:
+    """Customers who share an e-mail address or phone number."""
+    return contacts.customer_households(_ds(spark, folder).personal_data)
+
+
 def customer_segment_moves(spark, folder, target=None) -> DataFrame:
     """Store every month's customer segments; returns the moves between them.
 
@@ -341,6 +352,25 @@ def campaign_results(spark, folder) -> DataFrame:
     )
 
 
+def campaign_mailing(spark, folder) -> DataFrame:
+    """Write the example campaign as a tab-separated mailing list; returns its rows."""
+    from tillroll.sources.delimited import export_delimited as write
+
+    ds = _ds(spark, folder)
+    mailing = stored(off.campaign_mailing(_example_campaign(ds, _groups_detail(ds)), ds.personal_data), "mailing")
+    write(mailing, f"{new_run_dir(spark, 'campaign_mailing')}/Campaign_Mailing.tsv")
+    return mailing
+
+
+def sales_report(spark, folder, target=None) -> DataFrame:
+    """Store sales by month, store and product group with all subtotals; returns
+    the report.  The table sales_report under `target` gets a new version."""
+    ds = _ds(spark, folder)
+    root = target or new_run_dir(spark, "sales_report")
+    write_version(sales.sales_report(ds.checks, ds.receipts, ds.sku), root, "sales_report")
+    return read_table(spark, root, "sales_report")
+
+
 def offer_campaign(spark, folder, target=None) -> DataFrame:
     """Publish the three offer kinds with their example parameters as one
     campaign table; returns the written table."""

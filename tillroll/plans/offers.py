@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import depth_from_rate, depth_from_rounded_rate
 from tillroll.operators import preceding_weight
 from tillroll.plans.catalogue import sku_price_summary
+from tillroll.plans.contacts import valid_contacts
 from tillroll.plans.facts import summed_checks
 from tillroll.sources.staging import stored
 
@@ -343,6 +344,25 @@ def offer_campaign_summary(campaign: DataFrame) -> DataFrame:
     )
 
 
+def distinct_offers(campaign: DataFrame) -> DataFrame:
+    """Each offer once, with its terms; `offered` is the SKU or else the group."""
+    terms = ["required_check_measure", "required_transactions_count", "start_date", "end_date"]
+    return campaign.groupBy(
+        "offer_type", "customer_id", F.coalesce("sku_name", "group_name").alias("offered"), "offer_discount_depth"
+    ).agg(*[F.max(c).alias(c) for c in terms])
+
+
+def campaign_mailing(campaign: DataFrame, personal_data: DataFrame) -> DataFrame:
+    """Every offer once, with its terms and where to send it.
+
+    Customers without a valid address or number keep their offers.
+    """
+    return distinct_offers(campaign).join(valid_contacts(personal_data), "customer_id", "left").select(
+        "offer_type", "customer_id", "offered", "offer_discount_depth", "required_check_measure",
+        "required_transactions_count", "start_date", "end_date", "email", "phone",
+    )
+
+
 def campaign_results(campaign: DataFrame, lines: DataFrame, sku: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """What each customer with an offer bought in [first, last], and whether the
     offer reached its target.
@@ -351,11 +371,7 @@ def campaign_results(campaign: DataFrame, lines: DataFrame, sku: DataFrame, firs
     by the number of receipts, a cross-selling offer by buying the SKU.  Repeated
     offers count once; customers who stayed away keep their rows.
     """
-    offers = campaign.groupBy(
-        "offer_type", "customer_id", F.coalesce("sku_name", "group_name").alias("offered"), "offer_discount_depth"
-    ).agg(
-        F.max("required_check_measure").alias("_check"), F.max("required_transactions_count").alias("_visits")
-    )
+    offers = distinct_offers(campaign).drop("start_date", "end_date")
     period = lines.where(
         F.col(TS).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
     )
@@ -381,8 +397,8 @@ def campaign_results(campaign: DataFrame, lines: DataFrame, sku: DataFrame, firs
         .agg(F.sum("sku_summ_paid").cast("decimal(38,10)").alias("_paid"), F.count(F.lit(1)).alias("_bought"))
     )
     reached = (
-        F.when(F.col("offer_type") == "average_check", F.col("average_check") >= F.col("_check"))
-        .when(F.col("offer_type") == "visit_frequency", F.col("receipts") >= F.col("_visits"))
+        F.when(F.col("offer_type") == "average_check", F.col("average_check") >= F.col("required_check_measure"))
+        .when(F.col("offer_type") == "visit_frequency", F.col("receipts") >= F.col("required_transactions_count"))
         .otherwise(F.col("_bought") > 0)
     )
     return (

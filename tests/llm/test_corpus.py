@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +14,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import bpe, components, embeddings, exact_dedup, mixing, pii, repeats, simhash, token_counts, toxicity, warc
+from tillroll.llm import bpe, embeddings, exact_dedup, mixing, pii, repeats, simhash, token_counts, toxicity, warc
+from tillroll.operators import components
+from tillroll.operators import components
 
 # Columns that the operators also use as names of their own.
 SCHEMA = "doc_id long, text string, source string, row long, digest string, _row string, fingerprint string"
@@ -325,6 +328,40 @@ def test_loosely_written_numbers_are_found(spark):
     assert right >= 0.95 * len(phones) and right >= 0.95 * len(found)
 
 
+def weigh_all_taggings(base, slopes, moves, at, inputs, length):
+    """Every tagging of a text with its chance under the chain."""
+    own = np.full(length, base)
+    own[at] *= np.exp(inputs @ slopes)
+    taggings = np.array(list(product((0, 1), repeat=length)))
+    weight = np.where(taggings == 1, own, 1.0).prod(1) * moves[taggings[:, :-1], taggings[:, 1:]].prod(1)
+    return taggings, weight / weight.sum()
+
+
+@pytest.mark.parametrize("at", [[0], [7], [3], [0, 1, 7], [2, 5, 6], list(range(8))])
+def test_chances_of_toxic_words_against_all_taggings(at):
+    rng = np.random.default_rng(len(at) + at[0])
+    theta, inputs = rng.normal(0, 1, toxicity.INPUTS + 4), rng.normal(0, 1, (len(at), toxicity.INPUTS))
+    base, slopes, moves = np.exp(theta[0]), theta[1:-3], toxicity._moves(theta)
+    taggings, chance = weigh_all_taggings(base, slopes, moves, at, inputs, 8)
+    model = toxicity.Model({}, base, slopes, moves, 0.0, (0.0, 0.0))
+    assert np.allclose(model.marginals(at, [tuple(x) for x in inputs], 8), (chance @ taggings)[at])
+    # The same chances steer the fit: a window with the words, one that counts three times without.
+    none, plain = weigh_all_taggings(base, slopes, moves, [], inputs[:0], 8)
+    found = toxicity.Evidence(np.zeros(len(at), int), np.array(at), inputs)
+    kinds = lambda t, p: np.array([p @ ((t[:, :-1] == a) & (t[:, 1:] == b)).sum(1) for a, b in ((0, 1), (1, 0), (1, 1))])
+    expected = [[chance @ taggings.sum(1) + 3 * plain @ none.sum(1)], (chance @ taggings)[at] @ inputs, kinds(taggings, chance) + 3 * kinds(none, plain)]
+    assert np.allclose(toxicity._expected(theta, found, np.array([1.0, 3.0]), 8), np.concatenate(expected))
+
+
+def test_inputs_of_a_word():
+    lexicon = {"zorgul": 5.0, "zorg*": 4.0, "*rgul": 3.0, "*orgul": 3.5}
+    model = toxicity.Model(lexicon, 0.1, np.ones(toxicity.INPUTS), np.ones((2, 2)), 0.0, (0.0, 0.0))
+    assert toxicity._finder(model)("a Zorgul b zorgen c d e f g megazorgul") == (10, [1, 3, 9], [
+        (5.0, 4.0, 3.5, 0.0, 4.0, 20 / 21), (0.0, 4.0, 0.0, 5.0, 0.0, 20 / 23), (0.0, 0.0, 3.5, 0.0, 0.0, 20 / 29),
+    ])
+    assert toxicity._finder(model)("") == (0, [], [])
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(2)
     # Made-up words; a toxic text holds forms of one made-up insult.

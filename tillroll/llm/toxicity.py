@@ -25,8 +25,14 @@ THRESHOLD = 0.7
 LEXICON = 50_000
 MIN_CONTEXTS = 6
 MIN_LOG_ODDS = 3.0
-# Word beginnings that count as features, so that inflected forms are known too.
+# Lengths of word beginnings and endings that may enter the lexicon, so that
+# inflected forms and compounds are known too.
 PREFIXES = (4, 5, 6, 7)
+ENDINGS = (4, 5, 6)
+# What the chain sees of a word with evidence, see `_inputs`.
+INPUTS = 6
+# Words on each side that count as neighbours.
+NEAR = 3
 # Tokens per window of the training documents, and windows handled at once.
 WINDOW = 64
 BLOCK = 2048
@@ -36,8 +42,31 @@ _words = re.compile(r"[^\W\d_]+").findall
 
 
 def features(word: str) -> list[str]:
-    """The word itself and its beginnings, which end in `*`."""
-    return [word, *[word[:n] + "*" for n in PREFIXES if len(word) >= n]]
+    """The word itself, its beginnings, which end in `*`, and its endings, which begin with it."""
+    size = len(word)
+    return [word, *[word[:n] + "*" for n in PREFIXES if size >= n], *["*" + word[-n:] for n in ENDINGS if size > n]]
+
+
+def _inputs(at: list[int], evidence: list[tuple[float, float, float]]) -> list[tuple[float, ...]]:
+    """What the chain sees of the words `at` with evidence.
+
+    The weights of the whole word, its best beginning and its best ending; the
+    strongest evidence within NEAR words before and after; and how early in the text
+    the word stands, from 1 falling to 0.
+    """
+    strength = list(map(max, evidence))
+    out = []
+    for i, t in enumerate(at):
+        j, before = i - 1, 0.0
+        while j >= 0 and t - at[j] <= NEAR:
+            before = max(before, strength[j])
+            j -= 1
+        j, after = i + 1, 0.0
+        while j < len(at) and at[j] - t <= NEAR:
+            after = max(after, strength[j])
+            j += 1
+        out.append((*evidence[i], before, after, 20 / (20 + t)))
+    return out
 
 
 @dataclass
@@ -45,21 +74,31 @@ class Model:
     """A fitted tagger: lexicon weights, chain potentials and the document score.
 
     State 1 is toxic.  A word without lexicon evidence has the potential `base`
-    for state 1 against 1 for state 0; evidence s multiplies it by exp(slope s).
+    for state 1 against 1 for state 0; inputs x multiply it by exp(slopes x).
     `moves` holds the transition potentials.
     """
 
     lexicon: dict[str, float]
     base: float
-    slope: float
+    slopes: np.ndarray
     moves: np.ndarray
     bias: float
     weights: tuple[float, float]
 
-    def evidence(self, word: str) -> float:
-        return max((self.lexicon.get(x, 0.0) for x in features(word)), default=0.0)
-
-    def marginals(self, at: list[int], evidence: list[float], length: int) -> list[float]:
+    def evidence(self, word: str) -> tuple[float, float, float] | None:
+        """Weights of the word, its best beginning and its best ending; None if it has none."""
+        whole = start = end = 0.0
+        for x in features(word):
+            if weight := self.lexicon.get(x):
+                if x[0] == "*":
+                    end = max(end, weight)
+                elif x[-1] == "*":
+                    start = max(start, weight)
+                else:
+                    whole = weight
+        return (whole, start, end) if whole or start or end else None
+
+    def marginals(self, at: list[int], inputs: list[tuple[float, ...]], length: int) -> list[float]:
         """Chance of state 1 at the words `at`, by forward-backward over the whole text.
 
         All other words have the same potentials, so a stretch of them is a power
@@ -73,7 +112,8 @@ class Model:
         def stretch(n: int) -> np.ndarray:
             return (vector * (value / top) ** n) @ back
 
-        potentials = [np.array([1.0, self.base * math.exp(self.slope * s)]) for s in evidence]
+        toxic = self.base * np.exp(np.clip(np.array(inputs) @ self.slopes, -30, 30))
+        potentials = np.column_stack([np.ones(len(at)), toxic])
         forward, state, before = [], np.array([1.0, self.base]), 0
         for i, (t, own) in enumerate(zip(at, potentials)):
             if t:
@@ -102,11 +142,40 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def _expected(theta: np.ndarray, evidence: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Expected counts of what each parameter of the chain multiplies."""
-    each, length = weight[:, None], evidence.shape[1]
-    moves = np.exp(np.array([[0.0, theta[2]], [theta[3], theta[4]]]))
-    own = np.stack([np.ones_like(evidence), np.exp(np.clip(theta[0] + theta[1] * evidence, -30, 30))], axis=2)
+@dataclass
+class Evidence:
+    """The words with evidence in a set of windows, ordered by window."""
+
+    window: np.ndarray
+    place: np.ndarray
+    inputs: np.ndarray
+
+    def part(self, start: int, end: int) -> Evidence:
+        """The words of the windows from `start` up to `end`, windows counted from `start`."""
+        a, b = np.searchsorted(self.window, (start, end))
+        return Evidence(self.window[a:b] - start, self.place[a:b], self.inputs[a:b])
+
+
+def _moves(theta: np.ndarray) -> np.ndarray:
+    return np.exp(np.array([[0.0, theta[-3]], [theta[-2], theta[-1]]]))
+
+
+def _counts(toxic: np.ndarray, pairs: np.ndarray, found: Evidence, weight: np.ndarray) -> np.ndarray:
+    """What each parameter of the chain multiplies, summed over windows.
+
+    `toxic` has the chance of state 1 per window and place, `pairs` (moves 0-1, 1-0,
+    1-1) those of each kind of transition per window.
+    """
+    own = (toxic[found.window, found.place] * weight[found.window]) @ found.inputs
+    return np.concatenate([[weight @ toxic.sum(1)], own, weight @ pairs])
+
+
+def _expected(theta: np.ndarray, found: Evidence, weight: np.ndarray, length: int = WINDOW) -> np.ndarray:
+    """Expected counts under the chain with parameters `theta`, by forward-backward."""
+    moves = _moves(theta)
+    own = np.ones((len(weight), length, 2))
+    own[:, :, 1] = math.exp(theta[0])
+    own[found.window, found.place, 1] *= np.exp(np.clip(found.inputs @ theta[1:-3], -30, 30))
     forward, backward = np.empty_like(own), np.empty_like(own)
     forward[:, 0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
     for t in range(1, length):
@@ -120,30 +189,27 @@ def _expected(theta: np.ndarray, evidence: np.ndarray, weight: np.ndarray) -> np
     toxic = both[:, :, 1] / both.sum(2)
     pairs = forward[:, :-1, :, None] * moves * (own * backward)[:, 1:, None, :]
     pairs /= pairs.sum((2, 3), keepdims=True)
-    counts = (weight[:, None, None] * pairs.sum(1)).sum(0)
-    return np.array([(each * toxic).sum(), (each * toxic * evidence).sum(), counts[0, 1], counts[1, 0], counts[1, 1]])
+    return _counts(toxic, pairs.sum(1).reshape(-1, 4)[:, 1:], found, weight)
 
 
-def _fit_chain(evidence: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps: int = 100) -> tuple[float, float, np.ndarray]:
+def _fit_chain(found: Evidence, tags: np.ndarray, weight: np.ndarray, steps: int = 100) -> tuple[float, np.ndarray, np.ndarray]:
     """Potentials that maximise the likelihood of the tags, with an L2 penalty.
 
-    `evidence` and `tags` have a row per window, which counts `weight` times.  Gradients are observed less
+    `tags` has a row per window, which counts `weight` times.  Gradients are observed less
     expected counts, the latter from forward-backward over a block of windows at once.
     """
     n = weight.sum()
-    each = weight[:, None]
-    theta = np.array([-2.0, 0.5, 0.0, 0.0, 0.0])  # base, slope, moves 0-1, 1-0, 1-1
-    seen = np.array([
-        (each * tags).sum(), (each * tags * evidence).sum(), (each * (1 - tags[:, :-1]) * tags[:, 1:]).sum(),
-        (each * tags[:, :-1] * (1 - tags[:, 1:])).sum(), (each * tags[:, :-1] * tags[:, 1:]).sum(),
-    ])
-    mean, square = np.zeros(5), np.zeros(5)
+    # Base, slopes, moves 0-1, 1-0 and 1-1.
+    theta = np.array([-2.0, *[0.3] * INPUTS, 0.0, 0.0, 0.0])
+    a, b = tags[:, :-1], tags[:, 1:]
+    seen = _counts(tags, np.column_stack([((1 - a) * b).sum(1), (a * (1 - b)).sum(1), (a * b).sum(1)]), found, weight)
+    mean, square = np.zeros(len(theta)), np.zeros(len(theta))
     for turn in range(1, steps + 1):
-        expected = sum(_expected(theta, evidence[i : i + BLOCK], weight[i : i + BLOCK]) for i in range(0, len(weight), BLOCK))
-        slope = (seen - expected) / n - 0.01 * theta
+        expected = sum(_expected(theta, found.part(i, i + BLOCK), weight[i : i + BLOCK]) for i in range(0, len(weight), BLOCK))
+        slope = (seen - expected) / n - 0.001 * theta
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta += 0.1 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
-    return math.exp(theta[0]), float(theta[1]), np.exp(np.array([[0.0, theta[2]], [theta[3], theta[4]]]))
+    return math.exp(theta[0]), theta[1:-3], _moves(theta)
 
 
 def _fit_score(x: np.ndarray, y: np.ndarray) -> tuple[float, tuple[float, float]]:
@@ -212,10 +278,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     # The sample has at most `training_docs` rows of two numbers.
     train = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     lexicon = _lexicon(train)
-    model = Model(lexicon, 0.1, 1.0, np.ones((2, 2)), -3.0, (0.0, 0.0))
+    model = Model(lexicon, 0.1, np.ones(INPUTS), np.ones((2, 2)), -3.0, (0.0, 0.0))
     if not lexicon:
         return model
-    result = T.StructType([T.StructField("length", T.LongType()), T.StructField("places", T.ArrayType(T.LongType())), T.StructField("evidence", T.ArrayType(T.DoubleType()))])
+    result = T.StructType([T.StructField("length", T.LongType()), T.StructField("places", T.ArrayType(T.LongType())), T.StructField("inputs", T.ArrayType(T.ArrayType(T.DoubleType())))])
 
     def build():
         find = _finder(model)
@@ -223,32 +289,33 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
 
     rows = map_texts(train, "text", ["toxic"], result, build).collect()
     # All windows without evidence are alike and count as one with their number.
-    windows, tags, plain = [np.zeros(WINDOW)], [np.zeros(WINDOW)], 1
+    window, place, inputs, toxic, plain, last = [], [], [], [], 1, 0
     for r in rows:
-        by = defaultdict(list)
-        for t, s in zip(r.places, r.evidence):
-            by[t // WINDOW].append((t % WINDOW, s))
-        plain += r.length // WINDOW + 1 - len(by)
-        for found in by.values():
-            x = np.zeros(WINDOW)
-            for t, s in found:
-                x[t] = s
-            windows.append(x)
-            tags.append((x > 0) * float(r.toxic))
-    weight = np.ones(len(windows))
+        before, own = -1, last
+        for t, x in zip(r.places, r.inputs):
+            if t // WINDOW != before:
+                before, last = t // WINDOW, last + 1
+            window.append(last)
+            place.append(t % WINDOW)
+            inputs.append(x)
+            toxic.append(float(r.toxic))
+        plain += r.length // WINDOW + 1 - (last - own)
+    found = Evidence(np.array(window, int), np.array(place, int), np.array(inputs).reshape(-1, INPUTS))
+    tags, weight = np.zeros((last + 1, WINDOW)), np.ones(last + 1)
+    tags[found.window, found.place] = toxic
     weight[0] = plain
-    model.base, model.slope, model.moves = _fit_chain(np.array(windows), np.array(tags), weight)
-    sums = [(sum(model.marginals(r.places, r.evidence, r.length)) if r.places else 0.0, max(r.length, 1)) for r in rows]
+    model.base, model.slopes, model.moves = _fit_chain(found, tags, weight)
+    sums = [(sum(model.marginals(r.places, r.inputs, r.length)) if r.places else 0.0, max(r.length, 1)) for r in rows]
     x = np.array([(math.log1p(m), m / n) for m, n in sums])
     model.bias, model.weights = _fit_score(x, np.array([float(r.toxic) for r in rows]))
     return model
 
 
 def _finder(model: Model):
-    """A function from a text to its number of words and the places and weights of its evidence."""
-    known: dict[str, float] = {}
+    """A function from a text to its number of words and the places and inputs of those with evidence."""
+    known: dict[str, tuple[float, float, float] | None] = {}
 
-    def find(text: str) -> tuple[int, list[int], list[float]]:
+    def find(text: str) -> tuple[int, list[int], list[tuple[float, ...]]]:
         words = _words(text.lower())
         new = {w for w in set(words) if w not in known}
         if len(known) + len(new) > CACHED_WORDS:
@@ -256,9 +323,9 @@ def _finder(model: Model):
             new = set(words)
         for w in new:
             known[w] = model.evidence(w)
-        weights = list(map(known.__getitem__, words))
-        at = [i for i, s in enumerate(weights) if s] if any(weights) else []
-        return len(words), at, [weights[i] for i in at]
+        evidence = list(map(known.__getitem__, words))
+        at = [i for i, e in enumerate(evidence) if e] if any(evidence) else []
+        return len(words), at, _inputs(at, [evidence[i] for i in at])
 
     return find
 
@@ -288,10 +355,10 @@ def score(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | N
         find = _finder(model)
 
         def one(text: str) -> tuple:
-            length, at, evidence = find(text)
+            length, at, inputs = find(text)
             if not at:
                 return model.score(0.0, length), []
-            chances = model.marginals(at, evidence, length)
+            chances = model.marginals(at, inputs, length)
             toxic = {t for t, p in zip(at, chances) if p >= 0.5}
             places = _places(text, toxic) if toxic else []
             return model.score(sum(chances), length), [{"start": a, "end": b} for a, b in places]

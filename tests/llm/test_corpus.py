@@ -1,10 +1,12 @@
 """Corpus operators against brute force, on small made-up rows with odd cases."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillroll.llm import bpe, embeddings, exact_dedup, mixing, pii, repeats, simhash, token_counts, toxicity, warc
 from tillroll.operators import components
-from tillroll.operators import components
 
 # Columns that the operators also use as names of their own.
 SCHEMA = "doc_id long, text string, source string, row long, digest string, _row string, fingerprint string"
@@ -250,6 +251,26 @@ def test_archives_round_trip(spark, tmp_path):
         data = (html or "").encode()
         assert (by[i].payload_bytes, by[i].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
     assert {i: r.refers_to for i, r in by.items() if r.record_type == "revisit"} == {1: 2}
+    # Each record can be unpacked alone from its place in the file, and any gzip reader takes the whole file.
+    for r in found:
+        packed = (tmp_path / "w" / r.archive).read_bytes()
+        (fields, block), = warc.records(zlib.decompressobj(31).decompress(packed[r.offset :]))
+        assert fields["WARC-Record-ID"] == f"<urn:page:{'' if r.page_id is None else r.page_id}>"
+        assert r.record_type == "revisit" or block.endswith((dict((i, h) for i, _, h in rows)[r.page_id] or "").encode())
+        assert len(list(warc.records(gzip.decompress(packed)))) == sum(x.archive == r.archive for x in found)
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.archive_pages(none, f"{tmp_path}/none").count() == 0
+
+
+def test_members_of_any_size_are_read_back(spark, tmp_path):
+    rng = random.Random(3)
+    noise = rng.randbytes(40_000).hex()
+    pages = ["", noise, "a" * (17 << 20), "é" * 9, noise * 2]
+    found = warc.archive_pages(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("url", F.lit("http://a.org/")), f"{tmp_path}/w")
+    assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in found.collect()} == {
+        i: (len(p.encode()), hashlib.sha1(p.encode()).hexdigest()) for i, p in enumerate(pages)}
+    with pytest.raises(ValueError, match="cut off"):
+        list(warc.members(gzip.compress(b"abc")[:-3]))
 
 
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 7, 8])

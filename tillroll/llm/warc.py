@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -23,12 +24,17 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 16 << 20
 # Index entries that a task merges, about.
 RANGE_ENTRIES = 250_000
+# Packed bytes that are unpacked at once.
+_PIECE = 1 << 14
 _END = "\r\n\r\n"
 
 
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write one WARC record per page to gzip files under the new folder `path`.
 
+    Each record is a gzip member of its own, so a reader that knows where one
+    starts can unpack it without the rest of the file.
+
     Of pages with equal payloads of at least REVISIT_BYTES, that with the largest
     page_id is a response; the others are revisits that refer to it and hold no
     payload.  A null payload is empty.  All records carry the time of the call.
@@ -58,12 +64,40 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         )).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.when(revisit, 0).otherwise(F.octet_length("html")) + len(head)).cast("string"),
-        F.lit(_END + head), F.when(revisit, "").otherwise(F.col("html")),
+        F.lit(_END + head), F.when(revisit, "").otherwise(F.col("html")), F.lit(_END),
     )
     files = max(1, total // ARCHIVE_BYTES + 1)
-    # The line separator of the text writer is the end mark of a record.
-    (rows.join(revisits, ["page_id", "digest"], "left").repartition(files, "page_id", "url", "digest").select(record.alias("value"))
-     .write.option("lineSep", _END).option("compression", "gzip").text(path))
+    packed = (rows.join(revisits, ["page_id", "digest"], "left").repartition(files, "page_id", "url", "digest")
+              .select(record.cast("binary").alias("value")).mapInArrow(_pack, "value binary"))
+    # The text writer passes bytes on as they are and adds the zero that `_pack` leaves out.
+    packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none").text(path)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is zero.
+
+    That byte is the highest of the unpacked size.  Records for which it isn't
+    zero, of 16 MB and more, are followed by an empty member, where it is.
+    """
+    empty = gzip.compress(b"", mtime=0)
+    for batch in batches:
+        members = (gzip.compress(x.as_py(), 6, mtime=0) for x in batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array([(m if m[-1] == 0 else m + empty)[:-1] for m in members], pa.binary())], names=["value"])
+
+
+def members(packed: bytes) -> Iterator[tuple[int, bytes]]:
+    """Offset and unpacked bytes of each member of a gzip file."""
+    view, at = memoryview(packed), 0
+    while at < len(view):
+        start, parts, member = at, [], zlib.decompressobj(31)
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError(f"the gzip member at byte {start} is cut off")
+            piece = view[at : at + _PIECE]
+            parts.append(member.decompress(piece))
+            at += len(piece)
+        at -= len(member.unused_data)
+        yield start, b"".join(parts)
 
 
 def url_key(url: str) -> str:
@@ -80,8 +114,8 @@ def url_key(url: str) -> str:
     return (key + ("?" + parts.query if parts.query else "")).lower()
 
 
-def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and block of each record of an unpacked archive."""
+def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record in unpacked bytes."""
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
@@ -90,7 +124,7 @@ def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             raise ValueError(f"no WARC record at byte {at}")
         fields = dict(x.split(": ", 1) for x in lines[1:])
         start, size = end + 4, int(fields["Content-Length"])
-        yield at, fields, data[start : start + size]
+        yield fields, data[start : start + size]
         at = start + size + 4
 
 
@@ -100,8 +134,9 @@ _INDEX = "url_key string, captured string, page_id long, archive string, offset
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One index entry per record under `path`, each archive a run sorted by URL key and time.
 
-    Digest and length of a response are those of the payload that was read.  A
-    revisit has the digest it names and no length.
+    `offset` is where the record's gzip member starts in the file.  Digest and
+    length of a response are those of the payload that was read.  A revisit has
+    the digest it names and no length.
     """
     number = re.compile(r"<urn:page:(-?\d*)>").fullmatch
     page = lambda x: int(m[1]) if x and (m := number(x)) and m[1] else None
@@ -111,7 +146,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, packed in zip(batch.column(0), batch.column(1)):
                 entries = []
-                for at, f, block in records(zlib.decompress(packed.as_py(), 31)):
+                for at, f, block in ((at, *r) for at, data in members(packed.as_py()) for r in records(data)):
                     whole = f["WARC-Type"] == "response"
                     body = block[block.index(b"\r\n\r\n") + 4 :]
                     entries.append((
@@ -123,7 +158,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 if entries:
                     yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*entries), schema)], schema=schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.select("path", "content").mapInArrow(index, _INDEX)
 
 

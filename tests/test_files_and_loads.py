@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.example_data import example_dataset
@@ -149,6 +150,25 @@ def test_late_lines_of_a_resent_receipt_are_kept(spark):
     assert store.lines().count() == len(rows) + 1
 
 
+def test_a_batch_is_compared_only_with_overlapping_ones(spark):
+    ds = example_dataset(spark)
+    store = ReceiptStore(spark, fresh_dir())
+    part = lambda table, low, high: getattr(ds, table).where(F.col("transaction_id").between(low, high))
+    for low in (1, 3, 5):
+        assert store.load_batch(f"from {low}", part("receipts", low, low + 1), part("checks", low, low + 1))
+    assert store.load_batch("only lines", ds.receipts.limit(0), ds.checks.limit(0))
+    entries = store.ledger().collect()
+    near = lambda low, high: {e.batch_id for e in store._overlapping(part("receipts", low, high), "receipts", entries)}
+    assert near(7, 7) == set() and near(4, 4) == {"from 3"} and near(2, 3) == {"from 1", "from 3"}
+    # Batches of a ledger without spans are always compared.
+    old = [Row(batch_id="old", receipts=None)]
+    assert store._overlapping(part("receipts", 7, 7), "receipts", old) == old
+    # A batch that spans all of them still adds only what is new.
+    assert store.load_batch("all", ds.receipts, ds.checks)
+    assert sorted(store.receipts().collect()) == sorted(ds.receipts.collect())
+    assert sorted(store.lines().collect()) == sorted(ds.checks.collect())
+
+
 def test_import_ignores_what_a_stopped_attempt_left(spark):
     ds, d = example_dataset(spark), fresh_dir()
     export_dataset(spark, ds.tables, f"{d}/out").collect()

@@ -4,7 +4,8 @@ Layout under `root`:
 
 - receipts/attempt=<token>/ and checks/attempt=<token>/ hold each batch's
   appended rows, one folder per load attempt;
-- _ledger/ holds one row per committed batch: (batch_id, attempt).
+- _ledger/ holds one row per committed batch: its id, its attempt, and the first
+  and last transaction_id among the receipts and among the lines it appended.
 
 A batch's data becomes visible only when its ledger row is written, the last
 step of a load.  A load stopped half-way leaves an attempt folder that no
@@ -14,18 +15,28 @@ nothing.  Receipt ids already stored, and repeats within a batch, are not
 appended.  Lines may arrive after their receipt.  If a batch sends a stored
 receipt again, its lines count as repeated as often as they are stored already;
 only those beyond that are appended.
+
+A batch is compared only with attempts whose ids overlap its own.  As tills number
+receipts in order, those are few, however many batches are stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.schemas import SCHEMAS
 from tillroll.session import run_token
+from tillroll.sources.staging import stored
+from tillroll.sources.tables import path_exists
+
+_SPAN = "struct<first: bigint, last: bigint>"
+LEDGER_SCHEMA = f"batch_id string, attempt string, receipts {_SPAN}, checks {_SPAN}"
 
-LEDGER_SCHEMA = "batch_id string, attempt string"
+
+def _span(rows: DataFrame) -> Row:
+    """The first and last transaction_id of `rows`; both None if there is none."""
+    return rows.agg(F.min("transaction_id").alias("first"), F.max("transaction_id").alias("last")).first()
 
 
 class ReceiptStore:
@@ -35,62 +46,56 @@ class ReceiptStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def ledger(self) -> DataFrame:
         path = f"{self.root}/_ledger"
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
-    def _entries(self) -> dict[str, str]:
-        # One row per committed batch: metadata, not data.
-        return {r["batch_id"]: r["attempt"] for r in self.ledger().collect()}
-
-    def _committed(self, table: str, attempts: list[str] | None = None) -> DataFrame:
-        if attempts is None:
-            attempts = list(self._entries().values())
-        schema = SCHEMAS[table]
-        path = f"{self.root}/{table}"
-        if not attempts or not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        with_attempt = StructType(schema.fields + [StructField("attempt", StringType())])
-        stored = self.spark.read.schema(with_attempt).parquet(path)
-        return stored.where(F.col("attempt").isin(attempts)).drop("attempt")
+    def _read(self, table: str, entries: list[Row]) -> DataFrame:
+        """What the batches of these ledger rows appended to `table`."""
+        if not entries:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*[f"{self.root}/{table}/attempt={e.attempt}" for e in entries])
+
+    def _overlapping(self, rows: DataFrame, table: str, entries: list[Row]) -> list[Row]:
+        """Ledger rows of batches whose ids in `table` overlap those of `rows`."""
+        ids = _span(rows) if entries else None
+        if not ids or ids.first is None:
+            return []
+        # A ledger row written before spans were kept has none: its batch may hold any id.
+        overlaps = lambda span: span is None or span.first is not None and span.first <= ids.last and ids.first <= span.last
+        return [e for e in entries if overlaps(e[table])]
 
     def receipts(self) -> DataFrame:
-        return self._committed("receipts")
+        return self._read("receipts", self.ledger().collect())
 
     def lines(self) -> DataFrame:
-        return self._committed("checks")
+        return self._read("checks", self.ledger().collect())
 
     def loaded_batches(self) -> set[str]:
-        return set(self._entries())
+        return {e.batch_id for e in self.ledger().collect()}
 
     def load_batch(self, batch_id: str, receipts: DataFrame, lines: DataFrame) -> bool:
         """Append one batch; False if it was loaded before (nothing changes)."""
-        entries = self._entries()
-        if batch_id in entries:
+        entries = self.ledger().collect()  # one row per batch: metadata, not data
+        if any(e.batch_id == batch_id for e in entries):
             return False
-        attempt = run_token()
-        attempts = list(entries.values())
-        stored_ids = self._committed("receipts", attempts).select("transaction_id")
-        new_receipts = (
-            receipts.select(SCHEMAS["receipts"].fieldNames())
-            .dropDuplicates(["transaction_id"])
-            .join(stored_ids, "transaction_id", "left_anti")
-        )
-        resent = receipts.select("transaction_id").join(stored_ids, "transaction_id", "left_semi").distinct()
-        sent = lines.select(SCHEMAS["checks"].fieldNames())
-        stored_lines = self._committed("checks", attempts).join(resent, "transaction_id", "left_semi")
-        late = sent.join(resent, "transaction_id", "left_semi").exceptAll(stored_lines)
-        new_lines = sent.join(resent, "transaction_id", "left_anti").unionByName(late)
-        new_receipts.write.parquet(f"{self.root}/receipts/attempt={attempt}")
-        new_lines.write.parquet(f"{self.root}/checks/attempt={attempt}")
-        self.spark.createDataFrame([(batch_id, attempt)], LEDGER_SCHEMA).coalesce(1).write.mode(
+        new_receipts = receipts.select(SCHEMAS["receipts"].fieldNames()).dropDuplicates(["transaction_id"])
+        new_lines = lines.select(SCHEMAS["checks"].fieldNames())
+        if near := self._overlapping(receipts, "receipts", entries):
+            ids = receipts.select("transaction_id")
+            resent = stored(self._read("receipts", near).select("transaction_id").join(ids, "transaction_id", "left_semi"), "resent-receipts")
+            new_receipts = new_receipts.join(resent, "transaction_id", "left_anti")
+            known = self._read("checks", self._overlapping(resent, "checks", entries)).join(resent, "transaction_id", "left_semi")
+            late = new_lines.join(resent, "transaction_id", "left_semi").exceptAll(known)
+            new_lines = new_lines.join(resent, "transaction_id", "left_anti").unionByName(late)
+        entry = Row(attempt=run_token())
+        spans = []
+        for table, rows in (("receipts", new_receipts), ("checks", new_lines)):
+            rows.write.parquet(f"{self.root}/{table}/attempt={entry.attempt}")
+            spans.append(_span(self._read(table, [entry])))
+        self.spark.createDataFrame([(batch_id, entry.attempt, *spans)], LEDGER_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.root}/_ledger")
         return True

@@ -2,9 +2,12 @@
 
 import tempfile
 
+import pytest
 
 from tests.compare import assert_same_rows
 from tests.example_data import AS_OF, example_dataset
+from tillroll import jobs
+from tillroll.dataset import TABLE_NAMES
 from tillroll.plans.customers import customers
 from tillroll.plans.facts import purchase_history
 from tillroll.schemas import SCHEMAS
@@ -119,3 +122,15 @@ def test_a_batch_writes_as_little_after_many_as_at_first(spark, tmp_path):
     assert not store.add("5", line, ds.receipts, ds.sku)
     ds.checks.selectExpr("*", "'x' AS reason", "'x' AS held_for").write.parquet(f"{tmp_path}/lines/run=stopped/accepted=false")
     assert store.quarantined().count() == 0
+
+
+@pytest.mark.parametrize("lines", [None, 0])
+def test_streams_read_tables_of_many_files(spark, sf001, tmp_path, lines):
+    for table in TABLE_NAMES:
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        (rows if lines is None or table != "checks" else rows.limit(lines)).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for stream, batch in ((jobs.stream_purchase_history, jobs.purchase_history), (jobs.stream_customers, jobs.customers)):
+        expected = batch(spark, str(tmp_path))
+        assert (expected.count() > 0) == (lines is None)
+        assert_same_rows(stream(spark, str(tmp_path)), expected.columns, [tuple(r) for r in expected.collect()])
+    assert jobs.stream_line_quarantine(spark, str(tmp_path)).count() == jobs.stream_line_quarantine(spark, sf001).count() * (lines is None)

@@ -390,7 +390,7 @@ def stream_line_quarantine(spark, folder, target=None) -> DataFrame:
     ds = _ds(spark, folder)
     root = target or new_run_dir(spark, "stream_line_quarantine")
     start_line_quarantine(
-        table_stream(spark, folder, "checks", file_glob="checks.parquet"), ds.receipts, ds.sku, root
+        table_stream(spark, folder, "checks"), ds.receipts, ds.sku, root
     ).awaitTermination()
     return LineStore(spark, root).quarantined()
 
@@ -398,16 +398,16 @@ def stream_line_quarantine(spark, folder, target=None) -> DataFrame:
 def stream_purchase_history(spark, folder, target=None) -> DataFrame:
     """Stream the receipt lines into stored history contributions and write
     the history they add up to as a table; returns that table."""
-    from tillroll.streaming.history import history_from_contributions, start_history_stream
+    from tillroll.streaming.history import history_from_contributions, read_contributions, start_history_stream
     from tillroll.streaming.sources import table_stream
 
     ds = _ds(spark, folder)
     root = target or new_run_dir(spark, "stream_purchase_history")
     start_history_stream(
-        ds, table_stream(spark, folder, "checks", file_glob="checks.parquet"),
+        ds, table_stream(spark, folder, "checks"),
         f"{root}/contributions", f"{root}/_checkpoints/history",
     ).awaitTermination()
-    write_version(history_from_contributions(spark.read.parquet(f"{root}/contributions")), root, "purchase_history")
+    write_version(history_from_contributions(read_contributions(spark, f"{root}/contributions")), root, "purchase_history")
     return read_table(spark, root, "purchase_history")
 
 
@@ -419,8 +419,8 @@ def stream_customers(spark, folder, target=None) -> DataFrame:
 
     root = target or new_run_dir(spark, "stream_customers")
     for query in start_customer_streams(
-        table_stream(spark, folder, "receipts", file_glob="receipts.parquet"),
-        table_stream(spark, folder, "checks", file_glob="checks.parquet"),
+        table_stream(spark, folder, "receipts"),
+        table_stream(spark, folder, "checks"),
         root,
     ):
         query.awaitTermination()

@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.facts import HISTORY_KEYS, common_data, purchase_history, receipt_owners
 from tillroll.sources.staging import stored
 
+CONTRIBUTION_SCHEMA = (
+    "customer_id bigint, transaction_id bigint, transaction_datetime timestamp_ntz, group_id bigint, "
+    "cost_exact decimal(38,18), sku_summ decimal(20,10), sku_summ_paid decimal(20,10)"
+)
+
 
 def line_contributions(ds, lines_stream: DataFrame, as_of: datetime) -> DataFrame:
     """Lines of the stream joined to the static tables, as common-data rows.
@@ -36,6 +41,11 @@ def contribution_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_contributions(spark: SparkSession, path: str) -> DataFrame:
+    """The contributions stored so far; none before the first line has arrived."""
+    return spark.read.schema(CONTRIBUTION_SCHEMA).parquet(path)
+
+
 def history_from_contributions(contributions: DataFrame) -> DataFrame:
     """Fold stored contributions into the purchase-history view."""
     return purchase_history(

@@ -7,18 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schemas import SCHEMAS
 
 
-def table_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream the Parquet files of `table` arriving in `folder`.
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream `<folder>/<table>.parquet`, one file or a folder in which files arrive.
 
-    `file_glob` narrows the files read (by default every file in the
-    folder); the declared schema is used, never inferred.
+    The declared schema is used, never inferred.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams a single file only if it is named by a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/[{table[0]}]{table[1:]}.parquet")

@@ -104,3 +104,11 @@ def test_timeline_position_matches_brute_force(spark):
         before = sum(1 for k2, t2, _ in rows if k2 == k and t2 < t)
         upto = sum(1 for k2, t2, _ in rows if k2 == k and t2 <= t)
         assert got[i] == (before, upto)
+
+
+def test_tasks_have_a_bounded_number_of_rows(spark):
+    from tillroll.operators.spread import ROWS_A_TASK, spread
+
+    ids = spark.range(1000)
+    assert spread(ids, 1000 * ROWS_A_TASK, "id").where("id >= 0").rdd.getNumPartitions() == 1000
+    assert spread(ids, 1000, "id") is ids

@@ -16,6 +16,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import spread
+
 LINE_COLUMNS = [
     "customer_id",
     "transaction_id",
@@ -60,7 +62,7 @@ def common_data(ds, as_of: datetime, owners: DataFrame | None = None) -> DataFra
     """One row per receipt line with every partner present.
 
     `owners` may hold `receipt_owners(ds)`, stored, for callers that join many
-    batches of lines to the same receipts.
+    batches of lines to the same receipts or need the lines of few receipts.
 
     Repeated lines and repeated price rows each give their own rows; a line
     missing a receipt, card, customer, SKU, group or price drops out.
@@ -70,8 +72,10 @@ def common_data(ds, as_of: datetime, owners: DataFrame | None = None) -> DataFra
     prices = ds.stores.select(
         "transaction_store_id", "sku_id", "sku_purchase_price", "sku_retail_price"
     )
+    # Lines for stored receipts may be a stream, or join few receipts where they are.
+    checks = spread(ds.checks, ds.checks.count(), "transaction_id") if owners is None else ds.checks
     lines = (
-        ds.checks.join(sku, "sku_id")
+        checks.join(sku, "sku_id")
         .join(groups, "group_id")
         .join(receipt_owners(ds) if owners is None else owners, "transaction_id")
         .join(prices, ["sku_id", "transaction_store_id"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import safe_ratio, whole_days_between
-from tillroll.operators import next_later_time, rows_at, timeline_position, up_to
+from tillroll.operators import next_later_time, rows_at, spread, timeline_position, up_to
 
 PAIR = ["customer_id", "group_id"]
 TS = "transaction_datetime"
@@ -99,8 +99,8 @@ def pair_stats(history: DataFrame, as_of: datetime) -> DataFrame:
     return _with_measures(history.groupBy(*PAIR).agg(*[total(c).alias(name) for name, total, c in _totals(as_of)]), as_of)
 
 
-def pair_timelines(history: DataFrame, as_of: datetime) -> DataFrame:
-    """`pair_stats` with the two measures that need the order of purchases.
+def pair_timelines(history: DataFrame) -> DataFrame:
+    """Per pair, the two measures that need the order of purchases, and `_nonneg_lines`.
 
     group_affinity_index = purchases / the customer's history rows from the
     pair's first to its last purchase, read off as (rows up to the last) - (rows
@@ -111,9 +111,20 @@ def pair_timelines(history: DataFrame, as_of: datetime) -> DataFrame:
     purchases); NULL without a gap.  It equals sum |gap * n - S| / (S * gaps),
     summed in integers.  Gaps inside a day are 0 days, so only their number
     matters, and the gaps between days follow from one row per pair and day.
+
+    Only ids, times and counts move here; `pair_stats` sums up the amounts.
     """
-    placed = timeline_position(history, ["customer_id"], TS, "_rows_before", "_rows_upto", day="_day")
-    totals = [*_totals(as_of), ("_before_first", F.min, F.col("_rows_before")), ("_upto_last", F.max, F.col("_rows_upto"))]
+    count = history.count()
+    rows = history.select(*PAIR, TS, "nonneg_lines")
+    placed = timeline_position(spread(rows, count, "customer_id", F.to_date(TS)), ["customer_id"], TS, "_rows_before", "_rows_upto", day="_day")
+    totals = [
+        ("_first", F.min, F.col(TS)),
+        ("_last", F.max, F.col(TS)),
+        ("_purchases", F.sum, F.lit(1)),
+        ("_nonneg_lines", F.sum, F.col("nonneg_lines")),
+        ("_before_first", F.min, F.col("_rows_before")),
+        ("_upto_last", F.max, F.col("_rows_upto")),
+    ]
     again = [total(name).alias(name) for name, total, _ in totals]
     days = (
         placed.groupBy(*PAIR, "_day", TS).agg(*[total(c).alias(name) for name, total, c in totals])
@@ -121,20 +132,21 @@ def pair_timelines(history: DataFrame, as_of: datetime) -> DataFrame:
     )
     # A pair has at most one row per calendar day here.
     pair = Window.partitionBy(*PAIR)
-    first, last = F.min("first_group_purchase_date").over(pair), F.max("last_group_purchase_date").over(pair)
-    gap = whole_days_between("last_group_purchase_date", F.lead("first_group_purchase_date").over(pair.orderBy("_day")))
-    gaps = days.select("*", (whole_days_between(first, last) + 1).alias("_span"), F.sum("group_purchase").over(pair).alias("_n"), gap.alias("_gap"))
+    span = whole_days_between(F.min("_first").over(pair), F.max("_last").over(pair)) + 1
+    gap = whole_days_between("_last", F.lead("_first").over(pair.orderBy("_day")))
+    gaps = spread(days, count, *PAIR).select("*", span.alias("_span"), F.sum("_purchases").over(pair).alias("_n"), gap.alias("_gap"))
     between = F.coalesce(F.abs(F.col("_gap") * F.col("_n") - F.col("_span")), F.lit(0))
     stats = gaps.groupBy(*PAIR).agg(
         *again,
+        F.max("_span").alias("_span"),
         F.sum(between + (F.col("_times") - 1) * F.col("_span")).alias("_deviation"),
         (F.sum("_times") - 1).alias("_gaps"),
     )
-    rows_in_span = F.col("_upto_last") - F.col("_before_first")
-    return _with_measures(stats, as_of).select(
-        "*",
-        (F.col("group_purchase") / rows_in_span).alias("group_affinity_index"),
-        safe_ratio(F.col("_deviation"), F.col("_span_days").cast("double") * F.col("_gaps")).alias("group_stability_index"),
+    return stats.select(
+        *PAIR,
+        "_nonneg_lines",
+        (F.col("_purchases") / (F.col("_upto_last") - F.col("_before_first"))).alias("group_affinity_index"),
+        safe_ratio(F.col("_deviation"), F.col("_span").cast("double") * F.col("_gaps")).alias("group_stability_index"),
     )
 
 
@@ -182,12 +194,9 @@ def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     purchase times (stability), a discounted line and a purchase at or before
     `as_of` (margin).
     """
-    return pair_timelines(history, as_of).where(
-        _in_periods()
-        & F.col("group_stability_index").isNotNull()
-        & (F.col("_discounted_lines") > 0)
-        & F.col("_margin_until_as_of").isNotNull()
-    ).withColumn("group_minimum_discount", F.col("group_min_discount"))
+    timelines = pair_timelines(history).drop("_nonneg_lines").where(F.col("group_stability_index").isNotNull())
+    stats = periods_detail(history, as_of).where((F.col("_discounted_lines") > 0) & F.col("_margin_until_as_of").isNotNull())
+    return stats.join(timelines, PAIR).withColumn("group_minimum_discount", F.col("group_min_discount"))
 
 
 def groups(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -196,7 +205,7 @@ def groups(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def group_affinity_index(history: DataFrame, as_of: datetime) -> DataFrame:
-    return pair_timelines(history, as_of).where(_in_periods()).select(*PAIR, "group_affinity_index")
+    return pair_timelines(history).where(_in_periods()).select(*PAIR, "group_affinity_index")
 
 
 def group_churn_rate(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -208,7 +217,7 @@ def group_purchase_intervals(history: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def group_stability_index(history: DataFrame, as_of: datetime) -> DataFrame:
-    found = pair_timelines(history, as_of).where(_in_periods() & F.col("group_stability_index").isNotNull())
+    found = pair_timelines(history).where(_in_periods() & F.col("group_stability_index").isNotNull())
     return found.select(*PAIR, "group_stability_index")
 
 

@@ -115,3 +115,10 @@ def test_return_forecast(spark, sf01):
     pairs = sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no))
     print("customers", len(chance), "share", share, "error", error / (share * (1 - share)), "pairs", pairs)
     assert error <= 0.8 * share * (1 - share) and pairs >= 0.85
+
+
+def test_subtotals_are_made_from_cells_without_cards(spark):
+    ds = example_dataset(spark)
+    plan = sales.sales_report(ds.checks, ds.receipts, ds.sku)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any("customer_card_id" in line for line in copied)

@@ -137,3 +137,10 @@ def test_cards_shared_across_hours_and_between_other_receipts(spark):
     rows += [(6, 8, 1, at(9, 0)), (7, 8, 2, at(9, 10, 1)), (8, 9, 1, at(23, 55)), (9, 9, 3, datetime(2022, 1, 2, 0, 5))]
     df = spark.createDataFrame([(t, c, D(1), d, s) for t, c, s, d in rows], SCHEMAS["receipts"])
     assert sorted(map(tuple, cards.shared_cards(df).collect())) == [(7, 5, 3, 2, at(9, 55)), (9, 2, 2, 2, at(23, 55))]
+
+
+def test_period_of_purchases_includes_both_ends(spark):
+    ds = example_dataset(spark)
+    times = sorted(r.transaction_datetime for r in ds.receipts.collect())
+    found = offers.within(ds.receipts, times[1], times[3]).collect()
+    assert sorted(r.transaction_datetime for r in found) == times[1:4]

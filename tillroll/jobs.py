@@ -347,9 +347,11 @@ def campaign_results(spark, folder) -> DataFrame:
     """Results of the example campaign over the dates of its visit offers."""
     ds = _ds(spark, folder)
     campaign = _example_campaign(ds, _groups_detail(ds))
-    return off.campaign_results(
-        campaign, ds.lines, ds.sku, VISIT_FREQUENCY_EXAMPLE["first"], VISIT_FREQUENCY_EXAMPLE["last"]
-    )
+    first, last = VISIT_FREQUENCY_EXAMPLE["first"], VISIT_FREQUENCY_EXAMPLE["last"]
+    # The receipts of these dates are few, so they are chosen before the lines join them.
+    owners = facts.receipt_owners(ds.with_tables(receipts=off.within(ds.receipts, first, last)))
+    lines = facts.common_data(ds, ds.as_of, stored(owners, "campaign-receipts"))
+    return off.campaign_results(campaign, lines, ds.sku, first, last)
 
 
 def campaign_mailing(spark, folder) -> DataFrame:

@@ -95,14 +95,14 @@ def offer_reward(
     )
 
 
+def within(purchases: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The purchases in [first, last]."""
+    return purchases.where(F.col(TS).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+
+
 def target_check_period(history: DataFrame, first: datetime, last: datetime, coef) -> DataFrame:
     """coef x the line-weighted mean check over purchases in [first, last]."""
-    in_range = history.where(
-        F.col(TS).between(
-            F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
-        )
-    )
-    return in_range.groupBy("customer_id").agg(
+    return within(history, first, last).groupBy("customer_id").agg(
         (F.sum(summed_checks()).cast("double") / F.sum("lines") * float(coef)).alias("required_check_measure")
     )
 
@@ -372,8 +372,9 @@ def campaign_results(campaign: DataFrame, lines: DataFrame, sku: DataFrame, firs
     offers count once; customers who stayed away keep their rows.
     """
     offers = distinct_offers(campaign).drop("start_date", "end_date")
-    period = lines.where(
-        F.col(TS).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    period = stored(
+        within(lines, first, last).select("customer_id", "transaction_id", "transaction_summ", "group_name", "sku_id", "sku_summ_paid"),
+        "campaign-lines",
     )
     # Receipts first, so that distinct ones are counted after a partial sum.
     visits = (

@@ -183,3 +183,11 @@ def test_versioned_tables(spark):
     write_version(spark.createDataFrame([(2,)], "x int"), root, "t")
     assert [r.x for r in read_table(spark, root, "t").collect()] == [2]
     assert len(os.listdir(f"{root}/t")) == 2
+
+
+def test_each_text_is_decoded_once(spark):
+    path = fresh_dir() + "/lines.tsv"
+    export_delimited(example_dataset(spark).checks, path)
+    plan = read_delimited(spark, "checks", path)._jdf.queryExecution().optimizedPlan().toString()
+    # Six replacements decode a field; three more find the fields, once for the width and once for the values.
+    assert plan.count("replace(") <= 6 * len(SCHEMAS["checks"].fields) + 2 * 3

@@ -189,5 +189,5 @@ def test_each_text_is_decoded_once(spark):
     path = fresh_dir() + "/lines.tsv"
     export_delimited(example_dataset(spark).checks, path)
     plan = read_delimited(spark, "checks", path)._jdf.queryExecution().optimizedPlan().toString()
-    # Six replacements decode a field; three more find the fields, once for the width and once for the values.
-    assert plan.count("replace(") <= 6 * len(SCHEMAS["checks"].fields) + 2 * 3
+    # The first replacement in a field reads it from the split line.
+    assert plan.count("replace(_f#") == len(SCHEMAS["checks"].fields)

@@ -60,3 +60,21 @@ def test_groups_aggregate_the_history_once(spark, sf001):
     # The history is read for its rows, for the rows per customer and day, and for the amounts,
     # which would make every shuffle of the timelines wider.
     assert plan.count("FileScan parquet") == 3
+
+
+def test_purchase_history_of_refreshed_lines_moves_no_rows(spark, sf001, tmp_path, monkeypatch):
+    from tillroll import Dataset
+    from tillroll.sources import views
+
+    plans = {}
+    write = views.write_version
+
+    def noted(df, root, name):
+        plans[name] = _plan(df)
+        return write(df, root, name)
+
+    monkeypatch.setattr(views, "write_version", noted)
+    tables = spark.catalog.listTables()
+    views.refresh_views(Dataset.from_parquet(spark, sf001), str(tmp_path))
+    assert "Exchange" not in plans["purchase_history"]
+    assert spark.catalog.listTables() == tables

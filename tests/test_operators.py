@@ -112,3 +112,30 @@ def test_tasks_have_a_bounded_number_of_rows(spark):
     ids = spark.range(1000)
     assert spread(ids, 1000 * ROWS_A_TASK, "id").where("id >= 0").rdd.getNumPartitions() == 1000
     assert spread(ids, 1000, "id") is ids
+
+
+def test_target_over_newest_lines_matches_brute_force(spark, monkeypatch):
+    from decimal import Decimal
+
+    from tillroll.plans import offers
+
+    rng = random.Random(5)
+    data = []
+    for i, (customer, time) in enumerate(_random_times(rng, 4, 120)):
+        total = Decimal(rng.choice([10, 20, 35]))
+        data += [(customer, i, time, group, rng.randrange(1, 4), total) for group in range(rng.randrange(1, 3))]
+    history = spark.createDataFrame(
+        data, "customer_id bigint, transaction_id bigint, transaction_datetime timestamp_ntz, group_id bigint, lines bigint, transaction_summ decimal(20,10)"
+    )
+    looked_at = {}
+    write = offers.stored
+    monkeypatch.setattr(offers, "stored", lambda df, job: looked_at.setdefault(job, write(df, job)))
+    for n in (2, 8, 30, 1000):
+        looked_at.clear()
+        got = {r[0]: r[1] for r in offers.target_check_quantity(history, n, 2).collect()}
+        # At most one day of a customer is read receipt by receipt.
+        days = [r[0] for r in looked_at["split-days"].select("customer_id").collect()]
+        assert len(days) == len(set(days)) and (n < 1000 or not days)
+        for customer in range(4):
+            lines = [r[5] for r in sorted(data, key=lambda r: (r[2], r[1]), reverse=True) if r[0] == customer for _ in range(r[4])][: n - 1]
+            assert got[customer] == pytest.approx(float(sum(lines)) / len(lines) * 2)

@@ -62,6 +62,20 @@ def test_groups_aggregate_the_history_once(spark, sf001):
     assert plan.count("FileScan parquet") == 3
 
 
+def test_offers_store_only_what_they_read_of_the_groups(spark, sf001, monkeypatch):
+    written = {}
+    write = staging.stored
+
+    def noted(df, job):
+        written[job] = df.columns
+        return write(df, job)
+
+    monkeypatch.setattr("tillroll.jobs.stored", noted)
+    jobs.offer_reward(spark, sf001)
+    # Amounts paid and margins would be summed up and moved for nothing.
+    assert not {"_summ", "_paid", "_margin_until_as_of", "group_margin", "group_average_discount"} & set(written["groups"])
+
+
 def test_purchase_history_of_refreshed_lines_moves_no_rows(spark, sf001, tmp_path, monkeypatch):
     from tillroll import Dataset
     from tillroll.sources import views

@@ -167,8 +167,8 @@ def group_margin(spark, folder) -> DataFrame:
 # Offers
 
 def _groups_detail(ds):
-    """The groups view, written once: offers read it several times."""
-    return stored(grp.groups_detail(ds.history, ds.as_of), "groups")
+    """What offers need of the groups view, written once: they read it several times."""
+    return stored(grp.groups_detail(ds.history, ds.as_of).select(off.GROUP_MEASURES), "groups")
 
 
 def offer_reward(spark, folder) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import depth_from_rate, depth_from_rounded_rate
@@ -37,6 +37,19 @@ VISIT_COLUMNS = [
     "group_name",
     "offer_discount_depth",
 ]
+# The columns of `groups_detail` that offers read.
+GROUP_MEASURES = [
+    "customer_id",
+    "group_id",
+    "group_purchase",
+    "group_affinity_index",
+    "group_churn_rate",
+    "group_stability_index",
+    "_discounted_lines",
+    "_min_discount_exact",
+    "_max_margin_rate",
+    "_min_margin_rate",
+]
 
 
 def _dec(x) -> Decimal:
@@ -107,36 +120,59 @@ def target_check_period(history: DataFrame, first: datetime, last: datetime, coe
     )
 
 
+def _times(lines: Column, total: Column) -> Column:
+    """A receipt total, once for each of `lines` lines, exact."""
+    return total * lines.cast("decimal(12,0)")
+
+
 def target_check_quantity(history: DataFrame, n: int, coef) -> DataFrame:
     """coef x the mean check over each customer's newest n - 1 lines.
 
-    Lines are ordered by time desc, then receipt desc.  Lines of one receipt
-    share its total, so each receipt contributes min(k, room left) lines;
-    the room is read off a running line count along the customer's timeline.
+    Lines are ordered by time desc, then receipt desc.  Most days count as a whole
+    or not at all, so lines are summed up per day.  Only the day in which a
+    customer's count is reached is looked at receipt by receipt, and only if its
+    receipts differ in their totals: lines of one receipt share its total, so each
+    receipt contributes min(k, room left) lines.
     """
     if n is None or n <= 1:
         return history.sparkSession.createDataFrame(
             [], "customer_id bigint, required_check_measure double"
         )
     keep = int(n) - 1
-    receipts = history.groupBy("customer_id", TS, "transaction_id").agg(
-        F.sum("lines").alias("_k"), F.max("transaction_summ").alias("_summ")
+    dated = history.withColumn("_day", F.to_date(TS))
+    days = dated.groupBy("customer_id", "_day").agg(
+        F.sum("lines").alias("_lines"), F.sum(summed_checks()).alias("_summ"), F.max("transaction_summ").alias("_most")
+    )
+    later = Window.partitionBy("customer_id").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    room = F.lit(keep) - F.coalesce(F.sum("_lines").over(later), F.lit(0))
+    whole = F.col("_lines") <= F.col("_room")
+    # The sum reaches this product only if all receipts have the largest total.
+    alike = F.col("_summ") == _times(F.col("_lines"), F.col("_most"))
+    taken = stored(
+        days.withColumn("_room", room)
+        .where(F.col("_room") > 0)
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.least("_lines", "_room")).alias("_taken"),
+            F.sum(F.when(whole, F.col("_summ")).when(alike, _times(F.col("_room"), F.col("_most")))).alias("_summ"),
+            F.max(F.when(~whole & ~alike, F.col("_day"))).alias("_day"),
+            F.max(F.when(~whole & ~alike, F.col("_room"))).alias("_room"),
+        ),
+        "newest-lines",
+    )
+    # Stored, so Spark knows how few these days are when it chooses the join.
+    split = stored(taken.where(F.col("_day").isNotNull()).select("customer_id", "_day", "_room"), "split-days")
+    receipts = dated.join(split, ["customer_id", "_day"]).groupBy("customer_id", TS, "transaction_id").agg(
+        F.sum("lines").alias("_k"), F.max("transaction_summ").alias("_total"), F.max("_room").alias("_room")
     )
     placed = preceding_weight(
         receipts, ["customer_id"], TS, ["transaction_id"], "_k", "_before", descending=True
     )
-    taken = F.greatest(F.lit(0), F.least(F.col("_k"), F.lit(keep) - F.col("_before")))
-    return (
-        placed.withColumn("_taken", taken)
-        .where(F.col("_taken") > 0)
-        .groupBy("customer_id")
-        .agg(
-            (
-                F.sum(F.col("_taken") * F.col("_summ")).cast("double")
-                / F.sum("_taken")
-                * float(coef)
-            ).alias("required_check_measure")
-        )
+    part = F.greatest(F.lit(0), F.least(F.col("_k"), F.col("_room") - F.col("_before")))
+    rest = placed.groupBy("customer_id").agg(F.sum(_times(part, F.col("_total"))).alias("_rest"))
+    summ = F.coalesce("_summ", F.lit(0)) + F.coalesce("_rest", F.lit(0))
+    return taken.join(rest, "customer_id", "left").select(
+        "customer_id", (summ.cast("double") / F.col("_taken") * float(coef)).alias("required_check_measure")
     )
 
 

@@ -169,6 +169,17 @@ def test_a_batch_is_compared_only_with_overlapping_ones(spark):
     assert sorted(store.lines().collect()) == sorted(ds.checks.collect())
 
 
+def test_a_loaded_batch_is_not_read_again_for_its_span(spark, monkeypatch):
+    ds = example_dataset(spark)
+    store = ReceiptStore(spark, fresh_dir())
+    monkeypatch.setattr(store, "_read", None)
+    assert store.load_batch("first", ds.receipts, ds.checks)
+    [entry] = store.ledger().collect()
+    for table in ("receipts", "checks"):
+        ids = [r.transaction_id for r in ds.tables[table].collect()]
+        assert entry[table] == (min(ids), max(ids))
+
+
 def test_import_ignores_what_a_stopped_attempt_left(spark):
     ds, d = example_dataset(spark), fresh_dir()
     export_dataset(spark, ds.tables, f"{d}/out").collect()

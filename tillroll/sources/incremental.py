@@ -22,7 +22,7 @@ receipts in order, those are few, however many batches are stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import SCHEMAS
@@ -76,6 +76,14 @@ class ReceiptStore:
     def loaded_batches(self) -> set[str]:
         return {e.batch_id for e in self.ledger().collect()}
 
+    def _append(self, table: str, attempt: str, rows: DataFrame) -> Column:
+        """Write what `attempt` appends to `table`; returns the span of its ids,
+        noted while writing, so that nothing is read again."""
+        ids = Observation()
+        ends = [F.min("transaction_id").alias("first"), F.max("transaction_id").alias("last")]
+        rows.observe(ids, *ends).write.parquet(f"{self.root}/{table}/attempt={attempt}")
+        return F.struct(*[F.lit(ids.get[end]).cast("bigint").alias(end) for end in ("first", "last")]).alias(table)
+
     def load_batch(self, batch_id: str, receipts: DataFrame, lines: DataFrame) -> bool:
         """Append one batch; False if it was loaded before (nothing changes)."""
         entries = self.ledger().collect()  # one row per batch: metadata, not data
@@ -90,12 +98,8 @@ class ReceiptStore:
             known = self._read("checks", self._overlapping(resent, "checks", entries)).join(resent, "transaction_id", "left_semi")
             late = new_lines.join(resent, "transaction_id", "left_semi").exceptAll(known)
             new_lines = new_lines.join(resent, "transaction_id", "left_anti").unionByName(late)
-        entry = Row(attempt=run_token())
-        spans = []
-        for table, rows in (("receipts", new_receipts), ("checks", new_lines)):
-            rows.write.parquet(f"{self.root}/{table}/attempt={entry.attempt}")
-            spans.append(_span(self._read(table, [entry])))
-        self.spark.createDataFrame([(batch_id, entry.attempt, *spans)], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_ledger")
+        attempt = run_token()
+        spans = [self._append(table, attempt, rows) for table, rows in (("receipts", new_receipts), ("checks", new_lines))]
+        entry = self.spark.range(0, 1, numPartitions=1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"), *spans)
+        entry.write.mode("append").parquet(f"{self.root}/_ledger")
         return True

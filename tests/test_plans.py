@@ -92,3 +92,16 @@ def test_purchase_history_of_refreshed_lines_moves_no_rows(spark, sf001, tmp_pat
     views.refresh_views(Dataset.from_parquet(spark, sf001), str(tmp_path))
     assert "Exchange" not in plans["purchase_history"]
     assert spark.catalog.listTables() == tables
+
+
+def test_offers_store_a_history_without_amounts(spark, sf001, monkeypatch):
+    written = {}
+    write = staging.stored
+
+    def noted(df, job):
+        written[job] = df.columns
+        return write(df, job)
+
+    monkeypatch.setattr("tillroll.jobs.stored", noted)
+    jobs.offers_cross_sell(spark, sf001)
+    assert not {"cost_exact", "group_summ", "group_summ_paid"} & set(written["history"])

@@ -77,3 +77,23 @@ def test_random_tables_other_parameters(spark, folders, seed, name):
     cols, rows = duckdb_rows(folders[seed], sql)
     assert rows or name in ("negative_margin_reward", "no_purchases")
     assert_same_rows(job(spark, folders[seed]), cols, rows)
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_offer_groups_equal_the_groups_view(spark, folders, seed):
+    from pyspark.sql import functions as F
+
+    from tillroll import Dataset
+    from tillroll.plans import facts
+    from tillroll.plans import groups as grp
+
+    ds = Dataset.from_parquet(spark, folders[seed])
+    # Invented gaps: purchases without any amount or payment have no margin.
+    ds = ds.with_tables(checks=ds.checks.withColumns({
+        "sku_amount": F.when(F.col("sku_id") % 5 != 0, F.col("sku_amount")),
+        "sku_summ_paid": F.when(F.col("transaction_id") % 3 != 0, F.col("sku_summ_paid")),
+    }))
+    found = grp.offer_groups(facts.offer_history(ds), ds.as_of)
+    detail = grp.groups_detail(ds.history, ds.as_of).select(found.columns)
+    rows = found.collect()
+    assert rows and set(rows) == set(detail.collect()) and len(rows) == detail.count()

@@ -166,9 +166,15 @@ def group_margin(spark, folder) -> DataFrame:
 
 # Offers
 
-def _groups_detail(ds):
+def _offer_history(ds: Dataset) -> DataFrame:
+    """What offers need of the purchase history, written once; fails before that without an analysis time."""
+    _ = ds.as_of
+    return stored(facts.offer_history(ds), "history")
+
+
+def _offer_groups(history: DataFrame, ds: Dataset) -> DataFrame:
     """What offers need of the groups view, written once: they read it several times."""
-    return stored(grp.groups_detail(ds.history, ds.as_of).select(off.GROUP_MEASURES), "groups")
+    return stored(grp.offer_groups(history, ds.as_of), "groups")
 
 
 def offer_reward(spark, folder) -> DataFrame:
@@ -176,7 +182,7 @@ def offer_reward(spark, folder) -> DataFrame:
     ds = _ds(spark, folder)
     p = AVERAGE_CHECK_EXAMPLE
     return off.offer_reward(
-        _groups_detail(ds), ds.groups_sku, p["max_churn"], p["max_discount_share"], p["margin_share"]
+        _offer_groups(_offer_history(ds), ds), ds.groups_sku, p["max_churn"], p["max_discount_share"], p["margin_share"]
     )
 
 
@@ -203,38 +209,42 @@ def offer_parameter_defaults(spark, folder) -> DataFrame:
 def offers_average_check_period(spark, folder) -> DataFrame:
     """Method 1 over the example period with the default coefficient and limits."""
     ds = _ds(spark, folder)
+    history = _offer_history(ds)
     return off.offers_average_check_period(
-        ds.history, _groups_detail(ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, 1, 1, 100, 100,
+        history, _offer_groups(history, ds), ds.groups_sku, ds.as_of, *AVERAGE_CHECK_PERIOD, 1, 1, 100, 100,
     )
 
 
 def offers_average_check_quantity(spark, folder) -> DataFrame:
     """Method 2 with the example parameters (n 80, coef 1.3, limits 4, 80, 50)."""
     ds = _ds(spark, folder)
+    history = _offer_history(ds)
     return off.offers_average_check_quantity(
-        ds.history, _groups_detail(ds), ds.groups_sku, **AVERAGE_CHECK_EXAMPLE
+        history, _offer_groups(history, ds), ds.groups_sku, **AVERAGE_CHECK_EXAMPLE
     )
 
 
 def offers_average_check(spark, folder) -> DataFrame:
     """The entry point with all its defaults (method 1, whole history)."""
     ds = _ds(spark, folder)
-    return off.offers_average_check(ds.history, _groups_detail(ds), ds.groups_sku, ds.as_of)
+    history = _offer_history(ds)
+    return off.offers_average_check(history, _offer_groups(history, ds), ds.groups_sku, ds.as_of)
 
 
 def offers_visit_frequency(spark, folder) -> DataFrame:
     """Visit-frequency offers with the example parameters."""
     ds = _ds(spark, folder)
-    active = cust.customer_stats(ds.history, ds.as_of).where("customer_inactive_period IS NOT NULL")
+    history = _offer_history(ds)
+    active = cust.customer_stats(history, ds.as_of).where("customer_inactive_period IS NOT NULL")
     return off.offers_visit_frequency(
-        active, _groups_detail(ds), ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE
+        active, _offer_groups(history, ds), ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE
     )
 
 
 def offers_cross_sell(spark, folder) -> DataFrame:
     """Cross-selling offers with the example parameters (1, 2, 0.7, 80, 100)."""
     ds = _ds(spark, folder)
-    return off.offers_cross_sell(_groups_detail(ds), ds.sku, ds.stores, **CROSS_SELL_EXAMPLE)
+    return off.offers_cross_sell(_offer_groups(_offer_history(ds), ds), ds.sku, ds.stores, **CROSS_SELL_EXAMPLE)
 
 
 def sku_max_margin(spark, folder) -> DataFrame:
@@ -328,10 +338,12 @@ def refresh_views(spark, folder, target=None) -> DataFrame:
     return refresh(_ds(spark, folder), target or new_run_dir(spark, "refresh_views"))
 
 
-def _example_campaign(ds: Dataset, detail: DataFrame) -> DataFrame:
-    active = cust.customer_stats(ds.history, ds.as_of).where("customer_inactive_period IS NOT NULL")
+def _example_campaign(ds: Dataset) -> DataFrame:
+    history = _offer_history(ds)
+    detail = _offer_groups(history, ds)
+    active = cust.customer_stats(history, ds.as_of).where("customer_inactive_period IS NOT NULL")
     return off.offer_campaign(
-        off.offers_average_check_quantity(ds.history, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
+        off.offers_average_check_quantity(history, detail, ds.groups_sku, **AVERAGE_CHECK_EXAMPLE),
         off.offers_visit_frequency(active, detail, ds.groups_sku, **VISIT_FREQUENCY_EXAMPLE),
         off.offers_cross_sell(detail, ds.sku, ds.stores, **CROSS_SELL_EXAMPLE),
     )
@@ -340,13 +352,13 @@ def _example_campaign(ds: Dataset, detail: DataFrame) -> DataFrame:
 def offer_campaign_summary(spark, folder) -> DataFrame:
     """Offers and customers per offer type and depth for the example campaign."""
     ds = _ds(spark, folder)
-    return off.offer_campaign_summary(_example_campaign(ds, _groups_detail(ds)))
+    return off.offer_campaign_summary(_example_campaign(ds))
 
 
 def campaign_results(spark, folder) -> DataFrame:
     """Results of the example campaign over the dates of its visit offers."""
     ds = _ds(spark, folder)
-    campaign = _example_campaign(ds, _groups_detail(ds))
+    campaign = _example_campaign(ds)
     first, last = VISIT_FREQUENCY_EXAMPLE["first"], VISIT_FREQUENCY_EXAMPLE["last"]
     # The receipts of these dates are few, so they are chosen before the lines join them.
     owners = facts.receipt_owners(ds.with_tables(receipts=off.within(ds.receipts, first, last)))
@@ -359,7 +371,7 @@ def campaign_mailing(spark, folder) -> DataFrame:
     from tillroll.sources.delimited import export_delimited as write
 
     ds = _ds(spark, folder)
-    mailing = stored(off.campaign_mailing(_example_campaign(ds, _groups_detail(ds)), ds.personal_data), "mailing")
+    mailing = stored(off.campaign_mailing(_example_campaign(ds), ds.personal_data), "mailing")
     write(mailing, f"{new_run_dir(spark, 'campaign_mailing')}/Campaign_Mailing.tsv")
     return mailing
 
@@ -377,7 +389,7 @@ def offer_campaign(spark, folder, target=None) -> DataFrame:
     """Publish the three offer kinds with their example parameters as one
     campaign table; returns the written table."""
     ds = _ds(spark, folder)
-    campaign = _example_campaign(ds, _groups_detail(ds))
+    campaign = _example_campaign(ds)
     root = target or new_run_dir(spark, "offer_campaign")
     write_version(campaign, root, "offer_campaign")
     return read_table(spark, root, "offer_campaign")

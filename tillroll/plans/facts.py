@@ -58,6 +58,16 @@ def receipt_owners(ds) -> DataFrame:
     return receipts.join(card_owner, "customer_card_id").dropDuplicates(["transaction_id"])
 
 
+def _with_partners(ds, checks: DataFrame, prices: DataFrame, owners: DataFrame) -> DataFrame:
+    """Receipt lines joined to their SKU, group, receipt and price rows."""
+    return (
+        checks.join(ds.sku.select("sku_id", "group_id"), "sku_id")
+        .join(ds.groups_sku.select("group_id", "group_name"), "group_id")
+        .join(owners, "transaction_id")
+        .join(prices, ["sku_id", "transaction_store_id"])
+    )
+
+
 def common_data(ds, as_of: datetime, owners: DataFrame | None = None) -> DataFrame:
     """One row per receipt line with every partner present.
 
@@ -67,21 +77,25 @@ def common_data(ds, as_of: datetime, owners: DataFrame | None = None) -> DataFra
     Repeated lines and repeated price rows each give their own rows; a line
     missing a receipt, card, customer, SKU, group or price drops out.
     """
-    sku = ds.sku.select("sku_id", "group_id")
-    groups = ds.groups_sku.select("group_id", "group_name")
     prices = ds.stores.select(
         "transaction_store_id", "sku_id", "sku_purchase_price", "sku_retail_price"
     )
     # Lines for stored receipts may be a stream, or join few receipts where they are.
     checks = spread(ds.checks, ds.checks.count(), "transaction_id") if owners is None else ds.checks
-    lines = (
-        checks.join(sku, "sku_id")
-        .join(groups, "group_id")
-        .join(receipt_owners(ds) if owners is None else owners, "transaction_id")
-        .join(prices, ["sku_id", "transaction_store_id"])
-        .withColumn("analysis_formation", F.lit(as_of).cast("timestamp_ntz"))
-    )
-    return lines.select(LINE_COLUMNS)
+    lines = _with_partners(ds, checks, prices, receipt_owners(ds) if owners is None else owners)
+    return lines.withColumn("analysis_formation", F.lit(as_of).cast("timestamp_ntz")).select(LINE_COLUMNS)
+
+
+def _discount_rate() -> Column:
+    """A line's discount / summ, if it is discounted."""
+    discount, summ = F.col("sku_discount"), F.col("sku_summ")
+    return F.when((discount > 0) & (summ != 0), discount / summ)
+
+
+def _margin_rate() -> Column:
+    """(retail - purchase) / retail of a line or price row."""
+    retail = F.col("sku_retail_price")
+    return F.when(retail != 0, (retail - F.col("sku_purchase_price")) / retail)
 
 
 def history_detail(lines: DataFrame) -> DataFrame:
@@ -100,11 +114,6 @@ def history_detail(lines: DataFrame) -> DataFrame:
       among lines with a non-zero retail price.
     """
     discount = F.col("sku_discount")
-    summ = F.col("sku_summ")
-    retail = F.col("sku_retail_price")
-    margin_rate = F.when(
-        retail != 0, (retail - F.col("sku_purchase_price")) / retail
-    )
     return lines.groupBy(*HISTORY_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.max("transaction_summ").alias("transaction_summ"),
@@ -114,9 +123,41 @@ def history_detail(lines: DataFrame) -> DataFrame:
         F.sum("sku_summ_paid").cast("decimal(38,10)").alias("group_summ_paid"),
         F.count_if(discount >= 0).alias("nonneg_lines"),
         F.count_if(discount > 0).alias("discounted_lines"),
-        F.min(F.when((discount > 0) & (summ != 0), discount / summ)).alias("min_rate"),
-        F.max(margin_rate).alias("max_margin_rate"),
-        F.min(margin_rate).alias("min_margin_rate"),
+        F.min(_discount_rate()).alias("min_rate"),
+        F.max(_margin_rate()).alias("max_margin_rate"),
+        F.min(_margin_rate()).alias("min_margin_rate"),
+    )
+
+
+def offer_history(ds) -> DataFrame:
+    """The purchase history as far as offers with a margin share of 0 or more read it.
+
+    Rows and columns are those of `history_detail`, without costs, amounts and the
+    smallest margin rate; `has_margin` says whether a purchase has a cost and an
+    amount paid.  Rates are taken from the lines and from the price list before
+    lines move to their receipts, so the amounts stay where they are.
+    """
+    checks = ds.checks.select(
+        "transaction_id",
+        "sku_id",
+        F.signum("sku_discount").cast("int").alias("_sign"),
+        _discount_rate().alias("_rate"),
+        F.col("sku_amount").isNotNull().alias("_has_amount"),
+        F.col("sku_summ_paid").isNotNull().alias("_has_paid"),
+    )
+    prices = ds.stores.select(
+        "transaction_store_id", "sku_id", _margin_rate().alias("_margin_rate"), F.col("sku_purchase_price").isNotNull().alias("_has_price")
+    )
+    lines = _with_partners(ds, spread(checks, ds.checks.count(), "transaction_id"), prices, receipt_owners(ds))
+    return lines.groupBy(*HISTORY_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max("transaction_summ").alias("transaction_summ"),
+        F.max("transaction_store_id").alias("transaction_store_id"),
+        F.count_if(F.col("_sign") >= 0).alias("nonneg_lines"),
+        F.count_if(F.col("_sign") > 0).alias("discounted_lines"),
+        F.min("_rate").alias("min_rate"),
+        F.max("_margin_rate").alias("max_margin_rate"),
+        (F.max(F.col("_has_amount") & F.col("_has_price")) & F.max("_has_paid")).alias("has_margin"),
     )
 
 

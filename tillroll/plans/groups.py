@@ -75,17 +75,27 @@ def _span_days():
     return whole_days_between("first_group_purchase_date", "last_group_purchase_date") + 1
 
 
+def _frequency():
+    return _span_days() / F.col("group_purchase")
+
+
+def _min_discount():
+    return F.coalesce(F.col("_min_rate"), F.lit(0))
+
+
+def _churn_rate(as_of: datetime):
+    return whole_days_between("last_group_purchase_date", F.lit(as_of).cast("timestamp_ntz")) / _frequency()
+
+
 def _with_measures(stats: DataFrame, as_of: datetime) -> DataFrame:
     """Add the measures that a pair's totals give."""
-    frequency = _span_days() / F.col("group_purchase")
-    min_discount = F.coalesce(F.col("_min_rate"), F.lit(0))
     return stats.select(
         "*",
         _span_days().alias("_span_days"),
-        frequency.alias("group_frequency"),
-        min_discount.alias("_min_discount_exact"),
-        min_discount.cast("double").alias("group_min_discount"),
-        (whole_days_between("last_group_purchase_date", F.lit(as_of).cast("timestamp_ntz")) / frequency).alias("group_churn_rate"),
+        _frequency().alias("group_frequency"),
+        _min_discount().alias("_min_discount_exact"),
+        _min_discount().cast("double").alias("group_min_discount"),
+        _churn_rate(as_of).alias("group_churn_rate"),
         (F.col("_discounted_lines") / F.col("group_purchase")).alias("group_discount_share"),
         safe_ratio(F.col("_paid"), F.col("_summ")).alias("group_average_discount"),
         F.col("_margin_until_as_of").cast("double").alias("group_margin"),
@@ -226,6 +236,26 @@ def groups_detail(history: DataFrame, as_of: datetime) -> DataFrame:
     return pair_measures(history, as_of).where(_in_groups())
 
 
+def offer_groups(history: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows of `groups_detail` with the measures that offers need, from `facts.offer_history`."""
+    until = F.col(TS) <= F.lit(as_of).cast("timestamp_ntz")
+    shared = ("_discounted_lines", "_min_rate", "_max_margin_rate")
+    totals = history.groupBy(*PAIR).agg(
+        *[total(c).alias(name) for name, total, c in _totals(as_of) if name in shared],
+        F.max(until & F.col("has_margin")).alias("_has_margin"),
+    )
+    return pair_timelines(history).join(totals, PAIR).where(_in_groups()).select(
+        *PAIR,
+        "group_purchase",
+        "group_affinity_index",
+        _churn_rate(as_of).alias("group_churn_rate"),
+        "group_stability_index",
+        "_discounted_lines",
+        _min_discount().alias("_min_discount_exact"),
+        "_max_margin_rate",
+    )
+
+
 def periods_and_groups(history: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """The periods view and the groups view, from measures that are taken and stored once."""
     measures = F.struct(*[c for c in GROUP_COLUMNS if c not in PAIR])

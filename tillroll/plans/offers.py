@@ -1,7 +1,7 @@
 """Personal offers: raise the average check, raise visit frequency, cross-sell.
 
 Targets, visit frequencies and the groups view all come from the same purchase
-history (`facts.history_detail`), which a job stores once; the margin test uses
+history (`facts.offer_history`), which a job stores once; the margin test uses
 the extreme margin rates each (customer, group) carries.  So receipts are joined
 to their lines once per job.
 """
@@ -37,20 +37,6 @@ VISIT_COLUMNS = [
     "group_name",
     "offer_discount_depth",
 ]
-# The columns of `groups_detail` that offers read.
-GROUP_MEASURES = [
-    "customer_id",
-    "group_id",
-    "group_purchase",
-    "group_affinity_index",
-    "group_churn_rate",
-    "group_stability_index",
-    "_discounted_lines",
-    "_min_discount_exact",
-    "_max_margin_rate",
-    "_min_margin_rate",
-]
-
 
 def _dec(x) -> Decimal:
     return Decimal(str(x))
@@ -80,7 +66,8 @@ def offer_reward(
     share < max_discount_share / 100 and some line of it has
     depth < (retail - purchase) * margin_share / retail.  Of the distinct
     (customer, group name, affinity, depth) kept, each customer keeps the
-    rows with its highest affinity.  Input: `groups_detail` rows and the
+    rows with its highest affinity.  Input: `groups_detail` rows, or those of
+    `offer_groups` if margin_share is 0 or more, and the
     group names (group_id, group_name), a catalogue-sized table.
     """
     depth = depth_from_rounded_rate(F.col("_min_discount_exact"))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tillroll import jobs
+from tillroll.operators import timeline_position
 from tillroll.sources import staging
 
 HEADLINE = ["common_data", "customers", "groups", "offers_average_check_quantity", "offers_visit_frequency", "offers_cross_sell"]
@@ -105,3 +106,10 @@ def test_offers_store_a_history_without_amounts(spark, sf001, monkeypatch):
     monkeypatch.setattr("tillroll.jobs.stored", noted)
     jobs.offers_cross_sell(spark, sf001)
     assert not {"cost_exact", "group_summ", "group_summ_paid"} & set(written["history"])
+
+
+def test_timeline_positions_sort_the_rows_once(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS customer_id", "timestamp_ntz'2023-01-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS at")
+    plan = _plan(timeline_position(rows.hint("merge"), ["customer_id"], "at", "before", "upto"))
+    # The rows, the days for their running count, and the days for the join.
+    assert plan.count("Sort [") == 3

@@ -74,11 +74,13 @@ def timeline_position(df: DataFrame, keys: list[str], time_col: str, before: str
         Window.unboundedPreceding, Window.currentRow
     )
     same_time = Window.partitionBy(*keys, _DAY, time_col)
-    joined = dated.join(day_offsets, [*keys, _DAY])
-    upto_col = F.col("_day_offset") + F.count(F.lit(1)).over(in_day)
+    # Counted before the join, which needs no other order of the rows than the windows.
+    counted = dated.select("*", F.count(F.lit(1)).over(in_day).alias("_upto"), F.count(F.lit(1)).over(same_time).alias("_same"))
+    joined = counted.join(day_offsets, [*keys, _DAY])
+    upto_col = F.col("_day_offset") + F.col("_upto")
     return joined.select(
-        *[c for c in joined.columns if c not in (_DAY, "_day_offset")],
-        (upto_col - F.count(F.lit(1)).over(same_time)).alias(before),
+        *df.columns,
+        (upto_col - F.col("_same")).alias(before),
         upto_col.alias(upto),
         *([F.col(_DAY).alias(day)] if day else []),
     )

@@ -56,6 +56,22 @@ def test_offers_join_receipts_to_lines_once(spark, sf001, monkeypatch, name):
     assert sum(scans) + plan.count("checks.parquet") == 1
 
 
+def test_receipts_drop_their_copies_in_tasks_of_bounded_size(spark, monkeypatch):
+    from tests.example_data import example_dataset
+    from tillroll.operators import spread
+    from tillroll.plans.facts import receipt_owners
+
+    monkeypatch.setitem(spread.__globals__, "ROWS_A_TASK", 10)
+    tasks = 10 * spark.sparkContext.defaultParallelism
+    ds = example_dataset(spark)
+    # Every receipt comes twice.
+    copies = ds.receipts.where("transaction_id = 1").drop("transaction_id").crossJoin(spark.range(10 * tasks).selectExpr("id div 2 AS transaction_id"))
+    owners = receipt_owners(ds.with_tables(receipts=copies))
+    assert "keys=[transaction_id" not in _plan(owners).split("REPARTITION_BY_NUM")[1]
+    assert owners.rdd.getNumPartitions() == tasks
+    assert owners.count() == 5 * tasks
+
+
 def test_groups_aggregate_the_history_once(spark, sf001):
     plan = _plan(jobs.groups(spark, sf001))
     # The history is read for its rows, for the rows per customer and day, and for the amounts,

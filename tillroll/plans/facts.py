@@ -39,8 +39,12 @@ LINE_COLUMNS = [
 HISTORY_KEYS = ["customer_id", "transaction_id", "transaction_datetime", "group_id"]
 
 
-def receipt_owners(ds) -> DataFrame:
-    """One row per distinct receipt whose card belongs to a known customer."""
+def receipt_owners(ds, rows: int | None = None) -> DataFrame:
+    """One row per distinct receipt whose card belongs to a known customer.
+
+    Tasks are sized for `rows` rows, by default the receipts.  Callers that join
+    lines give their number, so that both sides are partitioned alike.
+    """
     customers = ds.personal_data.select("customer_id").distinct()
     card_owner = ds.cards.select("customer_card_id", "customer_id").join(
         customers, "customer_id"
@@ -52,10 +56,12 @@ def receipt_owners(ds) -> DataFrame:
         "transaction_datetime",
         "transaction_store_id",
     )
-    # Rows sharing a transaction_id are copies; keep one.  Deduplicating after
-    # the card join leaves the result hash-partitioned on transaction_id, which
-    # the join to the lines reuses.
-    return receipts.join(card_owner, "customer_card_id").dropDuplicates(["transaction_id"])
+    # Rows sharing a transaction_id are copies; keep one.  Copies are rare, so
+    # looking for them where receipts meet their cards would only fill memory.
+    # Doing it after the card join leaves the result hash-partitioned on
+    # transaction_id, which the join to the lines reuses.
+    owned = receipts.join(card_owner, "customer_card_id")
+    return spread(owned, ds.receipts.count() if rows is None else rows, "transaction_id").dropDuplicates(["transaction_id"])
 
 
 def _with_partners(ds, checks: DataFrame, prices: DataFrame, owners: DataFrame) -> DataFrame:
@@ -80,9 +86,12 @@ def common_data(ds, as_of: datetime, owners: DataFrame | None = None) -> DataFra
     prices = ds.stores.select(
         "transaction_store_id", "sku_id", "sku_purchase_price", "sku_retail_price"
     )
+    checks = ds.checks
     # Lines for stored receipts may be a stream, or join few receipts where they are.
-    checks = spread(ds.checks, ds.checks.count(), "transaction_id") if owners is None else ds.checks
-    lines = _with_partners(ds, checks, prices, receipt_owners(ds) if owners is None else owners)
+    if owners is None:
+        count = checks.count()
+        checks, owners = spread(checks, count, "transaction_id"), receipt_owners(ds, count)
+    lines = _with_partners(ds, checks, prices, owners)
     return lines.withColumn("analysis_formation", F.lit(as_of).cast("timestamp_ntz")).select(LINE_COLUMNS)
 
 
@@ -148,7 +157,8 @@ def offer_history(ds) -> DataFrame:
     prices = ds.stores.select(
         "transaction_store_id", "sku_id", _margin_rate().alias("_margin_rate"), F.col("sku_purchase_price").isNotNull().alias("_has_price")
     )
-    lines = _with_partners(ds, spread(checks, ds.checks.count(), "transaction_id"), prices, receipt_owners(ds))
+    count = ds.checks.count()
+    lines = _with_partners(ds, spread(checks, count, "transaction_id"), prices, receipt_owners(ds, count))
     return lines.groupBy(*HISTORY_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.max("transaction_summ").alias("transaction_summ"),
